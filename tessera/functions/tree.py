@@ -197,7 +197,9 @@ def rewrite_json(doc: Column | str, rule: TreeRule) -> Column:
             reasons.append(reason)
         return pd.DataFrame({"record": records, "reason": reasons})
 
-    return _apply(F.col(doc) if isinstance(doc, str) else doc)
+    # Marked non-deterministic so that the optimizer evaluates it once: a
+    # filter on ``reason`` is then never pushed below it as a second copy.
+    return _apply.asNondeterministic()(F.col(doc) if isinstance(doc, str) else doc)
 
 
 def frozen(names: Iterable[str] | None) -> frozenset[str] | None:

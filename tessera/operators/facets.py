@@ -126,40 +126,32 @@ def facet_table(records: DataFrame, facets: Sequence[Facet], record: str = "reco
 
     Returns ``facet, label, n, pct, rank``: one row per label (top ``k`` per
     facet where set), rank by ``n`` descending then label ascending.
+
+    Each record adds one marker row (null label) per facet, so the count of
+    records sits in every facet's aggregate and both denominators come from
+    windows over the few aggregated rows of that facet.
     """
     rec = F.col(record)
     v = J.parse(rec)
-    pairs = [F.struct(F.lit(_ALL).alias("facet"), F.lit(None).cast("string").alias("label"))]
+    pairs = []
     for facet in facets:
         labels = F.filter(J.or_empty(facet.labels(v, rec)), lambda x: x.isNotNull())
         if facet.per_record:
             labels = F.array_distinct(labels)
+        pairs.append(F.array(tagged(facet.name)(F.lit(None).cast("string"))))
         pairs.append(F.transform(labels, tagged(facet.name)))
-    rows = records.select(
-        F.explode(F.concat(F.array(pairs[0]), *pairs[1:]) if len(pairs) > 1 else F.array(pairs[0])).alias("p")
-    ).select("p.facet", "p.label")
+    rows = records.select(F.explode(F.concat(*pairs)).alias("p")).select("p.facet", "p.label")
     counts = rows.groupBy("facet", "label").agg(F.count(F.lit(1)).alias("n"))
-    total_records = counts.where(F.col("facet") == _ALL).select(F.col("n").alias("_records"))
-    labelled = counts.where(F.col("facet") != _ALL)
-    mentions = Window.partitionBy("facet")
-    by_n = Window.partitionBy("facet").orderBy(F.desc("n"), F.asc("label"))
-    denominators = F.create_map(
-        *[x for f in facets for x in (F.lit(f.name), F.lit(f.denominator))]
-    )
-    out = (
-        attach_total(labelled, total_records)
-        .withColumn("_mentions", F.sum("n").over(mentions))
-        .withColumn("rank", F.row_number().over(by_n))
-        .withColumn(
-            "pct",
-            share(
-                "n",
-                F.when(denominators[F.col("facet")] == MENTIONS, F.col("_mentions")).otherwise(
-                    F.col("_records")
-                ),
-            ),
-        )
+    per_facet = Window.partitionBy("facet")
+    with_totals = (
+        counts.withColumn("_records", F.max(F.when(F.col("label").isNull(), F.col("n"))).over(per_facet))
+        .withColumn("_mentions", F.sum(F.when(F.col("label").isNotNull(), F.col("n"))).over(per_facet))
+        .where(F.col("label").isNotNull())
     )
+    by_n = Window.partitionBy("facet").orderBy(F.desc("n"), F.asc("label"))
+    denominators = F.create_map(*[x for f in facets for x in (F.lit(f.name), F.lit(f.denominator))])
+    total = F.when(denominators[F.col("facet")] == MENTIONS, F.col("_mentions")).otherwise(F.col("_records"))
+    out = with_totals.withColumn("rank", F.row_number().over(by_n)).withColumn("pct", share("n", total))
     limits = {f.name: f.k for f in facets if f.k is not None}
     if limits:
         limit_map = F.create_map(*[x for name, k in limits.items() for x in (F.lit(name), F.lit(k))])
@@ -222,48 +214,42 @@ def _groups(label_groups: DataFrame, scheme: str) -> DataFrame:
     )
 
 
-def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Append the columns of ``total``, a one-row aggregate, to every row of ``df``.
+def _marker_total(flag: Column) -> Column:
+    """The ``n`` of the marker row (where ``flag`` holds), on every row.
 
-    The broadcast side is a global aggregate and so holds exactly one row;
-    the result has as many rows as ``df``.
+    Used only on aggregated rows (one per distinct label or group, never one
+    per record), which fit in one task.
     """
-    return df.join(F.broadcast(total), how="cross")
-
-
-def _with_total(df: DataFrame, records: DataFrame) -> DataFrame:
-    return attach_total(df, records.agg(F.count(F.lit(1)).alias("_records")))
+    return F.max(F.when(flag, F.col("n"))).over(Window.partitionBy())
 
 
 def band_shares(records: DataFrame, label_groups: DataFrame, record: str = "record") -> DataFrame:
     """``scheme, band, n, pct``: records per readiness band and funding-stage band.
 
-    Every band of the two schemes appears, with 0 when no record falls in it.
+    Every band of the two schemes appears, with 0 when no record falls in it;
+    records without a mapped label count in no band but in the denominator.
     """
     rec = F.col(record)
     v = J.parse(rec)
-    per_label = records.select(trl_label(v, rec).alias("trl"), stage_label(v).alias("stage")).groupBy(
-        "trl", "stage"
-    ).agg(F.count(F.lit(1)).alias("n"))
-    trl_counts = per_label.groupBy(F.col("trl").alias("label")).agg(F.sum("n").alias("n")).withColumn(
-        "scheme", F.lit("trl_band")
+    per_record = F.array(
+        F.struct(F.lit("trl_band").alias("scheme"), trl_label(v, rec).alias("label")),
+        F.struct(F.lit("stage_band").alias("scheme"), stage_label(v).alias("label")),
     )
-    stage_counts = per_label.groupBy(F.col("stage").alias("label")).agg(F.sum("n").alias("n")).withColumn(
-        "scheme", F.lit("stage_band")
+    counts = (
+        records.select(F.explode(per_record).alias("p"))
+        .groupBy("p.scheme", "p.label")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    counts = trl_counts.unionByName(stage_counts)
-    total = per_label.agg(F.sum("n").alias("_records"))
     bands = label_groups.where(F.col("scheme").isin("trl_band", "stage_band")).select(
         "scheme", "label", F.col("group_name").alias("band")
     ).distinct()
-    mapped = (
-        bands.join(counts, ["scheme", "label"], "left")
-        .groupBy("scheme", "band")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
+    joined = counts.join(bands, ["scheme", "label"], "full").withColumn(
+        "_records", F.sum("n").over(Window.partitionBy("scheme"))
     )
-    return attach_total(mapped, total).select(
-        "scheme", "band", "n", share("n", F.coalesce(F.col("_records"), F.lit(0))).alias("pct")
+    mapped = joined.where(F.col("band").isNotNull()).groupBy("scheme", "band").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"), F.max("_records").alias("_records")
     )
+    return mapped.select("scheme", "band", "n", share("n", "_records").alias("pct"))
 
 
 def cluster_rollup(records: DataFrame, label_groups: DataFrame, record: str = "record") -> DataFrame:
@@ -273,21 +259,21 @@ def cluster_rollup(records: DataFrame, label_groups: DataFrame, record: str = "r
     (``label`` null) adds its members' counts.
     """
     v = J.parse(F.col(record))
-    per_label = (
-        records.select(F.explode(F.array_distinct(element_names(v, "categories"))).alias("label"))
-        .groupBy("label")
-        .agg(F.count(F.lit(1)).alias("n"))
+    labels = F.concat(
+        F.array(F.lit(None).cast("string")), F.array_distinct(J.or_empty(element_names(v, "categories")))
     )
+    counts = records.select(F.explode(labels).alias("label")).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("_records", _marker_total(F.col("label").isNull()))
     sectors = _groups(label_groups, "sector").where(F.col("facet") == "categories").select(
         "label", F.col("group_name").alias("cluster")
     )
-    members = per_label.join(sectors, "label")
-    rolled = members.rollup("cluster", "label").agg(
-        F.sum("n").cast("bigint").alias("n"), F.grouping_id().alias("_g")
-    ).where(F.col("_g") < 3)
-    return _with_total(rolled, records).select(
-        "cluster", "label", "n", share("n", "_records").alias("pct")
+    members = counts.where(F.col("label").isNotNull()).join(sectors, "label")
+    rolled = (
+        members.rollup("cluster", "label")
+        .agg(F.sum("n").cast("bigint").alias("n"), F.max("_records").alias("_records"), F.grouping_id().alias("_g"))
+        .where(F.col("_g") < 3)
     )
+    return rolled.select("cluster", "label", "n", share("n", "_records").alias("pct"))
 
 
 def theme_reach(
@@ -303,23 +289,21 @@ def theme_reach(
     """
     v = J.parse(F.col(record))
     pairs = F.concat(
-        F.transform(
-            F.array_distinct(J.or_empty(element_names(v, "tags"))),
-            lambda x: F.struct(F.lit("tags").alias("facet"), x.alias("label")),
-        ),
-        F.transform(
-            F.array_distinct(J.or_empty(element_names(v, "categories"))),
-            lambda x: F.struct(F.lit("categories").alias("facet"), x.alias("label")),
-        ),
+        F.array(F.struct(F.lit(None).cast("string").alias("facet"), F.lit(None).cast("string").alias("label"))),
+        F.transform(F.array_distinct(J.or_empty(element_names(v, "tags"))), tagged("tags")),
+        F.transform(F.array_distinct(J.or_empty(element_names(v, "categories"))), tagged("categories")),
     )
     rid = F.struct(*_record_key_cols(records, keys)).alias("_rid")
     mentions = records.select(rid, F.explode(pairs).alias("p")).select("_rid", "p.facet", "p.label")
     themes = _groups(label_groups, "theme").select("facet", "label", F.col("group_name").alias("theme"))
-    matched = mentions.join(themes, ["facet", "label"]).select("_rid", "theme").distinct()
+    matched = mentions.join(themes, ["facet", "label"], "left").select("_rid", "theme").distinct()
     counts = matched.groupBy("theme").agg(F.count(F.lit(1)).alias("n"))
     every = themes.select("theme").distinct()
-    out = every.join(counts, "theme", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
-    out = _with_total(out, records)
+    joined = counts.join(every.withColumn("_known", F.lit(True)), "theme", "full")
+    joined = joined.withColumn("_records", _marker_total(F.col("theme").isNull()))
+    out = joined.where(F.col("_known")).select(
+        "theme", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "_records"
+    )
     rank = Window.orderBy(F.desc("n"))
     return out.select(
         "theme", "n", share("n", "_records").alias("pct"), F.rank().over(rank).cast("int").alias("rank")

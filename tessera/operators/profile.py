@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import json as J
-from tessera.operators.facets import attach_total, share
+from tessera.operators.facets import share
 
 
 def _order(order: Sequence[str]) -> list[Column]:
@@ -63,6 +63,14 @@ def sample_types(records: DataFrame, order: Sequence[str], record: str = "record
 PROFILE_COLUMNS = ("total_startups", "fields_per_startup", "common_fields", "field_usage", "sample_startup")
 
 
+def sample_map(record: Column) -> Column:
+    """``map<field, type name>`` of the top-level fields of one record's JSON text."""
+    raw = F.from_json(record, "map<string,string>")
+    return F.transform_values(
+        J.as_object(J.parse(record)), lambda k, v: J.python_type_name(v, raw[k])
+    )
+
+
 def profile(records: DataFrame, order: Sequence[str], record: str = "record") -> DataFrame:
     """One row: ``total_startups``, ``fields_per_startup``, ``common_fields``,
     ``field_usage`` and ``sample_startup``.
@@ -71,23 +79,32 @@ def profile(records: DataFrame, order: Sequence[str], record: str = "record") ->
     key to the records holding it, ``sample_startup`` maps each key of the
     first record to its type name. No records give zeros and empty
     collections.
+
+    One pass: every record adds a row per key plus a marker row (null key)
+    that carries the record's order; the grouped rows (one per distinct key)
+    then fold into the single profile row.
     """
-    total = record_count(records).select(F.col("n").alias("total_startups"))
-    usage = field_usage(records, record).agg(
-        F.sort_array(F.collect_list("field")).alias("common_fields"),
-        F.map_from_entries(F.collect_list(F.struct("field", "n"))).alias("field_usage"),
+    keys = F.concat(F.array(F.lit(None).cast("string")), J.or_empty(F.json_object_keys(F.col(record))))
+    rows = records.select(
+        F.explode(keys).alias("field"), F.struct(*[F.col(c) for c in order], F.col(record).alias("_rec")).alias("_r")
+    )
+    grouped = rows.groupBy("field").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.when(F.col("field").isNull(), F.col("_r"))).alias("_first")
     )
-    types = sample_types(records, order, record).agg(
-        F.count(F.lit(1)).cast("int").alias("fields_per_startup"),
-        F.map_from_entries(F.collect_list(F.struct("field", "type"))).alias("sample_startup"),
+    usage = F.when(F.col("field").isNotNull(), F.struct("field", "n"))
+    folded = grouped.agg(
+        F.max(F.when(F.col("field").isNull(), F.col("n"))).alias("total_startups"),
+        F.sort_array(F.collect_list("field")).alias("common_fields"),
+        F.map_from_entries(F.collect_list(usage)).alias("field_usage"),
+        F.max("_first").alias("_first"),
     )
-    out = attach_total(attach_total(total, usage), types)
-    return out.select(
-        "total_startups",
-        "fields_per_startup",
+    sample = sample_map(F.col("_first._rec"))
+    return folded.select(
+        F.coalesce("total_startups", F.lit(0)).cast("bigint").alias("total_startups"),
+        F.coalesce(F.size(sample), F.lit(0)).cast("int").alias("fields_per_startup"),
         F.coalesce("common_fields", F.array().cast("array<string>")).alias("common_fields"),
         F.coalesce("field_usage", F.create_map().cast("map<string,bigint>")).alias("field_usage"),
-        F.coalesce("sample_startup", F.create_map().cast("map<string,string>")).alias("sample_startup"),
+        F.coalesce(sample, F.create_map().cast("map<string,string>")).alias("sample_startup"),
     )
 
 
@@ -128,13 +145,15 @@ def completeness(
     records); a core field passes at 95%, an optional one at 70%.
     """
     core = sorted(set(core))
-    usage = field_usage(records, record).withColumnRenamed("field", "name")
-    names = fields.select("name").distinct()
-    total = record_count(records).select(F.col("n").alias("_records"))
-    joined = attach_total(names.join(usage, "name", "left"), total)
+    keys = F.concat(F.array(F.lit(None).cast("string")), J.or_empty(F.json_object_keys(F.col(record))))
+    usage = records.select(F.explode(keys).alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    names = fields.select("name").distinct().withColumn("_wanted", F.lit(True))
+    joined = usage.join(names, "name", "full").withColumn(
+        "_records", F.max(F.when(F.col("name").isNull(), F.col("n"))).over(Window.partitionBy())
+    )
     pct = F.when(F.col("_records") > 0, share(F.coalesce("n", F.lit(0)), "_records"))
     is_core = F.col("name").isin(*core) if core else F.lit(False)
-    out = joined.select(F.col("name").alias("field"), pct.alias("pct"), is_core.alias("core"))
+    out = joined.where(F.col("_wanted")).select(F.col("name").alias("field"), pct.alias("pct"), is_core.alias("core"))
     passes = F.when(F.col("core"), F.col("pct") >= CORE_THRESHOLD).otherwise(F.col("pct") >= OPTIONAL_THRESHOLD)
     return out.withColumn("passes", passes)
 

@@ -80,6 +80,14 @@ def startup_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.startup_presence(kept(spark, data_dir))
 
 
+# DuckDB SQL of dedupe_responses over the ``responses`` view.
+DEDUPE_RESPONSES_SQL = """
+select crawl_id, url, page_offset, status, body, fetched_at, count(*)::BIGINT as copies
+from responses
+group by all
+"""
+
+
 def dedupe_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct responses with their copy count, written to a table and read back."""
     out = output_dir(spark, "dedupe_responses")

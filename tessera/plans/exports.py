@@ -202,6 +202,20 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB SQL of union_batches over the ``exports`` view.
+UNION_BATCHES_SQL = """
+with docs as (
+  select export_id, seq, doc::JSON as j from exports
+  where json_valid(doc) and json_type(doc::JSON) = 'OBJECT'
+)
+select export_id as batch, seq,
+  case when json_type(j, '$.id') in ('BIGINT', 'UBIGINT') then (j->>'$.id')::BIGINT end as id,
+  len(list_distinct(json_keys(j)))::INT as n_keys,
+  list_sort(list_distinct(json_keys(j))) as keys
+from docs
+"""
+
+
 def union_records(batches: Sequence[DataFrame]) -> DataFrame:
     """Concatenate record batches whose columns differ, keeping duplicates."""
     if not batches:

@@ -44,16 +44,18 @@ class Rules:
     @classmethod
     def from_table(cls, rule_keys: DataFrame) -> Rules:
         """Read the rules from a ``(rule_set, name)`` DataFrame."""
-        grouped = (
+        rows = (
             rule_keys.where(F.col("rule_set").isin(*RULE_SETS) & F.col("name").isNotNull())
-            .groupBy("rule_set")
-            .agg(F.collect_set("name").alias("names"), F.count("*").alias("n"))
+            .select("rule_set", "name")
+            .limit(MAX_RULE_ROWS + 1)
+            .collect()
         )
-        rows = grouped.collect()
-        if sum(r["n"] for r in rows) > MAX_RULE_ROWS:
+        if len(rows) > MAX_RULE_ROWS:
             raise ValueError(f"rule table holds more than {MAX_RULE_ROWS} rows")
-        found = {r["rule_set"]: frozenset(r["names"]) for r in rows}
-        return cls(**{name: found.get(name, frozenset()) for name in RULE_SETS})
+        found: dict[str, set[str]] = {name: set() for name in RULE_SETS}
+        for row in rows:
+            found[row["rule_set"]].add(row["name"])
+        return cls(**{name: frozenset(found[name]) for name in RULE_SETS})
 
     # --- the passes ---------------------------------------------------------
 
