@@ -26,25 +26,13 @@ from tessera.functions.tree import (
     rewrite_json,
 )
 from tessera.rules import Rules
+from tessera.sources.tables import spread
 
 REJECT_REASONS = (NOT_OBJECT, MEDIA_ROOT, EMPTY)
 
 _TMP = "_rewrite"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer partitions than cores.
-
-    Rewriting records is CPU work in Python tasks. A large input already has
-    far more partitions than cores and is left as it is; a small one (a few
-    files of one row group each) would otherwise run in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def apply_rule(df: DataFrame, rule: TreeRule, doc: str = "doc", keep_rejected: bool = False) -> DataFrame:
     """Add ``record`` and ``reason`` by rewriting column ``doc`` with ``rule``.
 

@@ -24,11 +24,11 @@ from tessera.plans.exports import run_catalogue_report
 from tessera.rules import Rules
 from tessera.session import output_dir
 from tessera.sources.records import write_profile
-from tessera.sources.tables import read_rules, read_table
+from tessera.sources.tables import read_rules, read_spread, read_table
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "responses")
+    return read_spread(spark, data_dir, "responses")
 
 
 def crawls(spark: SparkSession, data_dir: str) -> DataFrame:

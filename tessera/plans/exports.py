@@ -32,14 +32,14 @@ from tessera.sources.records import (
     write_profile,
     write_records,
 )
-from tessera.sources.tables import read_rules, read_table, table_path
+from tessera.sources.tables import read_rules, read_spread, read_table, table_path
 
 ORDER = ("exported_at", "export_id", "seq")
 KEYS = ("export_id", "seq")
 
 
 def exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "exports")
+    return read_spread(spark, data_dir, "exports")
 
 
 def labelled_exports(spark: SparkSession, data_dir: str, rules: Rules | None = None) -> DataFrame:

@@ -27,5 +27,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than cores.
+
+    Parsing JSON bodies and rewriting records is CPU work per row. A large
+    input already has far more partitions than cores and is left as it is; a
+    small one (a few files of one row group each) would otherwise be parsed
+    by one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table`, spread over all cores when the table is small."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def read_rules(spark: SparkSession, data_dir: str) -> Rules:
     return Rules.from_table(read_table(spark, data_dir, "rule_keys"))
