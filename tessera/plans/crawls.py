@@ -128,6 +128,28 @@ def _write_by_crawl(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     )
 
 
+def _stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` partitioned by crawl and read it back with the schema it was written with.
+
+    The schema is passed on reading because a run over no crawl writes no file
+    to infer it from.
+    """
+    _write_by_crawl(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Schemas of the stages that later runs read back (partition column last).
+STAGE_SCHEMAS = {
+    "records": "seq bigint, id bigint, record string, crawl_id string",
+    "cleaned": "seq bigint, id bigint, reject_reason string, record string, crawl_id string",
+}
+
+
+def _read_stage(spark: SparkSession, paths: dict[str, str], name: str) -> DataFrame:
+    """A stage written by :func:`_write_by_crawl`, read with its schema (a run over no crawl writes no file)."""
+    return spark.read.schema(STAGE_SCHEMAS[name]).parquet(paths[name])
+
+
 def run_crawl_ingest(
     spark: SparkSession, responses_df: DataFrame, crawls_df: DataFrame, rules: Rules, out: str
 ) -> dict[str, str]:
@@ -140,8 +162,7 @@ def run_crawl_ingest(
     record: listing pages need a successful JSON body, details a JSON object.
     """
     paths = {name: f"{out}/{name}" for name in ("items", "records", "missing", "fetch_counts")}
-    _write_by_crawl(L.kept_items(L.listing_walk(responses_df, crawls_df)), paths["items"])
-    items = spark.read.parquet(paths["items"])
+    items = _stage(L.kept_items(L.listing_walk(responses_df, crawls_df)), paths["items"])
     captured = L.detail_captures(responses_df)
     attached = L.attach_details(items, captured)
     pruned = R.prune_records(attached, rules, doc="body").select("crawl_id", "seq", "id", "record")
@@ -160,7 +181,7 @@ def crawl_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         read_rules(spark, data_dir),
         output_dir(spark, "crawl_ingest"),
     )
-    return spark.read.parquet(paths["records"]).select("crawl_id", "seq", "id", "record")
+    return _read_stage(spark, paths, "records").select("crawl_id", "seq", "id", "record")
 
 
 def run_crawl_to_clean(
@@ -172,13 +193,12 @@ def run_crawl_to_clean(
 ) -> dict[str, str]:
     """Both passes end to end; writes pass-1 and cleaned records, rejects and per-crawl profiles."""
     paths = run_crawl_ingest(spark, responses_df, crawls_df, rules, f"{out}/ingest")
-    pruned = spark.read.parquet(paths["records"])
+    pruned = _read_stage(spark, paths, "records")
     labelled = R.label_rejects(pruned, rules, doc="record").select(
         "crawl_id", "seq", "id", F.col("reason").alias("reject_reason"), "record"
     )
     paths["cleaned"] = f"{out}/cleaned"
-    _write_by_crawl(labelled, paths["cleaned"])
-    cleaned = spark.read.parquet(paths["cleaned"])
+    cleaned = _stage(labelled, paths["cleaned"])
     paths["rejects"] = f"{out}/rejects"
     _write_by_crawl(cleaned.where(F.col("reject_reason").isNotNull()).drop("record"), paths["rejects"])
     paths["profiles"] = f"{out}/profiles"
@@ -238,7 +258,7 @@ def crawl_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
         read_rules(spark, data_dir),
         output_dir(spark, "crawl_to_clean"),
     )
-    return spark.read.parquet(paths["cleaned"]).select("crawl_id", "seq", "id", "reject_reason", "record")
+    return _read_stage(spark, paths, "cleaned").select("crawl_id", "seq", "id", "reject_reason", "record")
 
 
 def finished_crawls(crawls_df: DataFrame) -> DataFrame:
@@ -263,7 +283,7 @@ def crawl_to_report(
     resp = responses(spark, data_dir).join(chosen, "crawl_id", "left_semi")
     out = output_dir(spark, "crawl_to_report")
     paths = run_crawl_to_clean(spark, resp, selected, read_rules(spark, data_dir), f"{out}/clean")
-    kept_records = spark.read.parquet(paths["cleaned"]).where(F.col("reject_reason").isNull())
+    kept_records = _read_stage(spark, paths, "cleaned").where(F.col("reject_reason").isNull())
     report = run_catalogue_report(spark, kept_records, f"{out}/report", ("crawl_id", "seq"))
     return spark.read.parquet(report["report"])
 

@@ -354,7 +354,7 @@ def run_clean_export(spark: SparkSession, exports_df: DataFrame, rules: Rules, o
     labelled = R.label_rejects(exports_df.select("export_id", "seq", "exported_at", "doc"), rules).drop("doc")
     paths = {name: f"{out}/{name}" for name in ("labelled", "records", "rejects", "profile", "counts")}
     labelled.write.mode("overwrite").parquet(paths["labelled"])
-    written = spark.read.parquet(paths["labelled"])
+    written = spark.read.schema(labelled.schema).parquet(paths["labelled"])
     kept = written.where(F.col("reason").isNull())
     write_records(kept, paths["records"])
     written.where(F.col("reason").isNotNull()).select("export_id", "seq", "reason").write.mode(
@@ -378,7 +378,7 @@ def run_catalogue_report(spark: SparkSession, records: DataFrame, out: str, orde
     """Write the facet report of ``records`` and their profile beside it."""
     paths = {"records": f"{out}/records", "report": f"{out}/report", "profile": f"{out}/profile"}
     records.write.mode("overwrite").parquet(paths["records"])
-    written = spark.read.parquet(paths["records"])
+    written = spark.read.schema(records.schema).parquet(paths["records"])
     FA.facet_table(written, FA.REPORT_FACETS).write.mode("overwrite").parquet(paths["report"])
     write_profile(PR.profile(written, order), paths["profile"])
     return paths
