@@ -332,18 +332,37 @@ def attach_details(items: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def missing_details(items: DataFrame, details: DataFrame, responses: DataFrame) -> DataFrame:
-    """``crawl_id, seq, id, detail_url, last_status``: kept items whose detail is missing.
+def item_outcomes(items: DataFrame, details: DataFrame) -> DataFrame:
+    """Items with ``found``: whether their crawl captured a successful detail for their URL.
 
-    ``last_status`` is the status of the latest response for that URL (ties
-    by the higher status), null when it was never requested.
+    Only the keys of ``details`` are used, so bodies never travel with the items.
     """
-    missing = with_details(items, details).where(F.col("body").isNull())
-    last = (
-        responses.where(F.col("page_offset").isNull())
-        .groupBy("crawl_id", "url")
+    keys = details.select(
+        F.col("crawl_id").alias("_dc"), F.col("url").alias("_du"), F.lit(True).alias("found")
+    )
+    joined = items.join(
+        keys, (items["crawl_id"] == keys["_dc"]) & (items["detail_url"] == keys["_du"]), "left"
+    )
+    return joined.drop("_dc", "_du").withColumn("found", F.coalesce(F.col("found"), F.lit(False)))
+
+
+def last_statuses(responses: DataFrame) -> DataFrame:
+    """``crawl_id, url, last_status``: the status of the latest response per URL (ties: higher status).
+
+    Reads no body column.
+    """
+    return (
+        responses.groupBy("crawl_id", "url")
         .agg(F.max(F.struct("fetched_at", "status")).alias("r"))
-        .select(F.col("crawl_id").alias("_lc"), F.col("url").alias("_lu"), F.col("r.status").alias("last_status"))
+        .select("crawl_id", "url", F.col("r.status").alias("last_status"))
+    )
+
+
+def missing_from_outcomes(outcomes: DataFrame, responses: DataFrame) -> DataFrame:
+    """``crawl_id, seq, id, detail_url, last_status`` of the items not ``found``."""
+    missing = outcomes.where(~F.col("found"))
+    last = last_statuses(responses).select(
+        F.col("crawl_id").alias("_lc"), F.col("url").alias("_lu"), "last_status"
     )
     joined = missing.join(
         last, (missing["crawl_id"] == last["_lc"]) & (missing["detail_url"] == last["_lu"]), "left"
@@ -351,16 +370,29 @@ def missing_details(items: DataFrame, details: DataFrame, responses: DataFrame)
     return joined.select("crawl_id", "seq", "id", "detail_url", "last_status")
 
 
-def fetch_counts(items: DataFrame, details: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """``crawl_id, batch, ok, failed, running_ok``: detail outcomes per batch of kept items."""
-    found = with_details(items, details).withColumn("_ok", F.col("body").isNotNull())
-    batches = found.groupBy("crawl_id", F.floor(F.col("item_no") / batch_size).cast("bigint").alias("batch")).agg(
-        F.count_if("_ok").alias("ok"), F.count_if(~F.col("_ok")).alias("failed")
-    )
+def missing_details(items: DataFrame, details: DataFrame, responses: DataFrame) -> DataFrame:
+    """``crawl_id, seq, id, detail_url, last_status``: kept items whose detail is missing.
+
+    ``last_status`` is the status of the latest response for that URL (ties
+    by the higher status), null when it was never requested.
+    """
+    return missing_from_outcomes(item_outcomes(items, details), responses)
+
+
+def counts_from_outcomes(outcomes: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """``crawl_id, batch, ok, failed, running_ok`` from items numbered by ``item_no``."""
+    batches = outcomes.groupBy(
+        "crawl_id", F.floor(F.col("item_no") / batch_size).cast("bigint").alias("batch")
+    ).agg(F.count_if("found").alias("ok"), F.count_if(~F.col("found")).alias("failed"))
     running = Window.partitionBy("crawl_id").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
     return batches.withColumn("running_ok", F.sum("ok").over(running))
 
 
+def fetch_counts(items: DataFrame, details: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """``crawl_id, batch, ok, failed, running_ok``: detail outcomes per batch of kept items."""
+    return counts_from_outcomes(item_outcomes(items, details), batch_size)
+
+
 def crawl_health(responses: DataFrame, crawls: DataFrame) -> DataFrame:
     """One row per crawl with counts that show how complete its capture is.
 
@@ -380,11 +412,11 @@ def crawl_health(responses: DataFrame, crawls: DataFrame) -> DataFrame:
         )
     )
     items = kept_items(listing_walk(responses, crawls))
-    found = with_details(items, detail_captures(responses))
+    found = item_outcomes(items, detail_captures(responses))
     item_counts = found.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("kept_items"),
-        F.count_if(F.col("body").isNotNull()).alias("details_ok"),
-        F.count_if(F.col("body").isNull()).alias("details_missing"),
+        F.count_if("found").alias("details_ok"),
+        F.count_if(~F.col("found")).alias("details_missing"),
         F.count_distinct("id").alias("distinct_ids"),
     )
     out = (

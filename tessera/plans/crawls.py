@@ -167,8 +167,14 @@ def run_crawl_ingest(
     attached = L.attach_details(items, captured)
     pruned = R.prune_records(attached, rules, doc="body").select("crawl_id", "seq", "id", "record")
     _write_by_crawl(pruned, paths["records"])
-    _write_by_crawl(L.missing_details(items, captured, responses_df), paths["missing"])
-    _write_by_crawl(L.fetch_counts(items, captured), paths["fetch_counts"])
+    # Which items got a record is read from the written records, so the
+    # bodies are scanned and parsed once for the whole run.
+    written = _read_stage(spark, paths, "records").select("crawl_id", "seq", F.lit(True).alias("found"))
+    outcomes = items.join(written, ["crawl_id", "seq"], "left").withColumn(
+        "found", F.coalesce(F.col("found"), F.lit(False))
+    )
+    _write_by_crawl(L.missing_from_outcomes(outcomes, responses_df), paths["missing"])
+    _write_by_crawl(L.counts_from_outcomes(outcomes), paths["fetch_counts"])
     return paths
 
 
@@ -284,7 +290,7 @@ def crawl_to_report(
     out = output_dir(spark, "crawl_to_report")
     paths = run_crawl_to_clean(spark, resp, selected, read_rules(spark, data_dir), f"{out}/clean")
     kept_records = _read_stage(spark, paths, "cleaned").where(F.col("reject_reason").isNull())
-    report = run_catalogue_report(spark, kept_records, f"{out}/report", ("crawl_id", "seq"))
+    report = run_catalogue_report(spark, kept_records, f"{out}/report", ("crawl_id", "seq"), written=True)
     return spark.read.parquet(report["report"])
 
 

@@ -374,13 +374,21 @@ def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_catalogue_report(spark: SparkSession, records: DataFrame, out: str, order: Sequence[str]) -> dict[str, str]:
-    """Write the facet report of ``records`` and their profile beside it."""
-    paths = {"records": f"{out}/records", "report": f"{out}/report", "profile": f"{out}/profile"}
-    records.write.mode("overwrite").parquet(paths["records"])
-    written = spark.read.schema(records.schema).parquet(paths["records"])
-    FA.facet_table(written, FA.REPORT_FACETS).write.mode("overwrite").parquet(paths["report"])
-    write_profile(PR.profile(written, order), paths["profile"])
+def run_catalogue_report(
+    spark: SparkSession, records: DataFrame, out: str, order: Sequence[str], written: bool = False
+) -> dict[str, str]:
+    """Write the facet report of ``records`` and their profile beside it.
+
+    ``records`` are written first (both outputs read them) unless ``written``
+    says they already come from a written table.
+    """
+    paths = {"report": f"{out}/report", "profile": f"{out}/profile"}
+    if not written:
+        paths["records"] = f"{out}/records"
+        records.write.mode("overwrite").parquet(paths["records"])
+        records = spark.read.schema(records.schema).parquet(paths["records"])
+    FA.facet_table(records, FA.REPORT_FACETS).write.mode("overwrite").parquet(paths["report"])
+    write_profile(PR.profile(records, order), paths["profile"])
     return paths
 
 

@@ -23,6 +23,7 @@ SESSION_DEFAULTS = {
     # keep the memory of a Python task bounded.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

@@ -27,18 +27,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer partitions than cores.
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread a freshly read table over all cores when it has fewer splits than cores.
 
     Parsing JSON bodies and rewriting records is CPU work per row. A large
-    input already has far more partitions than cores and is left as it is; a
+    table already has far more splits than cores and is left as it is; a
     small one (a few files of one row group each) would otherwise be parsed
     by one or two tasks.
+
+    Only call this on a scan: asking a plan with a shuffle for its partition
+    count runs that shuffle under adaptive execution.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        return scan.repartition(cores)
+    return scan
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
