@@ -8,7 +8,8 @@ operators replay what a sequential pager would have kept from them:
 * :func:`listing_walk` decides, per crawl, which pages the pager read and
   where it stopped. Each page is first reduced to a small summary, so the
   only per-crawl step (a running window ordered by offset) sorts summaries,
-  not bodies.
+  not bodies or items; :func:`kept_items` then joins the decisions back to
+  the pages' items.
 * :func:`detail_captures` picks one successful capture per requested URL with
   a partial aggregation, so repeated captures of a hot URL collapse before
   the shuffle.
@@ -143,12 +144,13 @@ def chosen_listing_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def page_summaries(responses: DataFrame, crawls: DataFrame) -> DataFrame:
-    """Per crawl and listing page at a walkable offset: what the pager would see.
+def page_items(responses: DataFrame, crawls: DataFrame) -> DataFrame:
+    """Per crawl, the chosen listing page at each walkable offset, with its items.
 
-    Columns: ``crawl_id, page_size, page_offset, fetched_at, items, failed,
-    n_items, n_good, total``. ``n_good`` counts the items before the first
-    malformed one; ``total`` is ``meta.totalCount`` (0 when missing or null).
+    Columns: ``crawl_id, page_size, page_offset, fetched_at, items`` (null
+    items when the page failed or its body holds no ``items`` list) and
+    ``total``, the page's ``meta.totalCount`` (0 when missing or null).
+    Walkable offsets are 0, s, 2s, ... for the crawl's page size s.
     """
     chosen = chosen_listing_responses(responses)
     v = J.parse("body")
@@ -158,38 +160,47 @@ def page_summaries(responses: DataFrame, crawls: DataFrame) -> DataFrame:
         & (F.col("page_offset") >= 0)
         & (F.col("page_offset") % F.col("page_size") == 0)
     )
-    items = J.list_at(v, "items")
-    pages = pages.select(
+    return pages.select(
         "crawl_id",
         "page_size",
         "page_offset",
         "fetched_at",
-        F.when(_ok(), items).alias("items"),
+        F.when(_ok(), J.list_at(v, "items")).alias("items"),
         F.coalesce(_number(J.get(v, "meta", "totalCount")), F.lit(0.0)).alias("total"),
     )
+
+
+def page_summaries(pages: DataFrame) -> DataFrame:
+    """What the pager sees of each page, without the items themselves.
+
+    Columns: ``crawl_id, page_size, page_offset, failed, n_items, n_good,
+    total``. ``n_good`` counts the items before the first malformed one.
+    """
     first_bad = F.array_position(F.transform("items", lambda e: ~_well_formed(e)), True)
+    n_items = F.coalesce(F.size("items"), F.lit(0))
     return pages.select(
         "crawl_id",
         "page_size",
         "page_offset",
-        "fetched_at",
-        "items",
         F.col("items").isNull().alias("failed"),
-        F.coalesce(F.size("items"), F.lit(0)).alias("n_items"),
-        F.when(first_bad > 0, first_bad - 1).otherwise(F.coalesce(F.size("items"), F.lit(0))).alias("n_good"),
+        n_items.alias("n_items"),
+        F.when(first_bad > 0, first_bad - 1).otherwise(n_items).alias("n_good"),
         "total",
     )
 
 
-def listing_walk(responses: DataFrame, crawls: DataFrame) -> DataFrame:
+def walk_pages(summaries: DataFrame) -> DataFrame:
     """Page summaries with the pager's decisions.
 
     Adds ``read`` (the pager reached this page: it sits at the next expected
     offset and every earlier page let it go on), ``kept`` (items kept from the
     page), ``kept_before`` (items kept on earlier pages) and ``goes_on``
     (the pager continued after this page).
+
+    The walk is sequential within a crawl, so this is a window per crawl
+    ordered by offset. It sorts only the small summaries: a crawl that holds
+    a large share of all pages costs one sort of a few numbers per page.
     """
-    pages = page_summaries(responses, crawls)
     by_offset = Window.partitionBy("crawl_id").orderBy("page_offset")
     upto = by_offset.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = by_offset.rowsBetween(Window.unboundedPreceding, -1)
@@ -197,7 +208,7 @@ def listing_walk(responses: DataFrame, crawls: DataFrame) -> DataFrame:
     in_place = F.col("page_offset") == index * F.col("page_size")
     readable = ~F.col("failed") & (F.col("n_items") > 0)
     kept = F.when(in_place & readable, F.col("n_good")).otherwise(F.lit(0))
-    walked = pages.withColumn("in_place", in_place).withColumn("kept", kept.cast("bigint"))
+    walked = summaries.withColumn("in_place", in_place).withColumn("kept", kept.cast("bigint"))
     walked = walked.withColumn("kept_through", F.sum("kept").over(upto))
     goes_on = (
         F.col("in_place")
@@ -211,8 +222,6 @@ def listing_walk(responses: DataFrame, crawls: DataFrame) -> DataFrame:
         "crawl_id",
         "page_size",
         "page_offset",
-        "fetched_at",
-        "items",
         "failed",
         "n_items",
         "n_good",
@@ -224,13 +233,26 @@ def listing_walk(responses: DataFrame, crawls: DataFrame) -> DataFrame:
     )
 
 
-def kept_items(walk: DataFrame) -> DataFrame:
+def listing_walk(responses: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The pager's decisions for every walkable page of every crawl (see :func:`walk_pages`)."""
+    return walk_pages(page_summaries(page_items(responses, crawls)))
+
+
+def kept_items(responses: DataFrame, crawls: DataFrame) -> DataFrame:
     """Listing items the pager kept: ``crawl_id, seq, item_no, id, title, detail_url, fetched_at``.
 
-    ``item_no`` numbers a crawl's kept items from 0 in listing order.
+    ``item_no`` numbers a crawl's kept items from 0 in listing order. The
+    decisions of the walk meet the pages' items in a join on
+    ``(crawl_id, page_offset)``, which spreads the pages of every crawl.
     """
-    pages = walk.where(F.col("read") & (F.col("kept") > 0))
-    exploded = pages.select(
+    pages = page_items(responses, crawls)
+    decided = walk_pages(page_summaries(pages)).where(F.col("read") & (F.col("kept") > 0)).select(
+        "crawl_id", "page_offset", "kept", "kept_before"
+    )
+    read = pages.select("crawl_id", "page_offset", "fetched_at", "items").join(
+        decided, ["crawl_id", "page_offset"]
+    )
+    exploded = read.select(
         "crawl_id",
         "page_offset",
         "fetched_at",
@@ -249,9 +271,7 @@ def kept_items(walk: DataFrame) -> DataFrame:
 
 def listing_cutoff(responses: DataFrame, crawls: DataFrame) -> DataFrame:
     """``crawl_id, seq, id, title, detail_url``: the items a sequential pager kept."""
-    return kept_items(listing_walk(responses, crawls)).select(
-        "crawl_id", "seq", "id", "title", "detail_url"
-    )
+    return kept_items(responses, crawls).select("crawl_id", "seq", "id", "title", "detail_url")
 
 
 STOP_REASONS = ("total_reached", "empty_page", "failed_page", "missing_page", "malformed_item")
@@ -411,7 +431,7 @@ def crawl_health(responses: DataFrame, crawls: DataFrame) -> DataFrame:
             ).alias("failed_responses")
         )
     )
-    items = kept_items(listing_walk(responses, crawls))
+    items = kept_items(responses, crawls)
     found = item_outcomes(items, detail_captures(responses))
     item_counts = found.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("kept_items"),

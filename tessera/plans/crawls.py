@@ -37,7 +37,7 @@ def crawls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing items kept by the pager, with ``item_no`` and ``fetched_at``."""
-    return L.kept_items(L.listing_walk(responses(spark, data_dir), crawls(spark, data_dir)))
+    return L.kept_items(responses(spark, data_dir), crawls(spark, data_dir))
 
 
 def details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def run_crawl_ingest(
     record: listing pages need a successful JSON body, details a JSON object.
     """
     paths = {name: f"{out}/{name}" for name in ("items", "records", "missing", "fetch_counts")}
-    items = _stage(L.kept_items(L.listing_walk(responses_df, crawls_df)), paths["items"])
+    items = _stage(L.kept_items(responses_df, crawls_df), paths["items"])
     captured = L.detail_captures(responses_df)
     attached = L.attach_details(items, captured)
     pruned = R.prune_records(attached, rules, doc="body").select("crawl_id", "seq", "id", "record")
