@@ -44,37 +44,46 @@ def _text(v: Column) -> Column:
 # --- parsing -------------------------------------------------------------------
 
 
+def label_responses(responses: DataFrame) -> DataFrame:
+    """Every response with ``reason`` (null when usable) and, when usable, its parsed ``doc``.
+
+    ``reason`` is ``failed_status`` (status 400 or above), ``no_body`` or
+    ``not_json``. ``kind`` is ``listing`` or ``detail``; ``doc`` is the body
+    re-serialised from its parsed form. The body is parsed once per row.
+    """
+    parsed = responses.withColumn("_v", J.parse("body"))
+    reason = (
+        F.when(~_ok(), "failed_status")
+        .when(F.col("body").isNull(), "no_body")
+        .when(F.col("_v").isNull(), "not_json")
+    )
+    return parsed.select(
+        "crawl_id",
+        "url",
+        "page_offset",
+        "status",
+        "fetched_at",
+        F.when(F.col("page_offset").isNotNull(), "listing").otherwise("detail").alias("kind"),
+        F.to_json("_v").alias("doc"),
+        reason.alias("reason"),
+    )
+
+
+PARSED_COLUMNS = ("crawl_id", "url", "page_offset", "fetched_at", "kind", "doc")
+SET_ASIDE_COLUMNS = ("crawl_id", "url", "page_offset", "status", "fetched_at", "reason")
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Successful responses with a JSON body: ``crawl_id, url, page_offset, fetched_at, kind, doc``.
 
-    ``kind`` is ``listing`` or ``detail``; ``doc`` is the body re-serialised
-    from its parsed form. Repeated captures stay repeated.
+    Repeated captures stay repeated.
     """
-    v = J.parse("body")
-    return (
-        responses.where(_ok() & F.col("body").isNotNull())
-        .withColumn("_v", v)
-        .where(F.col("_v").isNotNull())
-        .select(
-            "crawl_id",
-            "url",
-            "page_offset",
-            "fetched_at",
-            F.when(F.col("page_offset").isNotNull(), "listing").otherwise("detail").alias("kind"),
-            F.to_json("_v").alias("doc"),
-        )
-    )
+    return label_responses(responses).where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
     """The responses that :func:`parse_responses` sets aside, with their status and reason."""
-    parsed = J.parse("body")
-    reason = F.when(~_ok(), "failed_status").when(F.col("body").isNull(), "no_body").when(
-        parsed.isNull(), "not_json"
-    )
-    return responses.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "crawl_id", "url", "page_offset", "status", "fetched_at", "reason"
-    )
+    return label_responses(responses).where(F.col("reason").isNotNull()).select(*SET_ASIDE_COLUMNS)
 
 
 def _pages(responses: DataFrame) -> DataFrame:

@@ -44,8 +44,44 @@ def details(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.detail_captures(responses(spark, data_dir))
 
 
+def run_parse_responses(responses_df: DataFrame, out: str) -> dict[str, str]:
+    """Parse every response once and write two tables under ``out``.
+
+    ``parsed`` holds the usable responses with their decoded body;
+    ``set_aside`` the failed and unparsable ones with their status and reason.
+    Both come from one written table partitioned by ``usable``.
+    """
+    labelled = L.label_responses(responses_df).withColumn("usable", F.col("reason").isNull())
+    labelled.write.mode("overwrite").partitionBy("usable").parquet(f"{out}/labelled")
+    return {"labelled": f"{out}/labelled"}
+
+
+LABELLED_SCHEMA = (
+    "crawl_id string, url string, page_offset bigint, status int, fetched_at timestamp, kind string, "
+    "doc string, reason string, usable boolean"
+)
+
+
+def read_parsed(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The usable responses written by :func:`run_parse_responses` (reads only that partition)."""
+    labelled = spark.read.schema(LABELLED_SCHEMA).parquet(paths["labelled"])
+    return labelled.where(F.col("usable")).select(*L.PARSED_COLUMNS)
+
+
+def read_set_aside(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The responses set aside by :func:`run_parse_responses`, with status and reason."""
+    labelled = spark.read.schema(LABELLED_SCHEMA).parquet(paths["labelled"])
+    return labelled.where(~F.col("usable")).select(*L.SET_ASIDE_COLUMNS)
+
+
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.parse_responses(responses(spark, data_dir))
+    """``crawl_id, url, page_offset, fetched_at, kind, doc``: usable responses, decoded.
+
+    The responses set aside (failed status, no body, not JSON) are written
+    beside them with their status.
+    """
+    paths = run_parse_responses(responses(spark, data_dir), output_dir(spark, "parse_responses"))
+    return read_parsed(spark, paths)
 
 
 def listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,9 +244,7 @@ def run_crawl_to_clean(
     paths["rejects"] = f"{out}/rejects"
     _write_by_crawl(cleaned.where(F.col("reject_reason").isNotNull()).drop("record"), paths["rejects"])
     paths["profiles"] = f"{out}/profiles"
-    per_crawl_profiles(cleaned.where(F.col("reject_reason").isNull())).write.mode("overwrite").json(
-        paths["profiles"]
-    )
+    _write_by_crawl(per_crawl_profiles(cleaned.where(F.col("reject_reason").isNull())), paths["profiles"], "json")
     return paths
 
 

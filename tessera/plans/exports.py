@@ -62,11 +62,21 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_exports(spark, data_dir).select("export_id", "seq", "record")
 
 
+SPLIT_SCHEMA = "export_id string, seq bigint, reason string, kept boolean"
+
+
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``export_id, seq, kept, reason`` for every exports row."""
-    return labelled_exports(spark, data_dir).select(
-        "export_id", "seq", F.col("reason").isNull().alias("kept"), "reason"
+    """``export_id, seq, kept, reason`` for every exports row.
+
+    The labels are written once, partitioned by ``kept``, so the rejected
+    rows form their own table (``kept=false``) beside the kept ones.
+    """
+    out = output_dir(spark, "split_rejects")
+    labels = labelled_exports(spark, data_dir).select(
+        "export_id", "seq", "reason", F.col("reason").isNull().alias("kept")
     )
+    labels.write.mode("overwrite").partitionBy("kept").parquet(out)
+    return spark.read.schema(SPLIT_SCHEMA).parquet(out).select("export_id", "seq", "kept", "reason")
 
 
 def _step(spark: SparkSession, data_dir: str, op) -> DataFrame:

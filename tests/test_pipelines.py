@@ -155,3 +155,19 @@ def test_stream_detail_ingest(spark, world):
         want[key] = (i if isinstance(i, int) and not isinstance(i, bool) else None, rec)
     got = {(r["crawl_id"], r["url"]): (r["id"], json.loads(r["record"])) for r in S.stream_detail_ingest(spark, data_dir).collect()}
     assert got == want
+
+
+def test_parse_responses_sets_aside_the_rest(spark, world):
+    data_dir, _, _ = world
+    from tessera.session import output_dir
+
+    paths = C.run_parse_responses(C.responses(spark, data_dir), output_dir(spark, "parse_test"))
+    parsed = C.read_parsed(spark, paths).count()
+    aside = C.read_set_aside(spark, paths)
+    raw = duck_rows(
+        "select count(*) filter (where status >= 400) as failed, count(*) as total from responses", data_dir
+    ).iloc[0]
+    assert parsed + aside.count() == raw["total"]
+    reasons = {r["reason"]: r["n"] for r in aside.groupBy("reason").agg({"*": "count"}).withColumnRenamed("count(1)", "n").collect()}
+    assert reasons.get("failed_status", 0) == raw["failed"]
+    assert set(reasons) <= {"failed_status", "no_body", "not_json"}
