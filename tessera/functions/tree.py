@@ -3,9 +3,9 @@
 A record is a JSON object of any depth. Every cleaning pass of this library is
 one :class:`TreeRule`: which keys to drop, what counts as a media object,
 whether nulls and empty collections go, whether strings are cleaned, and what
-to do with the root. :func:`rewrite_json` turns a rule into a column
-expression backed by a vectorised pandas UDF, so Spark splits the rows into
-partitions and tasks rewrite them in Arrow batches with no shuffle.
+to do with the root. :func:`rewrite_rows` applies a rule to a DataFrame
+with ``mapInArrow``, so Spark splits the rows into partitions and tasks
+rewrite them in Arrow batches with no shuffle.
 
 Why not built-in expressions: a JSON tree of unbounded depth needs recursion.
 Unrolling it into ``VARIANT`` higher-order functions costs seconds of
@@ -19,14 +19,13 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.functions import text as _text
 from tessera.functions.text import clean_string
@@ -41,8 +40,6 @@ NOT_OBJECT = "not_object"
 MEDIA_ROOT = "media_root"
 EMPTY = "empty"
 
-RESULT_SCHEMA = "record string, reason string"
-
 
 @dataclass(frozen=True)
 class TreeRule:
@@ -179,27 +176,40 @@ def rewrite_record(text: str | None, rule: TreeRule) -> tuple[str | None, str |
     return dump(out), None
 
 
-def rewrite_json(doc: Column | str, rule: TreeRule) -> Column:
-    """Column of ``struct<record string, reason string>``: ``doc`` rewritten by ``rule``.
-
-    ``doc`` holds JSON text. Runs as an Arrow-batched pandas UDF; each batch is
-    rewritten independently, so the expression is a narrow, partition-local
-    projection.
-    """
-
-    @pandas_udf(RESULT_SCHEMA)
-    def _apply(docs: pd.Series) -> pd.DataFrame:
+def rewrite_batches(batches: Iterator[pa.RecordBatch], doc: str, rule: TreeRule) -> Iterator[pa.RecordBatch]:
+    """Rewrite the ``doc`` column of Arrow batches; other columns pass through untouched."""
+    for batch in batches:
         records: list[str | None] = []
         reasons: list[str | None] = []
-        for text in docs:
-            record, reason = rewrite_record(None if pd.isna(text) else text, rule)
+        for text in batch.column(doc).to_pylist():
+            record, reason = rewrite_record(text, rule)
             records.append(record)
             reasons.append(reason)
-        return pd.DataFrame({"record": records, "reason": reasons})
+        columns = batch.columns + [pa.array(records, pa.string()), pa.array(reasons, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names + ["record", "reason"])
 
-    # Marked non-deterministic so that the optimizer evaluates it once: a
-    # filter on ``reason`` is then never pushed below it as a second copy.
-    return _apply.asNondeterministic()(F.col(doc) if isinstance(doc, str) else doc)
+
+def rewrite_rows(df: DataFrame, doc: str, rule: TreeRule) -> DataFrame:
+    """``df`` with ``record`` and ``reason`` added: column ``doc`` (JSON text) rewritten by ``rule``.
+
+    Runs as ``mapInArrow``: tasks rewrite their partition in Arrow batches, a
+    narrow step with no shuffle. Being its own plan node, the rewrite runs
+    exactly once per row: a later filter on ``reason`` cannot be pushed below
+    it as a second copy, and Spark can reuse a shuffle that follows it. The
+    other columns stay in Arrow form, so 64-bit ids and timestamps pass exactly.
+    """
+    source = doc
+    if doc in ("record", "reason"):
+        # Rewriting a column that the result replaces: it travels as ``_doc``.
+        df = df.withColumnRenamed(doc, "_doc")
+        source = "_doc"
+    if "record" in df.columns or "reason" in df.columns:
+        raise ValueError("the input already has a record or reason column")
+    schema = StructType(
+        df.schema.fields + [StructField("record", StringType()), StructField("reason", StringType())]
+    )
+    out = df.mapInArrow(lambda batches: rewrite_batches(batches, source, rule), schema)
+    return out.drop("_doc") if source != doc else out
 
 
 def frozen(names: Iterable[str] | None) -> frozenset[str] | None:

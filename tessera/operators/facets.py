@@ -121,15 +121,25 @@ def tagged(facet: str, field: str = "label"):
     return lambda x: F.struct(F.lit(facet).alias("facet"), x.alias(field))
 
 
-def facet_table(records: DataFrame, facets: Sequence[Facet], record: str = "record") -> DataFrame:
-    """Counts, shares and ranks of several facets in one pass.
+# Buckets that spread one facet's labels before they are ranked.
+RANK_BUCKETS = 64
 
-    Returns ``facet, label, n, pct, rank``: one row per label (top ``k`` per
-    facet where set), rank by ``n`` descending then label ascending.
 
-    Each record adds one marker row (null label) per facet, so the count of
-    records sits in every facet's aggregate and both denominators come from
-    windows over the few aggregated rows of that facet.
+def facet_table(records: DataFrame, facets: Sequence[Facet], record: str = "record") -> DataFrame:
+    """Counts, shares and ranks of several facets in one pass: ``facet, label, n, pct, rank``.
+
+    One row per label (top ``k`` per facet where set); rank by ``n``
+    descending, then label ascending.
+
+    Each record adds one marker row (null label) per facet, so the number of
+    records is counted by the same partial aggregation as the labels. The
+    labels of a facet are then spread over :data:`RANK_BUCKETS` hash buckets:
+    each bucket ranks its own labels and totals its counts, and keeps only its
+    top ``k`` rows plus one row carrying its totals. The last step, one window
+    per facet, sees at most ``RANK_BUCKETS * k`` rows of a top-k facet; only a
+    facet without ``k`` (a small vocabulary such as funding stages) brings
+    all its labels together. Everything stays in one plan, so the records are
+    read and rewritten once.
     """
     rec = F.col(record)
     v = J.parse(rec)
@@ -142,21 +152,35 @@ def facet_table(records: DataFrame, facets: Sequence[Facet], record: str = "reco
         pairs.append(F.transform(labels, tagged(facet.name)))
     rows = records.select(F.explode(F.concat(*pairs)).alias("p")).select("p.facet", "p.label")
     counts = rows.groupBy("facet", "label").agg(F.count(F.lit(1)).alias("n"))
-    per_facet = Window.partitionBy("facet")
-    with_totals = (
-        counts.withColumn("_records", F.max(F.when(F.col("label").isNull(), F.col("n"))).over(per_facet))
-        .withColumn("_mentions", F.sum(F.when(F.col("label").isNotNull(), F.col("n"))).over(per_facet))
-        .where(F.col("label").isNotNull())
+
+    by_rank = [F.desc("n"), F.asc("label")]
+    limits = F.create_map(
+        *[x for f in facets for x in (F.lit(f.name), F.lit(f.k if f.k is not None else -1))]
+    )
+    k = F.when(limits[F.col("facet")] >= 0, limits[F.col("facet")])
+    bucket = Window.partitionBy("facet", "_b")
+    staged = (
+        counts.withColumn("_b", F.pmod(F.xxhash64("label"), F.lit(RANK_BUCKETS)))
+        .withColumn("_brank", F.row_number().over(bucket.orderBy(*by_rank)))
+        .withColumn("_bmentions", F.sum(F.when(F.col("label").isNotNull(), F.col("n"))).over(bucket))
+        .withColumn("_brecords", F.max(F.when(F.col("label").isNull(), F.col("n"))).over(bucket))
     )
-    by_n = Window.partitionBy("facet").orderBy(F.desc("n"), F.asc("label"))
+    candidate = F.col("label").isNotNull() & (k.isNull() | (F.col("_brank") <= k))
+    kept = staged.where(candidate | (F.col("_brank") == 1))
+
+    per_facet = Window.partitionBy("facet")
+    carrier = F.col("_brank") == 1
     denominators = F.create_map(*[x for f in facets for x in (F.lit(f.name), F.lit(f.denominator))])
+    totals = (
+        kept.withColumn("_mentions", F.sum(F.when(carrier, F.col("_bmentions"))).over(per_facet))
+        .withColumn("_records", F.max(F.when(carrier, F.col("_brecords"))).over(per_facet))
+        .where(candidate)
+    )
     total = F.when(denominators[F.col("facet")] == MENTIONS, F.col("_mentions")).otherwise(F.col("_records"))
-    out = with_totals.withColumn("rank", F.row_number().over(by_n)).withColumn("pct", share("n", total))
-    limits = {f.name: f.k for f in facets if f.k is not None}
-    if limits:
-        limit_map = F.create_map(*[x for name, k in limits.items() for x in (F.lit(name), F.lit(k))])
-        out = out.where(limit_map[F.col("facet")].isNull() | (F.col("rank") <= limit_map[F.col("facet")]))
-    return out.select("facet", "label", "n", "pct", F.col("rank").cast("int").alias("rank"))
+    ranked = totals.withColumn("rank", F.row_number().over(per_facet.orderBy(*by_rank)))
+    return ranked.where(k.isNull() | (F.col("rank") <= k)).select(
+        "facet", "label", "n", share("n", total).alias("pct"), F.col("rank").cast("int").alias("rank")
+    )
 
 
 def distribution(records: DataFrame, facet: Facet, record: str = "record") -> DataFrame:

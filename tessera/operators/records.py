@@ -23,14 +23,12 @@ from tessera.functions.tree import (
     MEDIA_ROOT,
     NOT_OBJECT,
     TreeRule,
-    rewrite_json,
+    rewrite_rows,
 )
 from tessera.rules import Rules
 
 REJECT_REASONS = (NOT_OBJECT, MEDIA_ROOT, EMPTY)
 
-_TMP = "_rewrite"
-
 
 def apply_rule(df: DataFrame, rule: TreeRule, doc: str = "doc", keep_rejected: bool = False) -> DataFrame:
     """Add ``record`` and ``reason`` by rewriting column ``doc`` with ``rule``.
@@ -38,10 +36,7 @@ def apply_rule(df: DataFrame, rule: TreeRule, doc: str = "doc", keep_rejected: b
     Rows whose ``doc`` is not a JSON object are dropped unless
     ``keep_rejected`` is set; other rejected rows keep a null ``record``.
     """
-    out = df.withColumn(_TMP, rewrite_json(doc, rule))
-    out = out.withColumn("record", F.col(_TMP)["record"]).withColumn(
-        "reason", F.col(_TMP)["reason"]
-    ).drop(_TMP)
+    out = rewrite_rows(df, doc, rule)
     if not keep_rejected:
         out = out.where(F.col("reason").isNull() | (F.col("reason") != NOT_OBJECT))
     return out

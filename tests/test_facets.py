@@ -359,3 +359,32 @@ def test_label_variants(spark, world):
     want = {(f, raw): (clean_string(raw), n) for (f, raw), n in counts.items()}
     got = {(r["facet"], r["raw"]): (r["label"], r["n"]) for r in rows_of(E.label_variants(spark, data_dir))}
     assert got == want
+
+
+def test_top_lists_with_many_labels_and_ties(spark):
+    """Made-up records with 600 category labels, many tied counts, and repeats
+    within a record; the top 7 and the shares must match a direct count."""
+    from random import Random
+
+    from tessera.operators import facets as FA
+
+    rng = Random(7)
+    labels = [f"label {i:03d}" for i in range(600)]
+    docs = []
+    for i in range(900):
+        picked = rng.sample(labels, rng.randint(0, 6))
+        if picked and rng.random() < 0.3:
+            picked.append(picked[0])
+        cats = [{"name": x} for x in picked] + ([None, {"name": 5}] if i % 50 == 0 else [])
+        docs.append(json.dumps({"id": i, "categories": cats}))
+    df = spark.createDataFrame([(d,) for d in docs], "record string").repartition(5)
+    recs = [json.loads(d) for d in docs]
+    for k in (1, 7, 1000):
+        want = [(rank, label, n, pct(n, len(recs))) for rank, label, n in top(recs, "categories", k)]
+        got = sorted((r["rank"], r["label"], r["n"], r["pct"]) for r in FA.top_labels(df, "categories", k).collect())
+        assert got == want, k
+    mentions = Counter(x for r in recs for x in names(r, "categories"))
+    total = sum(mentions.values())
+    facet = FA.Facet("c", lambda v, r: FA.element_names(v, "categories"), per_record=False, denominator=FA.MENTIONS)
+    got = {r["label"]: (r["n"], r["pct"]) for r in FA.distribution(df, facet).collect()}
+    assert got == {label: (n, pct(n, total)) for label, n in mentions.items()}
