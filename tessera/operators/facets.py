@@ -287,11 +287,14 @@ def cluster_rollup(records: DataFrame, label_groups: DataFrame, record: str = "r
         F.array(F.lit(None).cast("string")), F.array_distinct(J.or_empty(element_names(v, "categories")))
     )
     counts = records.select(F.explode(labels).alias("label")).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.withColumn("_records", _marker_total(F.col("label").isNull()))
     sectors = _groups(label_groups, "sector").where(F.col("facet") == "categories").select(
         "label", F.col("group_name").alias("cluster")
     )
-    members = counts.where(F.col("label").isNotNull()).join(sectors, "label")
+    # Only mapped labels and the marker row (null label) go on, so the
+    # window that spreads the record count sees the mapping's size at most.
+    mapped = counts.join(sectors, "label", "left").where(F.col("label").isNull() | F.col("cluster").isNotNull())
+    mapped = mapped.withColumn("_records", _marker_total(F.col("label").isNull()))
+    members = mapped.where(F.col("label").isNotNull())
     rolled = (
         members.rollup("cluster", "label")
         .agg(F.sum("n").cast("bigint").alias("n"), F.max("_records").alias("_records"), F.grouping_id().alias("_g"))

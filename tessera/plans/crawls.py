@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import json as J
+from tessera.operators import changes as CH
 from tessera.operators import facets as FA
 from tessera.operators import listing as L
 from tessera.operators import profile as PR
@@ -301,6 +302,22 @@ def crawl_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_stage(spark, paths, "cleaned").select("crawl_id", "seq", "id", "reject_reason", "record")
 
 
+def crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``site, crawl_id, previous_crawl_id, id, change``: startups added, dropped or
+    changed between consecutive finished crawls of a site.
+
+    Records are the pass-1 records of each crawl, as the ingest run writes them.
+    """
+    paths = run_crawl_ingest(
+        spark,
+        responses(spark, data_dir),
+        crawls(spark, data_dir),
+        read_rules(spark, data_dir),
+        output_dir(spark, "crawl_changes"),
+    )
+    return CH.record_changes(_read_stage(spark, paths, "records"), crawls(spark, data_dir))
+
+
 def finished_crawls(crawls_df: DataFrame) -> DataFrame:
     return crawls_df.where(F.col("outcome") == "finished").select("crawl_id")
 

@@ -171,3 +171,31 @@ def test_parse_responses_sets_aside_the_rest(spark, world):
     reasons = {r["reason"]: r["n"] for r in aside.groupBy("reason").agg({"*": "count"}).withColumnRenamed("count(1)", "n").collect()}
     assert reasons.get("failed_status", 0) == raw["failed"]
     assert set(reasons) <= {"failed_status", "no_body", "not_json"}
+
+
+def test_crawl_changes(spark, world):
+    data_dir, _, ingest = world
+    crawls = duck_rows("select crawl_id, site, started_at, outcome from crawls", data_dir)
+    finished = crawls[crawls.outcome == "finished"].sort_values(["site", "started_at", "crawl_id"])
+    firsts = {}
+    for (crawl, seq), (item_id, record) in sorted(ingest.items()):
+        if item_id is not None and (crawl, item_id) not in firsts:
+            firsts[(crawl, item_id)] = record
+    by_crawl = {}
+    for (crawl, item_id), record in firsts.items():
+        by_crawl.setdefault(crawl, {})[item_id] = record
+    want = set()
+    for site, group in finished.groupby("site"):
+        ids = list(group.crawl_id)
+        for prev, cur in zip(ids, ids[1:]):
+            a, b = by_crawl.get(prev, {}), by_crawl.get(cur, {})
+            for i in b.keys() - a.keys():
+                want.add((site, cur, prev, i, "added"))
+            for i in a.keys() - b.keys():
+                want.add((site, cur, prev, i, "dropped"))
+            for i in a.keys() & b.keys():
+                if a[i] != b[i]:
+                    want.add((site, cur, prev, i, "changed"))
+    got = [tuple(r) for r in C.crawl_changes(spark, data_dir).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == want
