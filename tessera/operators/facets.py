@@ -194,6 +194,35 @@ def top_labels(records: DataFrame, field: str, k: int, record: str = "record") -
     return facet_table(records, [facet], record).select("rank", "label", "n", "pct")
 
 
+TREND_FACETS: tuple[tuple[str, object], ...] = (
+    ("fundingStage", lambda v, r: F.array(stage_label(v))),
+    ("status", lambda v, r: F.array(status_label(v))),
+    ("trl", lambda v, r: F.array(trl_label(v, r))),
+    ("categories", lambda v, r: element_names(v, "categories")),
+    ("tags", lambda v, r: element_names(v, "tags")),
+)
+
+
+def label_trend(records: DataFrame, group: str = "crawl_id", record: str = "record") -> DataFrame:
+    """``<group>, facet, label, n, pct``: records per label within each group (such as a crawl).
+
+    ``n`` counts the records of the group holding the label (once per
+    record); ``pct`` is its share of the group's records. ``records`` should
+    come from a written table: the record count per group is a second,
+    separate aggregation over it.
+    """
+    rec = F.col(record)
+    v = J.parse(rec)
+    pairs = [
+        F.transform(F.array_distinct(F.filter(J.or_empty(fn(v, rec)), lambda x: x.isNotNull())), tagged(name))
+        for name, fn in TREND_FACETS
+    ]
+    rows = records.select(group, F.explode(F.concat(*pairs)).alias("p")).select(group, "p.facet", "p.label")
+    counts = rows.groupBy(group, "facet", "label").agg(F.count(F.lit(1)).alias("n"))
+    sizes = records.groupBy(group).agg(F.count(F.lit(1)).alias("_records"))
+    return counts.join(sizes, group).select(group, "facet", "label", "n", share("n", "_records").alias("pct"))
+
+
 # --- other report shapes ----------------------------------------------------------
 
 SHARE_FACETS: tuple[tuple[str, str, str | None], ...] = (

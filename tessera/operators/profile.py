@@ -60,6 +60,24 @@ def sample_types(records: DataFrame, order: Sequence[str], record: str = "record
     return entries.select("field", J.python_type_name(F.col("value"), raw).alias("type"))
 
 
+def field_types(records: DataFrame, record: str = "record") -> DataFrame:
+    """``field, type, n``: how many records hold each top-level field with each type name.
+
+    The sample of :func:`sample_types` looks at the first record only; this
+    counts every record, so a field that is sometimes a list and sometimes a
+    string shows both.
+    """
+    rec = F.col(record)
+    entries = records.select(
+        F.explode(J.as_object(J.parse(rec))).alias("field", "value"),
+        F.from_json(rec, "map<string,string>").alias("_raw"),
+    )
+    typed = entries.select(
+        "field", J.python_type_name(F.col("value"), F.col("_raw")[F.col("field")]).alias("type")
+    )
+    return typed.groupBy("field", "type").agg(F.count(F.lit(1)).alias("n"))
+
+
 PROFILE_COLUMNS = ("total_startups", "fields_per_startup", "common_fields", "field_usage", "sample_startup")
 
 

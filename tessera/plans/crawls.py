@@ -318,6 +318,23 @@ def crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return CH.record_changes(_read_stage(spark, paths, "records"), crawls(spark, data_dir))
 
 
+def label_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``crawl_id, facet, label, n, pct``: share of each crawl's cleaned records per label.
+
+    Covers the finished crawls, so the facet distributions of successive
+    refreshes can be compared; pct is a share of that crawl's kept records.
+    """
+    all_crawls = crawls(spark, data_dir)
+    chosen = finished_crawls(all_crawls)
+    resp = responses(spark, data_dir).join(chosen, "crawl_id", "left_semi")
+    selected = all_crawls.join(chosen, "crawl_id", "left_semi")
+    paths = run_crawl_to_clean(
+        spark, resp, selected, read_rules(spark, data_dir), output_dir(spark, "label_trend")
+    )
+    kept_records = _read_stage(spark, paths, "cleaned").where(F.col("reject_reason").isNull())
+    return FA.label_trend(kept_records, "crawl_id")
+
+
 def finished_crawls(crawls_df: DataFrame) -> DataFrame:
     return crawls_df.where(F.col("outcome") == "finished").select("crawl_id")
 

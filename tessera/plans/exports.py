@@ -251,6 +251,11 @@ def field_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.field_names(cleaned_exports(spark, data_dir))
 
 
+def field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``field, type, n``: the type names each top-level field takes across all cleaned records."""
+    return PR.field_types(cleaned_exports(spark, data_dir))
+
+
 def first_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.first_record(cleaned_exports(spark, data_dir), ORDER).select("export_id", "seq", "record")
 

@@ -388,3 +388,10 @@ def test_top_lists_with_many_labels_and_ties(spark):
     facet = FA.Facet("c", lambda v, r: FA.element_names(v, "categories"), per_record=False, denominator=FA.MENTIONS)
     got = {r["label"]: (r["n"], r["pct"]) for r in FA.distribution(df, facet).collect()}
     assert got == {label: (n, pct(n, total)) for label, n in mentions.items()}
+
+
+def test_field_types(spark, world):
+    data_dir, _, _, kept = world
+    want = Counter((k, type_name(None, v)) for _, rec in kept for k, v in rec.items())
+    got = {(r["field"], r["type"]): r["n"] for r in rows_of(E.field_types(spark, data_dir))}
+    assert got == dict(want)

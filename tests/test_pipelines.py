@@ -199,3 +199,27 @@ def test_crawl_changes(spark, world):
     got = [tuple(r) for r in C.crawl_changes(spark, data_dir).collect()]
     assert len(got) == len(set(got))
     assert set(got) == want
+
+
+def test_label_trend(spark, world):
+    data_dir, rules, ingest = world
+    finished = {r["crawl_id"] for r in C.crawls(spark, data_dir).where("outcome = 'finished'").collect()}
+    per_crawl = {}
+    for (crawl, _), (_, reason, rec) in cleaned(ingest, rules).items():
+        if crawl in finished and reason is None:
+            per_crawl.setdefault(crawl, []).append(rec)
+    want = {}
+    for crawl, recs in per_crawl.items():
+        facets = {
+            "fundingStage": lambda r: {single(r, "fundingStage")} - {None},
+            "status": lambda r: {single(r, "status")} - {None},
+            "trl": lambda r: {trl(r)} - {None},
+            "categories": lambda r: set(names(r, "categories")),
+            "tags": lambda r: set(names(r, "tags")),
+        }
+        for facet, fn in facets.items():
+            counts = Counter(x for r in recs for x in fn(r))
+            for label, n in counts.items():
+                want[(crawl, facet, label)] = (n, pct(n, len(recs)))
+    got = {(r["crawl_id"], r["facet"], r["label"]): (r["n"], r["pct"]) for r in C.label_trend(spark, data_dir).collect()}
+    assert got == want
