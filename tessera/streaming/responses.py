@@ -2,14 +2,16 @@
 
 Both jobs read ``responses`` with ``readStream`` and write through
 ``foreachBatch`` into a folder with one sub-folder per micro-batch
-(``batch=<id>``). A replayed batch overwrites its own sub-folder, and Spark's
+(``batch=<id>``, under ``crawl_id=<c>`` for the detail table). A replayed
+batch overwrites only what it wrote itself, and Spark's
 checkpoint records which batches committed, so a job restarted after a stop
 neither loses nor repeats rows.
 
 * :func:`start_detail_ingest`: successful detail responses, pruned with
   pass 1, one row per ``(crawl_id, url)``: the earliest capture wins (ties by
   the smaller body). Each batch appends only captures that beat what the
-  table holds; readers resolve a key with :func:`detail_table`.
+  table holds, reading back only the crawls it touches (the table is
+  partitioned by crawl); readers resolve a key with :func:`detail_table`.
 * :func:`start_fetch_counts`: running per-crawl counts of detail requests by
   outcome, kept by Spark's state store (one small row per crawl).
 """
@@ -65,6 +67,29 @@ def _batch_path(table_dir: str, batch_id: int) -> str:
 DETAIL_SCHEMA = "crawl_id string, url string, id bigint, fetched_at timestamp, body string, record string"
 
 
+# A micro-batch with more crawls than this looks up held captures with a join
+# alone, without naming its crawls for partition pruning.
+MAX_PRUNED_CRAWLS = 10_000
+
+
+def _held_captures(spark: SparkSession, table_dir: str, candidates: DataFrame, batch_id: int) -> DataFrame:
+    """``crawl_id, url, h``: the best capture held so far for the keys of ``candidates``.
+
+    The table is partitioned by crawl, so only the crawls of this batch are
+    read; a replay of the batch ignores its own earlier output.
+    """
+    held = spark.read.schema(f"{DETAIL_SCHEMA}, batch long").parquet(table_dir).where(F.col("batch") != batch_id)
+    crawls = [r["crawl_id"] for r in candidates.select("crawl_id").distinct().limit(MAX_PRUNED_CRAWLS + 1).collect()]
+    if len(crawls) <= MAX_PRUNED_CRAWLS:
+        held = held.where(F.col("crawl_id").isin(*crawls))
+    keys = candidates.select("crawl_id", "url")
+    return (
+        held.join(keys, ["crawl_id", "url"], "left_semi")
+        .groupBy("crawl_id", "url")
+        .agg(F.min(F.struct(F.col("fetched_at").alias("_t"), F.col("body").alias("_b"))).alias("h"))
+    )
+
+
 def start_detail_ingest(
     stream: DataFrame,
     rules: Rules,
@@ -72,27 +97,38 @@ def start_detail_ingest(
     checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start ingesting successful details from the ``responses`` stream."""
+    """Start ingesting successful details from the ``responses`` stream.
+
+    Each micro-batch keeps, per ``(crawl_id, url)``, its earliest capture,
+    drops those that do not beat the capture already held, prunes the rest
+    with pass 1 and appends them under ``crawl_id=<c>/batch=<id>``. A batch
+    replayed after a stop overwrites only its own partitions.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         candidates = _earliest(successful_details(batch))
         if _table_exists(spark, table_dir):
-            held = (
-                spark.read.schema(f"{DETAIL_SCHEMA}, batch long")
-                .parquet(table_dir)
-                .where(F.col("batch") != batch_id)
-                .select("crawl_id", "url", F.col("fetched_at").alias("_t"), F.col("body").alias("_b"))
-            )
-            best_held = held.groupBy("crawl_id", "url").agg(F.min(F.struct("_t", "_b")).alias("h"))
+            best_held = _held_captures(spark, table_dir, candidates, batch_id)
             candidates = candidates.join(best_held, ["crawl_id", "url"], "left").where(
                 F.col("h").isNull() | (F.struct(F.col("fetched_at"), F.col("body")) < F.col("h"))
             ).drop("h")
         pruned = prune_records(candidates, rules, doc="body")
         out = pruned.select(
-            "crawl_id", "url", J.bigint_at(J.parse("record"), "id").alias("id"), "fetched_at", "body", "record"
+            "crawl_id",
+            "url",
+            J.bigint_at(J.parse("record"), "id").alias("id"),
+            "fetched_at",
+            "body",
+            "record",
+            F.lit(batch_id).cast("long").alias("batch"),
+        )
+        (
+            out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("crawl_id", "batch")
+            .parquet(table_dir)
         )
-        out.write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -223,3 +223,23 @@ def test_label_trend(spark, world):
                 want[(crawl, facet, label)] = (n, pct(n, len(recs)))
     got = {(r["crawl_id"], r["facet"], r["label"]): (r["n"], r["pct"]) for r in C.label_trend(spark, data_dir).collect()}
     assert got == want
+
+
+def test_stream_detail_ingest_restarts_and_takes_late_earlier_captures(spark, world):
+    """Later captures arrive first; the earlier ones arrive after a stop and must win."""
+    from tessera.session import output_dir
+    from tessera.streaming import responses as SR
+
+    data_dir, rules, _ = world
+    base = output_dir(spark, "stream_restart")
+    inbox, table, checkpoint = f"{base}/inbox", f"{base}/table", f"{base}/checkpoint"
+    resp = spark.read.parquet(f"{data_dir}/responses.parquet")
+    cut = resp.selectExpr("percentile_approx(fetched_at, 0.5)").first()[0]
+    resp.where(resp.fetched_at > cut).write.parquet(inbox)
+    SR.start_detail_ingest(SR.response_stream(spark, inbox), rules, table, checkpoint).awaitTermination()
+    resp.where(resp.fetched_at <= cut).write.mode("append").parquet(inbox)
+    SR.start_detail_ingest(SR.response_stream(spark, inbox), rules, table, checkpoint).awaitTermination()
+    key = lambda r: (r["crawl_id"], r["url"], r["id"], r["fetched_at"], json.loads(r["record"]))
+    resumed = sorted(map(key, SR.detail_table(spark, table).collect()), key=repr)
+    once = sorted(map(key, S.stream_detail_ingest(spark, data_dir).collect()), key=repr)
+    assert resumed == once
