@@ -19,12 +19,10 @@ from tessera.functions import json as J
 from tessera.operators import changes as CH
 from tessera.operators import facets as FA
 from tessera.operators import listing as L
-from tessera.operators import profile as PR
 from tessera.operators import records as R
 from tessera.plans.exports import run_catalogue_report
 from tessera.rules import Rules
 from tessera.session import output_dir
-from tessera.sources.records import write_profile
 from tessera.sources.tables import read_rules, read_spread, read_table
 
 
