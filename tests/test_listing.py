@@ -208,6 +208,7 @@ def test_crawl_health(spark, tables):
 
 # --- hand-made pagination cases ------------------------------------------------
 
+# Listing captures made up for the test.
 # (name, pages as [item count, totalCount, first malformed index] or None for a
 # failed request, number of items kept)
 PAGINATION = [

@@ -28,7 +28,7 @@ RULES = Rules(
                      "isInnovative", "tags"}),
 )
 
-# (name, input, pass-1 result, pass-2 result)
+# Records made up for the test: (name, input, pass-1 result, pass-2 result)
 CASES = [
     ("denylist beats allowlist", {"id": 1, "title": "Acme", "slug": "acme", "extra": 5}, SAME, {"id": 1}),
     ("denylist at depth", {"id": 2, "meta": {"a": 1}, "status": {"name": "x", "logo": "l"}},
