@@ -395,3 +395,24 @@ def test_field_types(spark, world):
     want = Counter((k, type_name(None, v)) for _, rec in kept for k, v in rec.items())
     got = {(r["field"], r["type"]): r["n"] for r in rows_of(E.field_types(spark, data_dir))}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize(
+    "params",
+    [
+        dict(stages=None, trl_min=7, trl_max=9, need="Investors"),
+        dict(stages=("Seed",), trl_min=None, trl_max=None, technology="ai"),
+        dict(stages=None, trl_min=None, trl_max=None, need="Industrial partners", technology="sensor"),
+    ],
+)
+def test_segment_parameters(spark, world, params):
+    data_dir, _, _, kept = world
+    spec = dict(stages=params["stages"], lo=params["trl_min"], hi=params["trl_max"],
+                need=params.get("need"), tech=params.get("technology"))
+    want = Counter(
+        (row["export_id"], row["seq"], rec.get("id") if isinstance(rec.get("id"), int) else None)
+        for row, rec in kept
+        if in_segment(rec, **spec)
+    )
+    got = Counter((r["export_id"], r["seq"], r["id"]) for r in rows_of(E.segment(spark, data_dir, **params)))
+    assert got == want

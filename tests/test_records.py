@@ -309,3 +309,8 @@ def test_rewrite_is_partition_independent(spark, cases_df):
 def test_tree_rule_is_declarative():
     rule = TreeRule(deny_keys=frozenset({"a"}))
     assert rewrite_record('{"a": 1, "b": {"a": 2}}', rule) == ('{"b":{}}', None)
+
+
+def test_drop_keys_takes_any_rule_set(spark, sf001, docs, rules):
+    got = {(r["export_id"], r["seq"]): json.loads(r["record"]) for r in E.drop_keys(spark, sf001, "prune_deny").collect()}
+    assert got == {key: brute_drop_keys(doc, rules.prune_deny) for key, doc in docs.items()}
