@@ -19,9 +19,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Records are JSON documents of some kilobytes; smaller Arrow batches
-    # keep the memory of a Python task bounded.
+    # Records are JSON documents of some kilobytes, a few of some hundred:
+    # batches capped by rows and by bytes keep a Python worker's memory bounded.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(32 * 1024 * 1024),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
