@@ -530,27 +530,41 @@ def listing_page(responses: DataFrame, offset: int = 0, limit: int = 20) -> Data
     return numbered.where(F.col("position") >= offset).select("position", "id", "title", "first_published_at")
 
 
+def detail_documents(responses: DataFrame) -> DataFrame:
+    """One successful detail per ``(crawl_id, url)`` as a parsed variant: ``crawl_id, url, v``.
+
+    The same capture as :func:`detail_captures` (latest, ties by the smaller
+    body). The variant leaves the aggregation as a column, so filters and
+    projections over it read it instead of parsing the body again.
+    """
+    order = F.struct((-F.unix_micros("fetched_at")).alias("t"), F.col("body").alias("b"))
+    return (
+        successful_details(responses)
+        .groupBy("crawl_id", "url")
+        .agg(F.min_by(J.parse("body"), order).alias("v"))
+    )
+
+
 def listing_select(
-    details: DataFrame,
+    documents: DataFrame,
     site: str,
     locale: str = "en",
     page_type: str = "startups.StartUpPage",
 ) -> DataFrame:
     """Detail records of one site, locale and page type, with the nine listing fields.
 
-    ``details`` are :func:`detail_captures` rows. The host of ``meta.htmlUrl``
-    matches ``site`` ignoring case; locale and type match exactly.
+    ``documents`` are :func:`detail_documents` rows. The host of
+    ``meta.htmlUrl`` matches ``site`` ignoring case; locale and type match
+    exactly.
     """
-    v = J.parse("body")
-    host = F.lower(F.try_parse_url(J.string_at(F.col("_v"), "meta", "htmlUrl"), F.lit("HOST")))
-    parsed = details.withColumn("_v", v)
-    w = F.col("_v")
-    chosen = parsed.where(
+    w = F.col("v")
+    host = F.lower(F.try_parse_url(J.string_at(w, "meta", "htmlUrl"), F.lit("HOST")))
+    chosen = documents.where(
         F.coalesce(J.string_at(w, "meta", "type") == page_type, F.lit(False))
         & F.coalesce(J.string_at(w, "meta", "locale") == locale, F.lit(False))
         & F.coalesce(host == site.lower(), F.lit(False))
     )
-    level = J.integer_text(J.get(w, "trl", "level"), F.get_json_object("body", "$.trl.level"))
+    level = J.integer_text(J.get(w, "trl", "level"), F.to_json(J.get(w, "trl", "level")))
     return chosen.select(
         "crawl_id",
         "url",

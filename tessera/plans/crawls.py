@@ -141,7 +141,7 @@ def listing_select(
     locale: str = "en",
     page_type: str = "startups.StartUpPage",
 ) -> DataFrame:
-    return L.listing_select(details(spark, data_dir), site, locale, page_type)
+    return L.listing_select(L.detail_documents(responses(spark, data_dir)), site, locale, page_type)
 
 
 def prune_records(spark: SparkSession, data_dir: str) -> DataFrame:
