@@ -44,43 +44,36 @@ def details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_parse_responses(responses_df: DataFrame, out: str) -> dict[str, str]:
-    """Parse every response once and write two tables under ``out``.
+    """Write the responses that parsing sets aside (failed status, no body, not
+    JSON) with their status and reason to ``out/set_aside``.
 
-    ``parsed`` holds the usable responses with their decoded body;
-    ``set_aside`` the failed and unparsable ones with their status and reason.
-    Both come from one written table partitioned by ``usable``.
+    The usable responses are not copied: :func:`parse_responses` returns them
+    as a view over ``responses``.
     """
-    labelled = L.label_responses(responses_df).withColumn("usable", F.col("reason").isNull())
-    labelled.write.mode("overwrite").partitionBy("usable").parquet(f"{out}/labelled")
-    return {"labelled": f"{out}/labelled"}
+    path = f"{out}/set_aside"
+    L.failed_responses(responses_df).write.mode("overwrite").parquet(path)
+    return {"set_aside": path}
 
 
-LABELLED_SCHEMA = (
-    "crawl_id string, url string, page_offset bigint, status int, fetched_at timestamp, kind string, "
-    "doc string, reason string, usable boolean"
+SET_ASIDE_SCHEMA = (
+    "crawl_id string, url string, page_offset bigint, status int, fetched_at timestamp, reason string"
 )
 
 
-def read_parsed(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """The usable responses written by :func:`run_parse_responses` (reads only that partition)."""
-    labelled = spark.read.schema(LABELLED_SCHEMA).parquet(paths["labelled"])
-    return labelled.where(F.col("usable")).select(*L.PARSED_COLUMNS)
-
-
 def read_set_aside(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The responses set aside by :func:`run_parse_responses`, with status and reason."""
-    labelled = spark.read.schema(LABELLED_SCHEMA).parquet(paths["labelled"])
-    return labelled.where(~F.col("usable")).select(*L.SET_ASIDE_COLUMNS)
+    return spark.read.schema(SET_ASIDE_SCHEMA).parquet(paths["set_aside"])
 
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """``crawl_id, url, page_offset, fetched_at, kind, doc``: usable responses, decoded.
 
     The responses set aside (failed status, no body, not JSON) are written
-    beside them with their status.
+    first, with their status.
     """
-    paths = run_parse_responses(responses(spark, data_dir), output_dir(spark, "parse_responses"))
-    return read_parsed(spark, paths)
+    resp = responses(spark, data_dir)
+    run_parse_responses(resp, output_dir(spark, "parse_responses"))
+    return L.parse_responses(resp)
 
 
 def listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,20 +293,27 @@ def crawl_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_stage(spark, paths, "cleaned").select("crawl_id", "seq", "id", "reject_reason", "record")
 
 
+def pruned_records(responses_df: DataFrame, crawls_df: DataFrame, rules: Rules) -> DataFrame:
+    """``crawl_id, seq, id, record``: pass 1 over the detail of every kept listing item."""
+    items = L.kept_items(responses_df, crawls_df)
+    attached = L.attach_details(items, L.detail_captures(responses_df))
+    return R.prune_records(attached, rules, doc="body").select("crawl_id", "seq", "id", "record")
+
+
 def crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """``site, crawl_id, previous_crawl_id, id, change``: startups added, dropped or
     changed between consecutive finished crawls of a site.
 
-    Records are the pass-1 records of each crawl, as the ingest run writes them.
+    Records are the pass-1 records of each finished crawl, written once by crawl
+    and then compared.
     """
-    paths = run_crawl_ingest(
-        spark,
-        responses(spark, data_dir),
-        crawls(spark, data_dir),
-        read_rules(spark, data_dir),
-        output_dir(spark, "crawl_changes"),
-    )
-    return CH.record_changes(_read_stage(spark, paths, "records"), crawls(spark, data_dir))
+    all_crawls = crawls(spark, data_dir)
+    chosen = finished_crawls(all_crawls)
+    resp = responses(spark, data_dir).join(chosen, "crawl_id", "left_semi")
+    selected = all_crawls.join(chosen, "crawl_id", "left_semi")
+    paths = {"records": f"{output_dir(spark, 'crawl_changes')}/records"}
+    _write_by_crawl(pruned_records(resp, selected, read_rules(spark, data_dir)), paths["records"])
+    return CH.record_changes(_read_stage(spark, paths, "records"), all_crawls)
 
 
 def label_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,9 +326,12 @@ def label_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = finished_crawls(all_crawls)
     resp = responses(spark, data_dir).join(chosen, "crawl_id", "left_semi")
     selected = all_crawls.join(chosen, "crawl_id", "left_semi")
-    paths = run_crawl_to_clean(
-        spark, resp, selected, read_rules(spark, data_dir), output_dir(spark, "label_trend")
+    rules = read_rules(spark, data_dir)
+    labelled = R.label_rejects(pruned_records(resp, selected, rules), rules, doc="record").select(
+        "crawl_id", "seq", "id", F.col("reason").alias("reject_reason"), "record"
     )
+    paths = {"cleaned": f"{output_dir(spark, 'label_trend')}/cleaned"}
+    _write_by_crawl(labelled, paths["cleaned"])
     kept_records = _read_stage(spark, paths, "cleaned").where(F.col("reject_reason").isNull())
     return FA.label_trend(kept_records, "crawl_id")
 
