@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from rowcheck import duck_rows
+from rowcheck import diff, duck_rows
 from test_facets import distribution, names, pct, single, top, trl
 from test_records import brute_clean, brute_prune
 from tessera.plans import crawls as C
@@ -243,3 +243,21 @@ def test_stream_detail_ingest_restarts_and_takes_late_earlier_captures(spark, wo
     resumed = sorted(map(key, SR.detail_table(spark, table).collect()), key=repr)
     once = sorted(map(key, S.stream_detail_ingest(spark, data_dir).collect()), key=repr)
     assert resumed == once
+
+
+def test_stream_fetch_counts_restart_from_the_last_commit(spark, world):
+    """Half the rows arrive, the query stops, the rest arrive and it resumes."""
+    from tessera.session import output_dir
+    from tessera.streaming import responses as SR
+
+    data_dir, _, _ = world
+    base = output_dir(spark, "counts_restart")
+    inbox, table, checkpoint = f"{base}/inbox", f"{base}/table", f"{base}/checkpoint"
+    resp = spark.read.parquet(f"{data_dir}/responses.parquet")
+    cut = resp.selectExpr("percentile_approx(fetched_at, 0.5)").first()[0]
+    resp.where(resp.fetched_at > cut).write.parquet(inbox)
+    SR.start_fetch_counts(SR.response_stream(spark, inbox), table, checkpoint).awaitTermination()
+    resp.where(resp.fetched_at <= cut).write.mode("append").parquet(inbox)
+    SR.start_fetch_counts(SR.response_stream(spark, inbox), table, checkpoint).awaitTermination()
+    only_spark, only_sql = diff(SR.fetch_count_table(spark, table), Q.STREAM_FETCH_COUNTS_SQL, data_dir)
+    assert not only_spark and not only_sql
