@@ -44,8 +44,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is ``spark.checkpoint.dir`` when the cluster sets it. Otherwise (local
-    runs) a new private folder is created and registered as checkpoint dir.
+    It is ``spark.checkpoint.dir`` when the cluster sets it. Otherwise a local
+    run gets a new private folder, registered as checkpoint dir; a cluster
+    without the setting is refused.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -53,6 +54,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return str(current.get()).rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder all executors share; "
+            "a machine-local folder cannot hold job output on a cluster"
+        )
     local = tempfile.mkdtemp(prefix="tessera-")
     spark.sparkContext.setCheckpointDir(local)
     return str(spark.sparkContext._jsc.sc().getCheckpointDir().get()).rstrip("/")
