@@ -48,6 +48,7 @@ def get(v: Column, *keys: str) -> Column:
 
 
 def type_name(v: Column) -> Column:
+    """The variant's type name as Spark reports it (``BIGINT``, ``STRING``, ``OBJECT<...>``, ...)."""
     return F.schema_of_variant(v)
 
 
@@ -72,14 +73,17 @@ def as_object(v: Column) -> Column:
 
 
 def string_at(v: Column, *keys: str) -> Column:
+    """The JSON string at the nested ``keys``, else null."""
     return as_string(get(v, *keys))
 
 
 def bigint_at(v: Column, *keys: str) -> Column:
+    """The JSON integer at the nested ``keys`` as a 64-bit integer, else null."""
     return as_bigint(get(v, *keys))
 
 
 def list_at(v: Column, *keys: str) -> Column:
+    """The JSON list at the nested ``keys`` as ``array<variant>``, else null."""
     return as_list(get(v, *keys))
 
 

@@ -83,11 +83,13 @@ def tag_patterns(dialect: str = "java") -> tuple[str, ...]:
 
 
 def block_key_pattern(dialect: str = "java") -> str:
+    """The pattern of a ``data-block-key="..."`` attribute."""
     flag = "(?iu)" if dialect == "java" else "(?i)"
     return f'{flag}data-block-key="[^"]*"'
 
 
 def semicolon_pattern(dialect: str = "java") -> str:
+    """A semicolon with the white space runs around it."""
     ws = whitespace_class(dialect)
     return f"{ws}*;{ws}*"
 
@@ -95,6 +97,7 @@ def semicolon_pattern(dialect: str = "java") -> str:
 def leading_bullet_pattern(dialect: str = "java") -> str:
     # '^' must match at the string start and after each '\n' only: Java needs
     # '(?md)' for that, Python and RE2 treat only '\n' as a line break.
+    """A bullet at a line start, with the white space around it."""
     flag = "(?md)" if dialect == "java" else "(?m)"
     ws = whitespace_class(dialect)
     return f"{flag}^{ws}*{BULLET}{ws}*"

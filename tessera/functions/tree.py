@@ -213,4 +213,5 @@ def rewrite_rows(df: DataFrame, doc: str, rule: TreeRule) -> DataFrame:
 
 
 def frozen(names: Iterable[str] | None) -> frozenset[str] | None:
+    """A frozen set of ``names``, or None."""
     return None if names is None else frozenset(names)

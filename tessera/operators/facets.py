@@ -49,10 +49,12 @@ def share(n: Column | str, total: Column | str, digits: int = 1) -> Column:
 
 
 def stage_label(v: Column) -> Column:
+    """The funding stage name of a record, when it is a string."""
     return J.string_at(v, "fundingStage", "name")
 
 
 def status_label(v: Column) -> Column:
+    """The legal status name of a record, when it is a string."""
     return J.string_at(v, "status", "name")
 
 
@@ -62,10 +64,12 @@ def trl_label(v: Column, record: Column) -> Column:
 
 
 def trl_level(v: Column, record: Column) -> Column:
+    """The readiness level of a record as an integer."""
     return trl_label(v, record).cast("bigint")
 
 
 def element_names(v: Column, facet: str, key: str = "name") -> Column:
+    """The string ``key`` of each element of the list ``facet``, in order."""
     return J.names_of(v, facet, key)
 
 
@@ -101,6 +105,7 @@ NEEDS = Facet(
 
 
 def top_facet(name: str, field: str, k: int) -> Facet:
+    """A facet counting each label once per record, share of all records, top ``k``."""
     return Facet(name, lambda v, r, f=field: element_names(v, f), per_record=True, denominator=RECORDS, k=k)
 
 

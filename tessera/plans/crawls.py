@@ -27,10 +27,12 @@ from tessera.sources.tables import read_rules, read_spread, read_table
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured responses of a data folder, spread over all cores when the table is small."""
     return read_spread(spark, data_dir, "responses")
 
 
 def crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawls of a data folder."""
     return read_table(spark, data_dir, "crawls")
 
 
@@ -40,6 +42,7 @@ def kept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One successful detail capture per crawl and URL (see :func:`tessera.operators.listing.detail_captures`)."""
     return L.detail_captures(responses(spark, data_dir))
 
 
@@ -77,34 +80,42 @@ def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``crawl_id, page_offset, pos, seq, id, title, detail_url``: every item of every successful listing page."""
     return L.listing_items(responses(spark, data_dir))
 
 
 def listing_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``crawl_id, seq, id, title, detail_url``: per crawl, the items a sequential pager would have kept."""
     return L.listing_cutoff(responses(spark, data_dir), crawls(spark, data_dir))
 
 
 def crawl_restart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``crawl_id, stop_reason, next_offset, kept``: where each crawl's pager stopped and where a restart goes on."""
     return L.restart_points(responses(spark, data_dir), crawls(spark, data_dir))
 
 
 def attach_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``crawl_id, seq, id, body``: each kept listing item replaced by its captured detail, in listing order."""
     return L.attach_details(kept(spark, data_dir), details(spark, data_dir))
 
 
 def missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``crawl_id, seq, id, detail_url, last_status``: kept items whose detail was never captured successfully."""
     return L.missing_details(kept(spark, data_dir), details(spark, data_dir), responses(spark, data_dir))
 
 
 def fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``crawl_id, batch, ok, failed, running_ok``: detail outcomes per batch of 50 kept items."""
     return L.fetch_counts(kept(spark, data_dir), details(spark, data_dir))
 
 
 def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``crawl_id, outcome`` and six counts that show how complete each crawl's capture is."""
     return L.crawl_health(responses(spark, data_dir), crawls(spark, data_dir))
 
 
 def startup_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id, crawls, listings, first_seen, last_seen`` for every startup a pager kept."""
     return L.startup_presence(kept(spark, data_dir))
 
 
@@ -124,6 +135,7 @@ def dedupe_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_page(spark: SparkSession, data_dir: str, offset: int = 0, limit: int = 20) -> DataFrame:
+    """``position, id, title, first_published_at``: one page of the listing, newest first."""
     return L.listing_page(responses(spark, data_dir), offset, limit)
 
 
@@ -134,6 +146,7 @@ def listing_select(
     locale: str = "en",
     page_type: str = "startups.StartUpPage",
 ) -> DataFrame:
+    """``crawl_id, url`` and the nine listing fields of the details of one site, locale and page type."""
     return L.listing_select(L.detail_documents(responses(spark, data_dir)), site, locale, page_type)
 
 
@@ -337,6 +350,7 @@ def label_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finished_crawls(crawls_df: DataFrame) -> DataFrame:
+    """``crawl_id`` of the crawls that finished."""
     return crawls_df.where(F.col("outcome") == "finished").select("crawl_id")
 
 

@@ -39,6 +39,7 @@ KEYS = ("export_id", "seq")
 
 
 def exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported records of a data folder, spread over all cores when the table is small."""
     return read_spread(spark, data_dir, "exports")
 
 
@@ -101,22 +102,27 @@ def drop_media_quorum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records without fields whose value is null, at every depth."""
     return _step(spark, data_dir, lambda df, r: R.drop_nulls(df))
 
 
 def drop_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records without fields whose object or list is empty, cascading upward."""
     return _step(spark, data_dir, lambda df, r: R.drop_empty(df))
 
 
 def compact_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose lists hold no nulls and no media objects."""
     return _step(spark, data_dir, lambda df, r: R.compact_arrays(df, r.clean_media))
 
 
 def keep_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records reduced to their allowed top-level fields."""
     return _step(spark, data_dir, lambda df, r: R.keep_fields(df, r.allow))
 
 
 def clean_all_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records with every string value cleaned as rich text."""
     return _step(spark, data_dir, lambda df, r: R.clean_all_strings(df))
 
 
@@ -240,14 +246,17 @@ def union_records(batches: Sequence[DataFrame]) -> DataFrame:
 
 
 def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``n``: the number of cleaned records."""
     return PR.record_count(cleaned_exports(spark, data_dir))
 
 
 def field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``field, n``: cleaned records holding each top-level field."""
     return PR.field_usage(cleaned_exports(spark, data_dir))
 
 
 def field_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``fields``: the sorted union of top-level fields of the cleaned records."""
     return PR.field_names(cleaned_exports(spark, data_dir))
 
 
@@ -257,23 +266,28 @@ def field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``export_id, seq, record``: the first cleaned record in export order."""
     return PR.first_record(cleaned_exports(spark, data_dir), ORDER).select("export_id", "seq", "record")
 
 
 def sample_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``field, type``: type names of the first cleaned record's fields."""
     return PR.sample_types(cleaned_exports(spark, data_dir), ORDER)
 
 
 def profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-row profile of the cleaned records."""
     return PR.profile(cleaned_exports(spark, data_dir), ORDER)
 
 
 def completeness(spark: SparkSession, data_dir: str, core: Sequence[str] = PR.CORE_FIELDS) -> DataFrame:
+    """``field, pct, core, passes``: fill rate of each allowed field against its threshold."""
     allow = read_table(spark, data_dir, "rule_keys").where(F.col("rule_set") == "allow")
     return PR.completeness(cleaned_exports(spark, data_dir), allow, core)
 
 
 def clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``before, after, not_object, media_root, empty``: exports in and records out of pass 2."""
     return PR.clean_counts(labelled_exports(spark, data_dir))
 
 
@@ -281,58 +295,72 @@ def clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``label, n, pct``: cleaned records per funding stage, share of all records."""
     return FA.distribution(cleaned_exports(spark, data_dir), FA.STAGE)
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``label, n, pct``: cleaned records per legal status, share of all records."""
     return FA.distribution(cleaned_exports(spark, data_dir), FA.STATUS)
 
 
 def trl_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``label, n, pct``: cleaned records per readiness level, share of all records."""
     return FA.distribution(cleaned_exports(spark, data_dir), FA.TRL)
 
 
 def owner_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``label, n, pct``: owner entries per organisation kind, share of all owner entries."""
     return FA.distribution(cleaned_exports(spark, data_dir), FA.OWNER_KINDS)
 
 
 def needs_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``label, n, pct``: what startups look for, share of all mentions."""
     return FA.distribution(cleaned_exports(spark, data_dir), FA.NEEDS)
 
 
 def top_owners(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``rank, label, n, pct``: the k parent institutions held by most records."""
     return FA.top_labels(cleaned_exports(spark, data_dir), "owners", k)
 
 
 def top_categories(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """``rank, label, n, pct``: the k categories held by most records."""
     return FA.top_labels(cleaned_exports(spark, data_dir), "categories", k)
 
 
 def top_tags(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """``rank, label, n, pct``: the k tags held by most records."""
     return FA.top_labels(cleaned_exports(spark, data_dir), "tags", k)
 
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``facet, label, n, pct``: every label's mentions as a share of its facet's mentions."""
     return FA.share_of_total(cleaned_exports(spark, data_dir))
 
 
 def top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """``facet, rank, label, n``: the k labels held by most records, for each list facet."""
     return FA.top_k(cleaned_exports(spark, data_dir), k)
 
 
 def band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``scheme, band, n, pct``: records per readiness band and funding-stage band."""
     return FA.band_shares(cleaned_exports(spark, data_dir), read_table(spark, data_dir, "label_groups"))
 
 
 def cluster_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``cluster, label, n, pct``: mapped categories per sector with a subtotal per sector."""
     return FA.cluster_rollup(cleaned_exports(spark, data_dir), read_table(spark, data_dir, "label_groups"))
 
 
 def theme_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``theme, n, pct, rank``: records matching any tag or category of each theme."""
     return FA.theme_reach(cleaned_exports(spark, data_dir), read_table(spark, data_dir, "label_groups"))
 
 
 def hub_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``hub, owner, n``: records per mapped parent institution, with its hub."""
     return FA.hub_counts(cleaned_exports(spark, data_dir), read_table(spark, data_dir, "label_groups"))
 
 
@@ -352,6 +380,7 @@ def segment(
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``segment, n``: the sizes of the four standard segments."""
     return FA.segment_counts(cleaned_exports(spark, data_dir))
 
 

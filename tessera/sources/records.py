@@ -28,6 +28,7 @@ def _file_name(path_col) -> F.Column:
 
 
 def require_path(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` when ``path`` does not exist."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
@@ -120,4 +121,5 @@ def write_profile(profile: DataFrame, path: str) -> None:
 
 
 def read_profile(spark: SparkSession, path: str) -> DataFrame:
+    """A profile written by :func:`write_profile`, with its schema."""
     return spark.read.schema(PROFILE_SCHEMA).json(path)

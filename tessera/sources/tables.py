@@ -19,6 +19,7 @@ TABLES = ("responses", "crawls", "exports", "rule_keys", "label_groups")
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies in the data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -50,4 +51,5 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_rules(spark: SparkSession, data_dir: str) -> Rules:
+    """The cleaning rules of the data folder's ``rule_keys`` table."""
     return Rules.from_table(read_table(spark, data_dir, "rule_keys"))
