@@ -4,16 +4,21 @@ Every job takes ``(spark, data_dir)`` and returns a DataFrame. The end-to-end
 runs (``crawl_ingest``, ``crawl_to_clean``, ``crawl_to_report``) write each
 stage under a fresh folder of the shared folder and read the stage back, so
 a long chain never recomputes the stages before it. Outputs that belong to
-a crawl are partitioned by ``crawl_id`` and written with dynamic partition
-overwrite: a run replaces the crawls it processed and leaves the others.
+a crawl are appended under ``crawl_id=<c>/run=<id>`` and a run records the
+crawls it processed once its stages are written: readers take each crawl's
+latest committed run, so a run replaces the crawls it processed, leaves the
+others, and never removes a file.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.functions import json as J
 from tessera.operators import changes as CH
@@ -159,63 +164,125 @@ def prune_records(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- end-to-end runs ---------------------------------------------------------------
 
 
-def _write_by_crawl(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def new_run() -> str:
+    """An id for one run of a job; ids sort by the time the run started."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _write_by_crawl(df: DataFrame, path: str, run: str, fmt: str = "parquet") -> None:
+    """Append ``df`` under ``path/crawl_id=<c>/run=<run>``; earlier runs stay as they are."""
     (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("crawl_id")
+        df.withColumn("run", F.lit(run))
+        .write.mode("append")
+        .partitionBy("crawl_id", "run")
         .format(fmt)
         .save(path)
     )
 
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` partitioned by crawl and read it back with the schema it was written with.
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def _read_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """``path`` read with ``schema`` plus ``run``; no rows when nothing was ever written there."""
+    full = StructType(schema.fields + [StructField("run", StringType())])
+    if not _exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
+
+
+def _read_run(spark: SparkSession, path: str, schema: StructType, run: str) -> DataFrame:
+    """The rows that run ``run`` wrote under ``path``."""
+    return _read_rows(spark, path, schema).where(F.col("run") == run).drop("run")
+
+
+def _stage(df: DataFrame, path: str, run: str) -> DataFrame:
+    """Write ``df`` by crawl for run ``run`` and read that run's rows back."""
+    _write_by_crawl(df, path, run)
+    return _read_run(df.sparkSession, path, df.schema, run)
+
+
+def _commit_run(spark: SparkSession, out: str, run: str, crawls_df: DataFrame) -> None:
+    """Record that run ``run`` processed these crawls; written last, so a run that
+    stopped half-way is never read as current."""
+    crawls_df.select("crawl_id").distinct().withColumn("run", F.lit(run)).write.mode("append").parquet(
+        f"{out}/runs"
+    )
+
+
+def read_current(spark: SparkSession, out: str, name: str, schema: str | StructType) -> DataFrame:
+    """The current rows of stage ``name`` under ``out``: per crawl, those of the
+    latest committed run that processed it.
 
-    The schema is passed on reading because a run over no crawl writes no file
-    to infer it from.
+    A rerun of a crawl thus replaces its earlier output, even when the rerun
+    wrote no row for it, and no earlier file is ever removed.
     """
-    _write_by_crawl(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    runs = _read_rows(spark, f"{out}/runs", StructType([StructField("crawl_id", StringType())]))
+    latest = runs.groupBy("crawl_id").agg(F.max("run").alias("run"))
+    return _read_rows(spark, f"{out}/{name}", schema).join(latest, ["crawl_id", "run"]).drop("run")
+
+
+# Schemas of the stages that later steps read back.
+def _fields(*spec: tuple[str, object]) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in spec])
 
 
-# Schemas of the stages that later runs read back (partition column last).
 STAGE_SCHEMAS = {
-    "records": "seq bigint, id bigint, record string, crawl_id string",
-    "cleaned": "seq bigint, id bigint, reject_reason string, record string, crawl_id string",
+    "records": _fields(("crawl_id", StringType()), ("seq", LongType()), ("id", LongType()), ("record", StringType())),
+    "cleaned": _fields(
+        ("crawl_id", StringType()),
+        ("seq", LongType()),
+        ("id", LongType()),
+        ("reject_reason", StringType()),
+        ("record", StringType()),
+    ),
 }
 
 
 def _read_stage(spark: SparkSession, paths: dict[str, str], name: str) -> DataFrame:
-    """A stage written by :func:`_write_by_crawl`, read with its schema (a run over no crawl writes no file)."""
-    return spark.read.schema(STAGE_SCHEMAS[name]).parquet(paths[name])
+    """Stage ``name`` as the run behind ``paths`` wrote it."""
+    return _read_run(spark, paths[name], STAGE_SCHEMAS[name], paths["run"])
 
 
 def run_crawl_ingest(
-    spark: SparkSession, responses_df: DataFrame, crawls_df: DataFrame, rules: Rules, out: str
+    spark: SparkSession,
+    responses_df: DataFrame,
+    crawls_df: DataFrame,
+    rules: Rules,
+    out: str,
+    run: str | None = None,
 ) -> dict[str, str]:
     """Replay crawls from their captured responses and write what they produce.
 
     Writes under ``out``: ``items`` (kept listing items), ``records`` (pass-1
     records, one per kept item with a detail), ``missing`` (items without a
-    detail) and ``fetch_counts`` (outcomes per batch of 50 items), each
-    partitioned by crawl. Failed and unparsable responses never reach a
-    record: listing pages need a successful JSON body, details a JSON object.
+    detail) and ``fetch_counts`` (outcomes per batch of 50 items), each by
+    crawl and run, then records the processed crawls in ``runs``. Readers of
+    ``out`` (:func:`read_current`) see each crawl's latest run only, so a rerun
+    replaces a crawl's earlier output and leaves the other crawls' alone.
+    Failed and unparsable responses never reach a record: listing pages need a
+    successful JSON body, details a JSON object.
     """
+    run = run or new_run()
     paths = {name: f"{out}/{name}" for name in ("items", "records", "missing", "fetch_counts")}
-    items = _stage(L.kept_items(responses_df, crawls_df), paths["items"])
+    paths["run"] = run
+    items = _stage(L.kept_items(responses_df, crawls_df), paths["items"], run)
     captured = L.detail_captures(responses_df)
     attached = L.attach_details(items, captured)
     pruned = R.prune_records(attached, rules, doc="body").select("crawl_id", "seq", "id", "record")
-    _write_by_crawl(pruned, paths["records"])
+    _write_by_crawl(pruned, paths["records"], run)
     # Which items got a record is read from the written records, so the
     # bodies are scanned and parsed once for the whole run.
     written = _read_stage(spark, paths, "records").select("crawl_id", "seq", F.lit(True).alias("found"))
     outcomes = items.join(written, ["crawl_id", "seq"], "left").withColumn(
         "found", F.coalesce(F.col("found"), F.lit(False))
     )
-    _write_by_crawl(L.missing_from_outcomes(outcomes, responses_df), paths["missing"])
-    _write_by_crawl(L.counts_from_outcomes(outcomes), paths["fetch_counts"])
+    _write_by_crawl(L.missing_from_outcomes(outcomes, responses_df), paths["missing"], run)
+    _write_by_crawl(L.counts_from_outcomes(outcomes), paths["fetch_counts"], run)
+    _commit_run(spark, out, run, crawls_df)
     return paths
 
 
@@ -238,18 +305,24 @@ def run_crawl_to_clean(
     rules: Rules,
     out: str,
 ) -> dict[str, str]:
-    """Both passes end to end; writes pass-1 and cleaned records, rejects and per-crawl profiles."""
-    paths = run_crawl_ingest(spark, responses_df, crawls_df, rules, f"{out}/ingest")
+    """Both passes end to end; writes pass-1 and cleaned records, rejects and per-crawl profiles.
+
+    Everything is written by crawl and run (see :func:`run_crawl_ingest`).
+    """
+    run = new_run()
+    paths = run_crawl_ingest(spark, responses_df, crawls_df, rules, f"{out}/ingest", run)
     pruned = _read_stage(spark, paths, "records")
     labelled = R.label_rejects(pruned, rules, doc="record").select(
         "crawl_id", "seq", "id", F.col("reason").alias("reject_reason"), "record"
     )
     paths["cleaned"] = f"{out}/cleaned"
-    cleaned = _stage(labelled, paths["cleaned"])
+    cleaned = _stage(labelled, paths["cleaned"], run)
     paths["rejects"] = f"{out}/rejects"
-    _write_by_crawl(cleaned.where(F.col("reject_reason").isNotNull()).drop("record"), paths["rejects"])
+    _write_by_crawl(cleaned.where(F.col("reject_reason").isNotNull()).drop("record"), paths["rejects"], run)
     paths["profiles"] = f"{out}/profiles"
-    _write_by_crawl(per_crawl_profiles(cleaned.where(F.col("reject_reason").isNull())), paths["profiles"], "json")
+    profiles = per_crawl_profiles(cleaned.where(F.col("reject_reason").isNull()))
+    _write_by_crawl(profiles, paths["profiles"], run, "json")
+    _commit_run(spark, out, run, crawls_df)
     return paths
 
 
@@ -324,8 +397,8 @@ def crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = finished_crawls(all_crawls)
     resp = responses(spark, data_dir).join(chosen, "crawl_id", "left_semi")
     selected = all_crawls.join(chosen, "crawl_id", "left_semi")
-    paths = {"records": f"{output_dir(spark, 'crawl_changes')}/records"}
-    _write_by_crawl(pruned_records(resp, selected, read_rules(spark, data_dir)), paths["records"])
+    paths = {"records": f"{output_dir(spark, 'crawl_changes')}/records", "run": new_run()}
+    _write_by_crawl(pruned_records(resp, selected, read_rules(spark, data_dir)), paths["records"], paths["run"])
     return CH.record_changes(_read_stage(spark, paths, "records"), all_crawls)
 
 
@@ -343,8 +416,8 @@ def label_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = R.label_rejects(pruned_records(resp, selected, rules), rules, doc="record").select(
         "crawl_id", "seq", "id", F.col("reason").alias("reject_reason"), "record"
     )
-    paths = {"cleaned": f"{output_dir(spark, 'label_trend')}/cleaned"}
-    _write_by_crawl(labelled, paths["cleaned"])
+    paths = {"cleaned": f"{output_dir(spark, 'label_trend')}/cleaned", "run": new_run()}
+    _write_by_crawl(labelled, paths["cleaned"], paths["run"])
     kept_records = _read_stage(spark, paths, "cleaned").where(F.col("reject_reason").isNull())
     return FA.label_trend(kept_records, "crawl_id")
 

@@ -261,3 +261,24 @@ def test_stream_fetch_counts_restart_from_the_last_commit(spark, world):
     SR.start_fetch_counts(SR.response_stream(spark, inbox), table, checkpoint).awaitTermination()
     only_spark, only_sql = diff(SR.fetch_count_table(spark, table), Q.STREAM_FETCH_COUNTS_SQL, data_dir)
     assert not only_spark and not only_sql
+
+
+def test_rerun_replaces_only_the_crawls_it_processed(spark, world):
+    from pyspark.sql import functions as F
+
+    from tessera.session import output_dir
+
+    data_dir, rules, ingest = world
+    out = output_dir(spark, "ingest_rerun")
+    resp, crawls = C.responses(spark, data_dir), C.crawls(spark, data_dir)
+    C.run_crawl_ingest(spark, resp, crawls, rules, out)
+    first = sorted(r["crawl_id"] for r in crawls.collect())[0]
+    # Rerun one crawl with its detail captures withheld: only its records may change.
+    only = resp.where((F.col("crawl_id") == first) & F.col("page_offset").isNotNull())
+    C.run_crawl_ingest(spark, only, crawls.where(F.col("crawl_id") == first), rules, out)
+    current = C.read_current(spark, out, "records", C.STAGE_SCHEMAS["records"])
+    got = {(r["crawl_id"], r["seq"]) for r in current.collect()}
+    assert got == {key for key in ingest if key[0] != first}
+    assert spark.read.parquet(f"{out}/records").where(F.col("crawl_id") == first).count() >= sum(
+        1 for key in ingest if key[0] == first
+    )
