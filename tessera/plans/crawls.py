@@ -59,7 +59,7 @@ def run_parse_responses(responses_df: DataFrame, out: str) -> dict[str, str]:
     as a view over ``responses``.
     """
     path = f"{out}/set_aside"
-    L.failed_responses(responses_df).write.mode("overwrite").parquet(path)
+    L.failed_responses(responses_df).write.mode("errorifexists").parquet(path)
     return {"set_aside": path}
 
 
@@ -135,7 +135,7 @@ group by all
 def dedupe_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct responses with their copy count, written to a table and read back."""
     out = output_dir(spark, "dedupe_responses")
-    L.dedupe_responses(responses(spark, data_dir)).write.mode("overwrite").parquet(out)
+    L.dedupe_responses(responses(spark, data_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -503,5 +503,5 @@ def latest_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current cleaned record per startup over all captured crawls."""
     state = update_catalogue(None, responses(spark, data_dir), read_rules(spark, data_dir))
     out = output_dir(spark, "latest_catalogue")
-    state.write.mode("overwrite").parquet(out)
+    state.write.mode("errorifexists").parquet(out)
     return catalogue_view(spark.read.parquet(out))

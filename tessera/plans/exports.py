@@ -4,7 +4,8 @@ Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the tables of
 :mod:`tessera.sources.tables`, and returns a DataFrame. Jobs that produce
 files (the export cleaning run, the report, the sinks) write them under a
 fresh folder of the shared folder (:func:`tessera.session.output_dir`) and
-return what they wrote, read back; the written tables also cut the lineage
+return what they wrote, read back. Their stages refuse a folder that already
+exists rather than replace it; the written tables also cut the lineage
 between the expensive cleaning and the aggregates that follow it.
 
 Records keep the order of the export: ``exported_at``, then ``export_id``,
@@ -76,7 +77,7 @@ def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = labelled_exports(spark, data_dir).select(
         "export_id", "seq", "reason", F.col("reason").isNull().alias("kept")
     )
-    labels.write.mode("overwrite").partitionBy("kept").parquet(out)
+    labels.write.mode("errorifexists").partitionBy("kept").parquet(out)
     return spark.read.schema(SPLIT_SCHEMA).parquet(out).select("export_id", "seq", "kept", "reason")
 
 
@@ -397,15 +398,14 @@ def run_clean_export(spark: SparkSession, exports_df: DataFrame, rules: Rules, o
     """
     labelled = R.label_rejects(exports_df.select("export_id", "seq", "exported_at", "doc"), rules).drop("doc")
     paths = {name: f"{out}/{name}" for name in ("labelled", "records", "rejects", "profile", "counts")}
-    labelled.write.mode("overwrite").parquet(paths["labelled"])
+    labelled.write.mode("errorifexists").parquet(paths["labelled"])
     written = spark.read.schema(labelled.schema).parquet(paths["labelled"])
     kept = written.where(F.col("reason").isNull())
     write_records(kept, paths["records"])
-    written.where(F.col("reason").isNotNull()).select("export_id", "seq", "reason").write.mode(
-        "overwrite"
-    ).parquet(paths["rejects"])
+    rejects = written.where(F.col("reason").isNotNull()).select("export_id", "seq", "reason")
+    rejects.write.mode("errorifexists").parquet(paths["rejects"])
     write_profile(PR.profile(kept, ORDER), paths["profile"])
-    PR.clean_counts(written).write.mode("overwrite").parquet(paths["counts"])
+    PR.clean_counts(written).write.mode("errorifexists").parquet(paths["counts"])
     return paths
 
 
@@ -429,9 +429,9 @@ def run_catalogue_report(
     paths = {"report": f"{out}/report", "profile": f"{out}/profile"}
     if not written:
         paths["records"] = f"{out}/records"
-        records.write.mode("overwrite").parquet(paths["records"])
+        records.write.mode("errorifexists").parquet(paths["records"])
         records = spark.read.schema(records.schema).parquet(paths["records"])
-    FA.facet_table(records, FA.REPORT_FACETS).write.mode("overwrite").parquet(paths["report"])
+    FA.facet_table(records, FA.REPORT_FACETS).write.mode("errorifexists").parquet(paths["report"])
     write_profile(PR.profile(records, order), paths["profile"])
     return paths
 
