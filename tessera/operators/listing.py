@@ -258,7 +258,8 @@ def kept_items(responses: DataFrame, crawls: DataFrame) -> DataFrame:
     decided = walk_pages(page_summaries(pages)).where(F.col("read") & (F.col("kept") > 0)).select(
         "crawl_id", "page_offset", "kept", "kept_before"
     )
-    read = pages.select("crawl_id", "page_offset", "fetched_at", "items").join(
+    # Pages carry their items: never broadcast them, whatever the size estimate.
+    read = pages.select("crawl_id", "page_offset", "fetched_at", "items").hint("merge").join(
         decided, ["crawl_id", "page_offset"]
     )
     exploded = read.select(
@@ -328,26 +329,59 @@ def successful_details(responses: DataFrame) -> DataFrame:
     )
 
 
+def answered_details(responses: DataFrame) -> DataFrame:
+    """Detail responses with a status below 400; their bodies are not checked yet."""
+    return responses.where(F.col("page_offset").isNull() & _ok())
+
+
 def detail_captures(responses: DataFrame) -> DataFrame:
     """One successful detail per ``(crawl_id, url)``: ``crawl_id, url, body, fetched_at``.
 
-    The latest capture wins, ties by the smaller body. Repeated captures are
-    collapsed by a partial aggregation before the shuffle.
+    The latest capture whose body is a JSON object wins, ties by the smaller
+    body. Validity is the first sort key of a single ``min`` over the
+    captures, so the body is checked inside the aggregation rather than in a
+    filter pushed down to the scan, and repeated captures collapse map-side
+    before the shuffle. A URL without any valid capture drops out.
     """
-    order = F.struct((-F.unix_micros("fetched_at")).alias("t"), F.col("body").alias("b"))
+    ranked = F.struct(
+        (~J.is_object_text("body")).alias("bad"),
+        (-F.unix_micros("fetched_at")).alias("t"),
+        F.col("body").alias("body"),
+        F.col("fetched_at").alias("fetched_at"),
+    )
     return (
-        successful_details(responses)
+        answered_details(responses)
         .groupBy("crawl_id", "url")
-        .agg(F.min_by(F.struct("body", "fetched_at"), order).alias("r"))
+        .agg(F.min(ranked).alias("r"))
+        .where(~F.col("r.bad"))
         .select("crawl_id", "url", "r.body", "r.fetched_at")
     )
 
 
+def detail_keys(responses: DataFrame) -> DataFrame:
+    """``crawl_id, url`` of every URL with at least one successful detail capture.
+
+    Reads the bodies only to check them; nothing but the keys leaves the scan.
+    """
+    return (
+        answered_details(responses)
+        .groupBy("crawl_id", "url")
+        .agg(F.bool_or(J.is_object_text("body")).alias("_ok"))
+        .where(F.col("_ok"))
+        .select("crawl_id", "url")
+    )
+
+
 def with_details(items: DataFrame, details: DataFrame) -> DataFrame:
-    """Items with the body of their detail (null when none was captured)."""
+    """Items with the body of their detail (null when none was captured).
+
+    The details carry whole bodies, so the join is a sort-merge join on
+    ``(crawl_id, url)``: a size estimate read from compressed files is no
+    bound that would make broadcasting them safe.
+    """
     d = details.select(
         F.col("crawl_id").alias("_dc"), F.col("url").alias("_du"), F.col("body")
-    )
+    ).hint("merge")
     joined = items.join(
         d, (items["crawl_id"] == d["_dc"]) & (items["detail_url"] == d["_du"]), "left"
     )
@@ -364,7 +398,8 @@ def attach_details(items: DataFrame, details: DataFrame) -> DataFrame:
 def item_outcomes(items: DataFrame, details: DataFrame) -> DataFrame:
     """Items with ``found``: whether their crawl captured a successful detail for their URL.
 
-    Only the keys of ``details`` are used, so bodies never travel with the items.
+    Only the keys of ``details`` are used (:func:`detail_keys` gives just
+    those), so bodies never travel with the items.
     """
     keys = details.select(
         F.col("crawl_id").alias("_dc"), F.col("url").alias("_du"), F.lit(True).alias("found")
@@ -441,7 +476,7 @@ def crawl_health(responses: DataFrame, crawls: DataFrame) -> DataFrame:
         )
     )
     items = kept_items(responses, crawls)
-    found = item_outcomes(items, detail_captures(responses))
+    found = item_outcomes(items, detail_keys(responses))
     item_counts = found.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("kept_items"),
         F.count_if("found").alias("details_ok"),
@@ -533,15 +568,21 @@ def listing_page(responses: DataFrame, offset: int = 0, limit: int = 20) -> Data
 def detail_documents(responses: DataFrame) -> DataFrame:
     """One successful detail per ``(crawl_id, url)`` as a parsed variant: ``crawl_id, url, v``.
 
-    The same capture as :func:`detail_captures` (latest, ties by the smaller
-    body). The variant leaves the aggregation as a column, so filters and
-    projections over it read it instead of parsing the body again.
+    The same capture as :func:`detail_captures` (latest valid, ties by the
+    smaller body). The variant leaves the aggregation as a column, so filters
+    and projections over it read it instead of parsing the body again.
     """
-    order = F.struct((-F.unix_micros("fetched_at")).alias("t"), F.col("body").alias("b"))
+    order = F.struct(
+        (~J.is_object_text("body")).alias("bad"),
+        (-F.unix_micros("fetched_at")).alias("t"),
+        F.col("body").alias("b"),
+    )
     return (
-        successful_details(responses)
+        answered_details(responses)
         .groupBy("crawl_id", "url")
-        .agg(F.min_by(J.parse("body"), order).alias("v"))
+        .agg(F.min_by(F.struct(J.parse("body").alias("v"), order["bad"].alias("bad")), order).alias("r"))
+        .where(~F.col("r.bad"))
+        .select("crawl_id", "url", F.col("r.v").alias("v"))
     )
 
 

@@ -106,12 +106,13 @@ def attach_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """``crawl_id, seq, id, detail_url, last_status``: kept items whose detail was never captured successfully."""
-    return L.missing_details(kept(spark, data_dir), details(spark, data_dir), responses(spark, data_dir))
+    resp = responses(spark, data_dir)
+    return L.missing_details(kept(spark, data_dir), L.detail_keys(resp), resp)
 
 
 def fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``crawl_id, batch, ok, failed, running_ok``: detail outcomes per batch of 50 kept items."""
-    return L.fetch_counts(kept(spark, data_dir), details(spark, data_dir))
+    return L.fetch_counts(kept(spark, data_dir), L.detail_keys(responses(spark, data_dir)))
 
 
 def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,7 +487,8 @@ def update_catalogue(state: DataFrame | None, responses_df: DataFrame, rules: Ru
     else:
         held = state.select("id", "crawl_id", "fetched_at", "body")
         winners = _newest(held.unionByName(fresh))
-        winners = winners.join(held, ["id", "crawl_id", "fetched_at", "body"], "left_anti")
+        # Both sides carry bodies: a sort-merge join, never a broadcast.
+        winners = winners.join(held.hint("merge"), ["id", "crawl_id", "fetched_at", "body"], "left_anti")
     cleaned = R.label_rejects(winners, rules, doc="body").select(*CATALOGUE_COLUMNS)
     if state is None:
         return cleaned

@@ -110,7 +110,8 @@ def start_detail_ingest(
         candidates = _earliest(successful_details(batch))
         if _table_exists(spark, table_dir):
             best_held = _held_captures(spark, table_dir, candidates, batch_id)
-            candidates = candidates.join(best_held, ["crawl_id", "url"], "left").where(
+            # The held side carries bodies: a sort-merge join, never a broadcast.
+            candidates = candidates.join(best_held.hint("merge"), ["crawl_id", "url"], "left").where(
                 F.col("h").isNull() | (F.struct(F.col("fetched_at"), F.col("body")) < F.col("h"))
             ).drop("h")
         pruned = prune_records(candidates, rules, doc="body")
