@@ -457,11 +457,17 @@ CATALOGUE_COLUMNS = ("id", "crawl_id", "fetched_at", "body", "record", "reason")
 
 
 def catalogue_candidates(responses_df: DataFrame) -> DataFrame:
-    """Successful details with an integer top-level id: ``id, crawl_id, fetched_at, body``."""
-    det = L.successful_details(responses_df)
-    return det.select(
-        J.bigint_at(J.parse("body"), "id").alias("id"), "crawl_id", "fetched_at", "body"
-    ).where(F.col("id").isNotNull())
+    """Detail captures with a status below 400: ``id, crawl_id, fetched_at, body``.
+
+    ``id`` is the top-level integer id of a body that is a JSON object, else
+    null. Rows with a null id are kept here and dropped only after the
+    rewrite (see :func:`update_catalogue`): a filter on the parsed body would
+    be pushed down to the scan, while a projection parses after the input is
+    spread over all tasks. All of them meet in one null group that partial
+    aggregation collapses map-side.
+    """
+    body_id = F.when(J.is_object_text("body"), J.bigint_at(J.parse("body"), "id"))
+    return L.answered_details(responses_df).select(body_id.alias("id"), "crawl_id", "fetched_at", "body")
 
 
 def _newest(df: DataFrame) -> DataFrame:
@@ -490,6 +496,7 @@ def update_catalogue(state: DataFrame | None, responses_df: DataFrame, rules: Ru
         # Both sides carry bodies: a sort-merge join, never a broadcast.
         winners = winners.join(held.hint("merge"), ["id", "crawl_id", "fetched_at", "body"], "left_anti")
     cleaned = R.label_rejects(winners, rules, doc="body").select(*CATALOGUE_COLUMNS)
+    cleaned = cleaned.where(F.col("id").isNotNull())
     if state is None:
         return cleaned
     unchanged = state.join(cleaned.select("id"), "id", "left_anti").select(*CATALOGUE_COLUMNS)
