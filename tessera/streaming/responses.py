@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions import json as J
-from tessera.operators.listing import successful_details
+from tessera.operators.listing import answered_details
 from tessera.operators.records import prune_records
 from tessera.rules import Rules
 
@@ -45,11 +45,23 @@ def response_stream(
     return reader.parquet(folder)
 
 
-def _earliest(df: DataFrame) -> DataFrame:
-    order = F.struct(F.unix_micros("fetched_at").alias("t"), F.col("body").alias("b"))
+def _earliest(answered: DataFrame) -> DataFrame:
+    """``crawl_id, url, body, fetched_at``: per URL, the earliest capture whose body is
+    a JSON object, ties by the smaller body.
+
+    Validity is the first key of one ``min`` over the captures, so bodies are
+    checked inside the aggregation (not in a filter pushed to the scan), and a
+    URL without a valid capture drops out.
+    """
+    ranked = F.struct(
+        (~J.is_object_text("body")).alias("bad"),
+        F.col("fetched_at").alias("fetched_at"),
+        F.col("body").alias("body"),
+    )
     return (
-        df.groupBy("crawl_id", "url")
-        .agg(F.min_by(F.struct("body", "fetched_at"), order).alias("r"))
+        answered.groupBy("crawl_id", "url")
+        .agg(F.min(ranked).alias("r"))
+        .where(~F.col("r.bad"))
         .select("crawl_id", "url", "r.body", "r.fetched_at")
     )
 
@@ -107,7 +119,7 @@ def start_detail_ingest(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        candidates = _earliest(successful_details(batch))
+        candidates = _earliest(answered_details(batch))
         if _table_exists(spark, table_dir):
             best_held = _held_captures(spark, table_dir, candidates, batch_id)
             # The held side carries bodies: a sort-merge join, never a broadcast.
