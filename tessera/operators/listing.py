@@ -322,13 +322,6 @@ def restart_points(responses: DataFrame, crawls: DataFrame) -> DataFrame:
 # --- details ----------------------------------------------------------------------
 
 
-def successful_details(responses: DataFrame) -> DataFrame:
-    """Detail responses that succeeded with a JSON-object body."""
-    return responses.where(
-        F.col("page_offset").isNull() & _ok() & J.is_object_text("body")
-    )
-
-
 def answered_details(responses: DataFrame) -> DataFrame:
     """Detail responses with a status below 400; their bodies are not checked yet."""
     return responses.where(F.col("page_offset").isNull() & _ok())
