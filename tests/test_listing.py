@@ -268,3 +268,11 @@ def test_listing_page_order(spark, sf001):
     assert [r["position"] for r in page] == list(range(5, 12))
     keys = [(-r["first_published_at"].timestamp(), r["id"]) for r in full]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_detail_keys_name_the_urls_with_a_capture(spark, data_root, folder):
+    resp = C.responses(spark, f"{data_root}/{folder}")
+    keys = {tuple(r) for r in L.detail_keys(resp).collect()}
+    captured = {(r["crawl_id"], r["url"]) for r in L.detail_captures(resp).collect()}
+    assert keys == captured and keys
