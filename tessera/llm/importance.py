@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,13 @@ from tessera.llm.rows import free_name, with_result, written
 
 #: Hashed n-grams fall into so many buckets; one more is for words that repeat the word before.
 BUCKETS = 10_000
-#: At most so many labelled texts of each kind stand for the target and set the size of the selection.
+#: At most so many labelled texts of each kind are used: the good ones are the target, and both
+#: set the size of the selection.
 MAX_LABELLED = 20_000
-#: Share of the good labelled texts that the selection's size has room for.
-GOOD_SHARE = 0.998
+#: How many bad texts kept are as harmful as one good text lost.
+LOST_COST = 3
+#: Scale of the noise. At 1 texts are drawn in proportion to their weight; lower values favour the heavier ones more.
+TEMPERATURE = 0.25
 SEED = 7
 
 #: Words, and runs of signs.
@@ -85,6 +89,15 @@ def gumbel(key: Column, seed: int) -> Column:
     return -F.log(-F.log(uniform))
 
 
+def best_cut(good: list[float], bad: list[float]) -> float:
+    """The weight from which texts are taken for good with the least harm, by the labelled ones; ``good`` is not empty."""
+    both = sorted([(w, LOST_COST) for w in good] + [(w, -1) for w in bad])
+    weights = np.array([w for w, _ in both])
+    harm = np.cumsum([0, *(cost for _, cost in both)])[:-1]  # of a cut just below each weight
+    first = np.concatenate(([True], weights[1:] > weights[:-1]))
+    return float(weights[first][np.argmin(harm[first])])
+
+
 def kth_largest(df: DataFrame, column: str, k: int) -> float:
     """The k-th largest value of ``column``, found by counting values in ever narrower ranges."""
     low, high = df.agg(F.min(column), F.max(column)).first()
@@ -112,21 +125,24 @@ def resample(
     text: str = "text",
     quality: str = "quality",
     max_labelled: int = MAX_LABELLED,
+    temperature: float = TEMPERATURE,
     seed: int = SEED,
 ) -> DataFrame:
     """The selected keys of ``df`` with ``log_weight`` and ``draw`` (weight plus noise).
 
     ``labels`` has ``key`` and ``quality`` (1 good, 0 bad) for some rows. At most
-    ``max_labelled`` good ones, chosen by hash, are the target; the corpus model
-    counts every text. The size of the selection is the number of texts that weigh
-    at least as much as nearly all of the target do. Without any good label nothing
-    tells texts apart and all are selected. Null and empty texts weigh 0. Rows that
-    repeat a key are drawn together; rows with a null key are drawn like others.
+    ``max_labelled`` of each, chosen by hash, are used; the corpus model counts every
+    text. The size of the selection is the number of texts above the weight that best
+    parts the labelled good texts from the bad. Without any good label nothing tells
+    texts apart and all are selected. Null and empty texts weigh 0. Rows that repeat a
+    key are drawn together when their texts are equal; a key labelled both ways counts as bad.
     """
-    good = labels.where((F.col(quality) == 1) & F.col(key).isNotNull()).select(F.col(key).alias("key")).distinct()
-    good = good.orderBy(F.xxhash64("key", F.lit(seed)), "key").limit(max_labelled).withColumn("good", F.lit(True))
-    good = F.broadcast(written(good, "target"))  # at most max_labelled keys
-    docs = df.select(F.col(key).alias("key"), F.col(text).alias("text")).join(good, "key", "left")
+    known = labels.where(F.col(quality).isin(0, 1) & F.col(key).isNotNull())
+    known = known.groupBy(F.col(key).alias("key")).agg((F.min(quality) == 1).alias("good"))
+    order = F.xxhash64("key", F.lit(seed))
+    known = reduce(DataFrame.union, (known.where(side).orderBy(order, "key").limit(max_labelled) for side in ("good", "not good")))
+    known = F.broadcast(written(known, "labelled"))  # at most 2 * max_labelled keys
+    docs = df.select(F.col(key).alias("key"), F.col(text).alias("text")).join(known, "key", "left")
     weights = log_ratio(*count_buckets(docs.select("text", "good")))
 
     def weigh(texts: list[str]) -> list[list]:
@@ -134,10 +150,11 @@ def resample(
 
     scored = with_result(docs, "text", "r", "log_weight double", weigh, keep_column=False)
     scored = scored.select("key", "good", F.col("r.log_weight").alias("log_weight"))
-    scored = written(scored.withColumn("draw", F.col("log_weight") + gumbel(F.col("key"), seed)), "weights")
-    least = scored.where("good").agg(F.percentile("log_weight", F.lit(1 - GOOD_SHARE))).first()[0]
-    if least is not None:
-        size = scored.where(F.col("log_weight") >= least).count()
+    scored = written(scored.withColumn("draw", F.col("log_weight") + temperature * gumbel(F.col("key"), seed)), "weights")
+    tried = scored.where("good is not null").select("good", "log_weight").collect()  # the labelled ones
+    good = [r.log_weight for r in tried if r.good]
+    if good:
+        size = scored.where(F.col("log_weight") >= best_cut(good, [r.log_weight for r in tried if not r.good])).count()
         scored = scored.where(F.col("draw") >= kth_largest(scored, "draw", size))
     return scored.select(F.col("key").alias(key), "log_weight", "draw")
 

@@ -25,6 +25,10 @@ SEED = 7
 DROPOUT = 0.1
 #: Texts share so many hash keys, dealt by hash of the text: a word is cut in up to so many ways.
 VARIANTS = 4
+#: Characters up to which a chunk's agenda is a plain list.
+SHORT = 64
+#: The agenda's value for neighbours that have no merge, or whose merge was skipped.
+NEVER = float("inf")
 #: Cut chunks that a worker remembers; about 100 MB.
 REMEMBERED = 400_000
 
@@ -58,22 +62,49 @@ class MergeModel:
 
     def merge(self, chunk: str, key: int, limit: int) -> list[int]:
         """The ids of ``chunk``; a candidate is skipped when its hash under ``key`` is below ``limit`` (of 2^32)."""
-        order = self.order
-        parts: list[str] = list(chunk)
-        size = len(parts)
+        parts = (self.merge_short if len(chunk) <= SHORT else self.merge_long)(list(chunk), key, limit)
+        ids: list[int] = []
+        for part in parts:
+            found = self.piece.get(part)
+            ids += [found] if found is not None else [self.byte[b] for b in part.encode()]
+        return ids
+
+    def merge_short(self, parts: list[str], key: int, limit: int) -> list[str]:
+        """Merges ``parts`` with an agenda of one slot for each pair of neighbours."""
+        order, piece = self.order, self.piece
+        agenda = [order.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        turn = key
+        while agenda and (best := min(agenda)) != NEVER:
+            at = agenda.index(best)
+            merged = parts[at] + parts[at + 1]
+            if limit:
+                turn += 0x85EBCA77
+                if (piece[merged] ^ turn) * 0x9E3779B1 & 0xFFFFFFFF < limit:
+                    agenda[at] = NEVER
+                    continue
+            parts[at] = merged
+            del parts[at + 1], agenda[at]
+            if at < len(agenda):
+                agenda[at] = order.get(merged + parts[at + 1], NEVER)
+            if at:
+                agenda[at - 1] = order.get(parts[at - 1] + merged, NEVER)
+        return parts
+
+    def merge_long(self, parts: list[str], key: int, limit: int) -> list[str]:
+        """As :meth:`merge_short`, with a heap, whose cost grows little faster than the chunk."""
+        order, piece, size = self.order, self.piece, len(parts)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         agenda = [(order[p], i, p) for i in range(size - 1) if (p := parts[i] + parts[i + 1]) in order]
         heapify(agenda)
+        turn = key
         while agenda:
             _, left, merged = heappop(agenda)
             right = after[left]
             if not parts[left] or right >= size or parts[left] + parts[right] != merged:
                 continue  # one side has been merged since
             if limit:
-                hashed = (self.piece[merged] * 0x9E3779B1 + left * 0x85EBCA77 + key) & 0xFFFFFFFF
-                hashed = ((hashed ^ hashed >> 15) * 0x2C1B3C6D) & 0xFFFFFFFF
-                hashed = ((hashed ^ hashed >> 12) * 0x297A2D39) & 0xFFFFFFFF
-                if hashed ^ hashed >> 15 < limit:
+                turn += 0x85EBCA77
+                if (piece[merged] ^ turn) * 0x9E3779B1 & 0xFFFFFFFF < limit:
                     continue
             parts[left], parts[right] = merged, ""
             after[left] = right = after[right]
@@ -83,11 +114,7 @@ class MergeModel:
                     heappush(agenda, (order[p], left, p))
             if (other := before[left]) >= 0 and (p := parts[other] + merged) in order:
                 heappush(agenda, (order[p], other, p))
-        ids: list[int] = []
-        for part in filter(None, parts):
-            found = self.piece.get(part)
-            ids += [found] if found is not None else [self.byte[b] for b in part.encode()]
-        return ids
+        return [p for p in parts if p]
 
     def encode(self, text: str, key: int = 0, dropout: float = 0.0) -> bytes:
         """Little-endian 32-bit ids of ``text``; like the model, it puts a space in front. An empty text has none."""

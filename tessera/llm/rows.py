@@ -11,6 +11,9 @@ from pyspark.sql.types import StructField, StructType
 
 from tessera.session import output_dir
 
+#: Rows that are held as Python objects at a time.
+ROWS = 256
+
 Columns = list  # one list or Arrow array per result field
 
 
@@ -45,7 +48,7 @@ def with_result(
     keep_at = [i for i, f in enumerate(df.schema.fields) if keep_column or f.name != column]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, len(b), ROWS)):
             texts = ["" if t is None else t for t in batch.column(at).to_pylist()]
             values = [
                 v if isinstance(v, pa.Array) else pa.array(v, t)
