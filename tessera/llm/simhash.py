@@ -53,7 +53,8 @@ def bit_planes(prints: np.ndarray) -> np.ndarray:
     padded = np.zeros(-(-len(prints) // 64) * 64, "<u8")
     padded[: len(prints)] = prints
     bits = np.unpackbits(padded.view(np.uint8).reshape(-1, 64, 8), axis=2, bitorder="little")
-    return np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little").view("<u8")[:, :, 0]
+    planes = np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little")
+    return np.ascontiguousarray(planes).view("<u8")[:, :, 0]
 
 
 def within(prints: np.ndarray, planes: np.ndarray, group: np.ndarray, lanes: np.ndarray, radius: int) -> tuple:
@@ -269,7 +270,7 @@ def drop_near_copies(
     """
     groups = simhash_groups(df.where(F.col(key).isNotNull()), key, text, shingle, radius)
     first = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("kept_key")).distinct()
-    kept = df.join(first, F.col(key).eqNullSafe(F.col("kept_key")), "left_semi")
+    kept = df.join(first, F.col(key) == F.col("kept_key"), "left_semi")
     rank = free_name(df, "rank")
     order = Window.partitionBy(key).orderBy(text)
     once = kept.withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).select(*df.columns)
