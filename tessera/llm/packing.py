@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -30,8 +31,12 @@ from tessera.llm.rows import with_result, written
 
 CAPACITY = 4096
 END_ID = 1
-#: Chunks of text whose ids a worker remembers; about 100 MB.
-REMEMBERED = 400_000
+#: Chunks of text whose ids a worker remembers; about 200 MB.
+REMEMBERED = 1_000_000
+#: Before this place a closing comma or full stop is a token of its own.
+SINGLE_SIGN = re.compile(r"(?<=[a-z])(?=[,.](?:[ \n]|$))")
+#: Beyond these characters letters may combine, and lower case may depend on what is around.
+COMBINING = re.compile("[^\0-\u02ff]")
 #: Pieces of one length are ranked in this many groups, so that a very common length is shared out.
 RANK_GROUPS = 256
 
@@ -43,8 +48,9 @@ class ChunkIds:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
         self.tokenizer = Tokenizer.from_str(model)
         self.known: dict[str, bytes] = {}
-        a, b, both = self.encode(["it's", "3rd", "it's 3rd\n it's"])
+        a, b, both, large, sign, signed = self.encode(["it's", "3rd", "it's 3rd\n it's", "IT'S", ",", "it's,"])
         self.by_chunk = both == a + b + a
+        self.folds_case = large == a and signed == a + sign
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, encoded whole."""
@@ -55,6 +61,8 @@ class ChunkIds:
         """Little-endian 32-bit ids of ``text``."""
         if not self.by_chunk:
             return self.encode([text])[0]
+        if self.folds_case and not COMBINING.search(text):
+            text = SINGLE_SIGN.sub(" ", text.lower())  # the same tokens from fewer different chunks
         chunks = text.replace("\n", " ").split(" ")
         new = list(set(chunks).difference(self.known))
         if new:
@@ -118,58 +126,73 @@ class Plan(NamedTuple):
         return self.sequence[at] + rank - self.first[at], self.offset[at]
 
 
-def exact_fill(left: np.ndarray, gap: int) -> tuple[int, ...]:
-    """One, two or three available lengths that add up to ``gap``, longest first; else none."""
-    if left[gap]:
-        return (gap,)
-
-    def pair(total: int, most: int) -> tuple[int, ...]:
-        high = np.arange(min(most, total - 1), (total - 1) // 2, -1)
-        fits = (left[high] > 0) & (left[total - high] > (high == total - high))
-        return (int(high[at]), total - int(high[at])) if len(high) and fits[at := int(fits.argmax())] else ()
-
-    if two := pair(gap, gap):
-        return two
-    for high in (np.flatnonzero(left[: gap - 1])[::-1] if gap > 2 else ()):
-        left[high] -= 1
-        two = pair(gap - int(high), int(high))
-        left[high] += 1
-        if two:
-            return (int(high), *two)
-    return ()
+class Stock:
+    """Pieces left by length, with the lengths in stock as the bits of a number, so sums are looked up in one go."""
+
+    def __init__(self, counts: dict[int, int], capacity: int) -> None:
+        self.capacity = capacity
+        self.left = [0] * (capacity + 1)
+        self.up = self.down = 0  # bit n, and bit capacity - n, for each length n in stock
+        for length, n in counts.items():
+            self.add(length, n)
+
+    def add(self, length: int, n: int) -> None:
+        """Adds ``n`` pieces, or takes them when negative."""
+        before, self.left[length] = self.left[length], self.left[length] + n
+        if bool(before) != bool(self.left[length]):
+            self.up ^= 1 << length
+            self.down ^= 1 << self.capacity - length
+
+    def longest(self, most: int) -> int:
+        """The longest length in stock up to ``most``, else 0."""
+        return max(0, (self.up & (2 << most) - 1).bit_length() - 1)
+
+    def pair(self, total: int) -> tuple[int, ...]:
+        """Two lengths in stock that add up to ``total``, the longer as long as can be."""
+        both = self.up & self.down >> self.capacity - total  # bit n when n and total - n are in stock
+        if total % 2 == 0 and self.left[total // 2] == 1:
+            both &= ~(1 << total // 2)
+        high = both.bit_length() - 1
+        return (high, total - high) if both > 0 else ()
+
+    def fill(self, gap: int) -> tuple[int, ...]:
+        """One, two or three lengths in stock that add up to ``gap``, the first as long as can be; else none."""
+        if self.left[gap]:
+            return (gap,)
+        if two := self.pair(gap):
+            return two
+        high = self.longest(gap - 1)
+        while 3 * high >= gap:  # the longest of three is a third at least
+            self.add(high, -1)
+            two = self.pair(gap - high)
+            self.add(high, 1)
+            if two:
+                return (high, *two)
+            high = self.longest(high - 1)
+        return ()
 
 
 def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> Plan:
     """A plan for ``counts`` pieces of each length."""
-    left = np.zeros(capacity + 1, np.int64)
-    for length, n in counts.items():
-        left[length] = n
-    used = np.zeros_like(left)
+    stock, used = Stock(counts, capacity), [0] * (capacity + 1)
     rows: list[tuple[int, int, int, int]] = []
     sequence = 0
-    for longest in range(capacity, 0, -1):
-        while left[longest]:
-            pieces, gap = [longest], capacity - longest
-            left[longest] -= 1
-            while gap:
-                fill = exact_fill(left, gap)
-                if not fill:
-                    fits = np.flatnonzero(left[: gap + 1])
-                    if not len(fits):
-                        break
-                    fill = (int(fits[-1]),)
-                for length in fill:
-                    left[length] -= 1
-                    gap -= length
-                pieces += fill
-            times = 1 + min(int(left[length]) // n for length, n in Counter(pieces).items())
-            offset = 0
-            for length in pieces:
-                rows.append((length, int(used[length]), sequence, offset))
-                used[length] += times
-                left[length] -= times - 1
-                offset += length
-            sequence += times
+    while longest := stock.longest(capacity):
+        pieces, gap = [longest], capacity - longest
+        stock.add(longest, -1)
+        while gap and (fill := stock.fill(gap) or (stock.longest(gap),)) != (0,):
+            for length in fill:
+                stock.add(length, -1)
+                gap -= length
+            pieces += fill
+        times = 1 + min(stock.left[length] // n for length, n in Counter(pieces).items())
+        offset = 0
+        for length in pieces:
+            rows.append((length, used[length], sequence, offset))
+            used[length] += times
+            stock.add(length, 1 - times)
+            offset += length
+        sequence += times
     rows.sort()
     return Plan(*(np.array(column, np.int64) for column in (zip(*rows) if rows else ((), (), (), ()))))
 
