@@ -24,7 +24,7 @@ TEMPLATES = {
     "cc-by-sa": "<<opt>>Creative Commons<</opt>> CC BY SA <<any 2>>",
     "gpl-notice": "under the <<opt>>terms of the<</opt>> GNU General Public License <<opt>>as published by the Free "
     "Software Foundation<</opt>> <<opt>>either<</opt>> version",
-    "lgpl-notice": "under the <<opt>>terms of the<</opt>> GNU <<any 1>> General Public License",
+    "lgpl-notice": "under the <<opt>>terms of the<</opt>> GNU Lesser General Public License",
     "mit-notice": "under the <<opt>>terms of the<</opt>> MIT License",
     "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
