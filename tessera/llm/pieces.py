@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 from zlib import crc32
@@ -25,12 +26,14 @@ SEED = 7
 DROPOUT = 0.1
 #: Texts share so many hash keys, dealt by hash of the text: a word is cut in up to so many ways.
 VARIANTS = 4
+#: Letters of most Latin alphabets.
+LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 #: Characters up to which a chunk's agenda is a plain list.
 SHORT = 64
 #: The agenda's value for neighbours that have no merge, or whose merge was skipped.
-NEVER = float("inf")
-#: Cut chunks that a worker remembers; about 100 MB.
-REMEMBERED = 400_000
+NEVER = 1 << 62
+#: Cut chunks that a worker remembers; about 200 MB.
+REMEMBERED = 1_000_000
 
 
 class MergeModel:
@@ -55,10 +58,12 @@ class MergeModel:
             elif not (processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i)):
                 self.piece[piece.replace("▁", " ")] = i
                 self.text_of[i] = piece.replace("▁", " ").encode()
-        self.order = {text: -processor.get_score(i) for text, i in self.piece.items()}
-        # No piece goes on after a space that follows other characters, or past a line end.
-        self.chunks = re.compile(" *[^ \n]+| +|\n+" if not any("\n" in p for p in self.piece) else " *[^ ]+| +")
-        self.known: dict[tuple[int, str], bytes] = {}
+        self.order = {text: -int(processor.get_score(i)) for text, i in self.piece.items()}
+        # No piece goes on after a space that follows other characters, and few models have pieces that go
+        # past a line end or from a letter to a comma or full stop. Where no piece can stand, a text is cut.
+        plain = not any(re.search(rf"\n|{LETTER}[,.]", p) for p in self.piece)
+        self.chunks = re.compile(rf" *(?:{LETTER}+(?=[,.])|[^ \n]+)| +|\n+" if plain else " *[^ ]+| +")
+        self.known: dict[int, dict[str, bytes]] = {}
 
     def merge(self, chunk: str, key: int, limit: int) -> list[int]:
         """The ids of ``chunk``; a candidate is skipped when its hash under ``key`` is below ``limit`` (of 2^32)."""
@@ -71,8 +76,8 @@ class MergeModel:
 
     def merge_short(self, parts: list[str], key: int, limit: int) -> list[str]:
         """Merges ``parts`` with an agenda of one slot for each pair of neighbours."""
-        order, piece = self.order, self.piece
-        agenda = [order.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        rank, piece = self.order.get, self.piece
+        agenda = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:])]
         turn = key
         while agenda and (best := min(agenda)) != NEVER:
             at = agenda.index(best)
@@ -85,9 +90,9 @@ class MergeModel:
             parts[at] = merged
             del parts[at + 1], agenda[at]
             if at < len(agenda):
-                agenda[at] = order.get(merged + parts[at + 1], NEVER)
+                agenda[at] = rank(merged + parts[at + 1], NEVER)
             if at:
-                agenda[at - 1] = order.get(parts[at - 1] + merged, NEVER)
+                agenda[at - 1] = rank(parts[at - 1] + merged, NEVER)
         return parts
 
     def merge_long(self, parts: list[str], key: int, limit: int) -> list[str]:
@@ -120,15 +125,15 @@ class MergeModel:
         """Little-endian 32-bit ids of ``text``; like the model, it puts a space in front. An empty text has none."""
         if not text:
             return b""
-        known, out, limit = self.known, [], int(dropout * (1 << 32))
-        for chunk in self.chunks.findall(" " + text):
-            ids = known.get((key, chunk))
-            if ids is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                ids = known[key, chunk] = np.array(self.merge(chunk, key, limit), "<i4").tobytes()
-            out.append(ids)
-        return b"".join(out)
+        chunks = self.chunks.findall(" " + text)
+        known, limit = self.known.setdefault(key, {}), int(dropout * (1 << 32))
+        new = set(chunks).difference(known)
+        if len(new) + sum(map(len, self.known.values())) > REMEMBERED:
+            known = self.known[key] = {}
+            new = set(chunks)
+        for chunk in new:
+            known[chunk] = array("i", self.merge(chunk, key, limit)).tobytes()
+        return b"".join(map(known.__getitem__, chunks))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space put in front."""
