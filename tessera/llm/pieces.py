@@ -12,6 +12,7 @@ import functools
 import re
 from array import array
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from pathlib import Path
 from zlib import crc32
 
@@ -32,8 +33,8 @@ LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 SHORT = 64
 #: The agenda's value for neighbours that have no merge, or whose merge was skipped.
 NEVER = 1 << 62
-#: Cut chunks that a worker remembers; about 200 MB.
-REMEMBERED = 1_000_000
+#: Cut chunks that a worker remembers for each key, and as many from before; about 150 MB for all keys.
+REMEMBERED = 150_000
 
 
 class MergeModel:
@@ -63,20 +64,22 @@ class MergeModel:
         # past a line end or from a letter to a comma or full stop. Where no piece can stand, a text is cut.
         plain = not any(re.search(rf"\n|{LETTER}[,.]", p) for p in self.piece)
         self.chunks = re.compile(rf" *(?:{LETTER}+(?=[,.])|[^ \n]+)| +|\n+" if plain else " *[^ ]+| +")
+        # By key, the chunks met lately, and those met before: what is still in use moves on.
         self.known: dict[int, dict[str, bytes]] = {}
+        self.before: dict[int, dict[str, bytes]] = {}
 
-    def merge(self, chunk: str, key: int, limit: int) -> list[int]:
+    def merge(self, chunk: str, key: int, limit: int) -> bytes:
         """The ids of ``chunk``; a candidate is skipped when its hash under ``key`` is below ``limit`` (of 2^32)."""
         parts = (self.merge_short if len(chunk) <= SHORT else self.merge_long)(list(chunk), key, limit)
-        ids: list[int] = []
-        for part in parts:
-            found = self.piece.get(part)
-            ids += [found] if found is not None else [self.byte[b] for b in part.encode()]
-        return ids
+        try:
+            return array("i", map(self.piece.__getitem__, parts)).tobytes()
+        except KeyError:  # a character without a piece is spelt in bytes
+            ids = ([self.piece[p]] if p in self.piece else [self.byte[b] for b in p.encode()] for p in parts)
+            return array("i", chain.from_iterable(ids)).tobytes()
 
     def merge_short(self, parts: list[str], key: int, limit: int) -> list[str]:
         """Merges ``parts`` with an agenda of one slot for each pair of neighbours."""
-        rank, piece = self.order.get, self.piece
+        rank = self.order.get
         agenda = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:])]
         turn = key
         while agenda and (best := min(agenda)) != NEVER:
@@ -84,7 +87,7 @@ class MergeModel:
             merged = parts[at] + parts[at + 1]
             if limit:
                 turn += 0x85EBCA77
-                if (piece[merged] ^ turn) * 0x9E3779B1 & 0xFFFFFFFF < limit:
+                if (best ^ turn) * 0x9E3779B1 & 0xFFFFFFFF < limit:
                     agenda[at] = NEVER
                     continue
             parts[at] = merged
@@ -97,19 +100,19 @@ class MergeModel:
 
     def merge_long(self, parts: list[str], key: int, limit: int) -> list[str]:
         """As :meth:`merge_short`, with a heap, whose cost grows little faster than the chunk."""
-        order, piece, size = self.order, self.piece, len(parts)
+        order, size = self.order, len(parts)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         agenda = [(order[p], i, p) for i in range(size - 1) if (p := parts[i] + parts[i + 1]) in order]
         heapify(agenda)
         turn = key
         while agenda:
-            _, left, merged = heappop(agenda)
+            best, left, merged = heappop(agenda)
             right = after[left]
             if not parts[left] or right >= size or parts[left] + parts[right] != merged:
                 continue  # one side has been merged since
             if limit:
                 turn += 0x85EBCA77
-                if (piece[merged] ^ turn) * 0x9E3779B1 & 0xFFFFFFFF < limit:
+                if (best ^ turn) * 0x9E3779B1 & 0xFFFFFFFF < limit:
                     continue
             parts[left], parts[right] = merged, ""
             after[left] = right = after[right]
@@ -128,11 +131,13 @@ class MergeModel:
         chunks = self.chunks.findall(" " + text)
         known, limit = self.known.setdefault(key, {}), int(dropout * (1 << 32))
         new = set(chunks).difference(known)
-        if len(new) + sum(map(len, self.known.values())) > REMEMBERED:
-            known = self.known[key] = {}
-            new = set(chunks)
-        for chunk in new:
-            known[chunk] = array("i", self.merge(chunk, key, limit)).tobytes()
+        if new:
+            if len(known) > REMEMBERED:
+                self.before[key], known = known, {}
+                self.known[key], new = known, set(chunks)
+            before = self.before.get(key, {})
+            for chunk in new:
+                known[chunk] = before.get(chunk) or self.merge(chunk, key, limit)
         return b"".join(map(known.__getitem__, chunks))
 
     def decode(self, ids: list[int]) -> str:

@@ -54,9 +54,10 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document with merge dropout, and whether they decode to its text."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = encode_pieces(texts(spark, data_dir), model).select("doc_id", "text", "pieces.ids")
+    hashed = texts(spark, data_dir).withColumn("hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    encoded = encode_pieces(hashed, model, keep_text=False).select("doc_id", "hash", "pieces.ids")
     decoded = decode_pieces(encoded, model)
-    same = F.col("decoded.text") == F.coalesce("text", F.lit(""))
+    same = F.xxhash64("decoded.text") == F.col("hash")
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), same.alias("lossless"))
 
 
