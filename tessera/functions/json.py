@@ -24,12 +24,32 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(_c(text))
 
 
+# Ends the list that a text is checked in, so text after the first JSON value shows.
+_END = "~end"
+
+
+def _in_list(text: Column | str) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f',"{_END}"]')))
+
+
+def _is_one_value(listed: Column) -> Column:
+    last = F.try_variant_get(listed, "$[1]", "variant")
+    return (as_string(last) == _END) & F.try_variant_get(listed, "$[2]", "variant").isNull()
+
+
+def parse_captured(text: Column | str) -> Column:
+    """Text from outside as a variant; null unless the whole text is one JSON value.
+
+    :func:`parse` stops after the first value and so accepts ``{"a": 1}<html>``.
+    Use it for records this library wrote, which are known to be JSON.
+    """
+    listed = _in_list(text)
+    return F.when(_is_one_value(listed), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def is_object_text(text: Column | str) -> Column:
-    """True when the text is a JSON object (parses, and starts with '{')."""
-    t = _c(text)
-    return F.coalesce(
-        t.rlike(r"^[ \t\r\n]*\{") & F.try_parse_json(t).isNotNull(), F.lit(False)
-    )
+    """True when the whole text is one JSON object."""
+    return F.coalesce(_c(text).rlike(r"^[ \t\r\n]*\{") & _is_one_value(_in_list(text)), F.lit(False))
 
 
 def path(*keys: str) -> str:

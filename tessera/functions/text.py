@@ -168,8 +168,9 @@ _PY_BULLET = re.compile(leading_bullet_pattern("python"))
 
 def clean_string(text: str) -> str:
     """``clean_text`` for one Python string (same patterns, same order)."""
-    for pattern in _PY_TAGS:
-        text = pattern.sub("", text)
+    if "<" in text:
+        for pattern in _PY_TAGS:
+            text = pattern.sub("", text)
     text = _PY_BLOCK_KEY.sub("", text)
     text = _PY_WS_RUN.sub(" ", text).strip(" ")
     text = _PY_SEMICOLON.sub(SPLIT_REPLACEMENT, text)

@@ -18,6 +18,8 @@ joins, windows, aggregation) is Spark.
 from __future__ import annotations
 
 import json
+import math
+import re
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -35,6 +37,9 @@ from tessera.functions.text import clean_string
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(_text)
 
+# Nested levels that a record may have. A deeper one fails the task instead of being dropped.
+MAX_DEPTH = 9000
+
 # Reasons why a record has no rewritten value.
 NOT_OBJECT = "not_object"
 MEDIA_ROOT = "media_root"
@@ -129,11 +134,25 @@ def _rewrite(value: object, rule: TreeRule) -> object:
                 continue
             items.append(new)
         return items
-    if rule.clean_strings and isinstance(value, str):
+    if rule.clean_strings and type(value) is str:
         return clean_string(value)
     return value
 
 
+class Number(str):
+    """A number beyond the range of a float, kept as it was written."""
+
+    mark = "\ue000number:"  # of a private character: no text starts so
+
+    @classmethod
+    def read(cls, written: str) -> float | Number:
+        value = float(written)
+        return cls(cls.mark + written) if math.isinf(value) else value
+
+
+_NUMBERS = re.compile(f'"{Number.mark}([^"]*)"')
+
+
 def _no_constants(token: str) -> float:
     raise ValueError(f"not JSON: {token}")
 
@@ -143,15 +162,22 @@ def parse_object(text: str | None) -> dict | None:
     if text is None:
         return None
     try:
-        value = json.loads(text, parse_constant=_no_constants)
-    except (ValueError, RecursionError):
+        value = json.loads(text, parse_constant=_no_constants, parse_float=Number.read)
+    except ValueError:
         return None
     return value if isinstance(value, dict) else None
 
 
 def dump(value: object) -> str:
-    """Compact JSON text that keeps non-ASCII characters as they are."""
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    """Compact JSON text that keeps non-ASCII characters as they are.
+
+    Half a surrogate pair, such as a text cut inside an emoji leaves, has no UTF-8
+    form and keeps its JSON escape.
+    """
+    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    if Number.mark in text:
+        text = _NUMBERS.sub(r"\1", text)
+    return text.encode("utf-8", "backslashreplace").decode()
 
 
 def rewrite_record(text: str | None, rule: TreeRule) -> tuple[str | None, str | None]:
@@ -165,12 +191,9 @@ def rewrite_record(text: str | None, rule: TreeRule) -> tuple[str | None, str |
         return None, NOT_OBJECT
     if rule.reject_media_root and rule.is_media(root):
         return None, MEDIA_ROOT
-    try:
-        out = _rewrite(root, rule)
-    except RecursionError:
-        return None, NOT_OBJECT
-    if rule.keep_root_keys is not None:
-        out = {k: v for k, v in out.items() if k in rule.keep_root_keys}
+    if rule.keep_root_keys is not None:  # first, so that only kept fields are cleaned
+        root = {k: v for k, v in root.items() if k in rule.keep_root_keys}
+    out = _rewrite(root, rule)
     if rule.reject_empty_root and not out:
         return None, EMPTY
     return dump(out), None
@@ -178,6 +201,7 @@ def rewrite_record(text: str | None, rule: TreeRule) -> tuple[str | None, str |
 
 def rewrite_batches(batches: Iterator[pa.RecordBatch], doc: str, rule: TreeRule) -> Iterator[pa.RecordBatch]:
     """Rewrite the ``doc`` column of Arrow batches; other columns pass through untouched."""
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), MAX_DEPTH))
     for batch in batches:
         records: list[str | None] = []
         reasons: list[str | None] = []

@@ -456,3 +456,48 @@ def segment_counts(records: DataFrame, segments: dict | None = None, record: str
     return wide.selectExpr(f"stack({len(segments)}, {stack}) as (segment, n)").select(
         "segment", F.col("n").cast("bigint").alias("n")
     )
+
+
+def stage_by_trl(records: DataFrame, record: str = "record") -> DataFrame:
+    """``stage, trl, n, pct, stage_pct``: records per funding stage and readiness level together.
+
+    ``pct`` is the share of all records and ``stage_pct`` that of the stage's;
+    records lacking either value count in the totals they belong to.
+    """
+    rec = F.col(record)
+    v = J.parse(rec)
+    labels = records.select(stage_label(v).alias("stage"), trl_label(v, rec).try_cast("bigint").alias("trl"))
+    counts = labels.groupBy("stage", "trl").agg(F.count(F.lit(1)).alias("n"))  # few rows: one for each pair of labels
+    totals = counts.withColumns(
+        {"_all": F.sum("n").over(Window.partitionBy()), "_stage": F.sum("n").over(Window.partitionBy("stage"))}
+    )
+    return totals.where(F.col("stage").isNotNull() & F.col("trl").isNotNull()).select(
+        "stage", "trl", "n", share("n", "_all").alias("pct"), share("n", "_stage").alias("stage_pct")
+    )
+
+
+def institution_report(records: DataFrame, record: str = "record") -> DataFrame:
+    """One row per parent institution: how far its startups have come, and with whom it shares them.
+
+    ``startups`` counts its records, of which ``incorporated``, ``late_stage`` (readiness
+    7 to 9), ``market_ready`` (9) and ``shared`` (with another institution); ``partners``
+    counts the other institutions. ``records`` is read twice: pass a written table.
+    """
+    v = J.parse(F.col(record))
+    level = J.bigint_at(v, "trl", "level")
+    owned = records.select(
+        F.array_distinct(J.or_empty(element_names(v, "owners"))).alias("owners"),
+        F.coalesce(status_label(v) == "Incorporated", F.lit(False)).alias("incorporated"),
+        F.coalesce(level.between(7, 9), F.lit(False)).alias("late_stage"),
+        F.coalesce(level == 9, F.lit(False)).alias("market_ready"),
+    )
+    each = owned.withColumn("owner", F.explode("owners"))
+    flags = ("incorporated", "late_stage", "market_ready")
+    counts = each.groupBy("owner").agg(
+        F.count(F.lit(1)).alias("startups"),
+        *(F.count_if(f).alias(f) for f in flags),
+        F.count_if(F.size("owners") > 1).alias("shared"),
+    )
+    pairs = each.where(F.size("owners") > 1).select("owner", F.explode("owners").alias("partner"))
+    partners = pairs.where("owner != partner").distinct().groupBy("owner").agg(F.count(F.lit(1)).alias("partners"))
+    return counts.join(partners, "owner", "left").withColumn("partners", F.coalesce("partners", F.lit(0).cast("bigint")))

@@ -51,7 +51,7 @@ def label_responses(responses: DataFrame) -> DataFrame:
     ``not_json``. ``kind`` is ``listing`` or ``detail``; ``doc`` is the body
     re-serialised from its parsed form. The body is parsed once per row.
     """
-    parsed = responses.withColumn("_v", J.parse("body"))
+    parsed = responses.withColumn("_v", J.parse_captured("body"))
     reason = (
         F.when(~_ok(), "failed_status")
         .when(F.col("body").isNull(), "no_body")
@@ -88,7 +88,7 @@ def failed_responses(responses: DataFrame) -> DataFrame:
 
 def _pages(responses: DataFrame) -> DataFrame:
     """Successful listing pages whose body is an object holding an ``items`` list."""
-    v = J.parse("body")
+    v = J.parse_captured("body")
     return (
         responses.where(F.col("page_offset").isNotNull() & _ok())
         .select("crawl_id", "page_offset", "fetched_at", J.list_at(v, "items").alias("items"))
@@ -162,7 +162,7 @@ def page_items(responses: DataFrame, crawls: DataFrame) -> DataFrame:
     Walkable offsets are 0, s, 2s, ... for the crawl's page size s.
     """
     chosen = chosen_listing_responses(responses)
-    v = J.parse("body")
+    v = J.parse_captured("body")
     sizes = crawls.select("crawl_id", "page_size")
     pages = chosen.join(sizes, "crawl_id").where(
         (F.col("page_size") > 0)
@@ -573,7 +573,7 @@ def detail_documents(responses: DataFrame) -> DataFrame:
     return (
         answered_details(responses)
         .groupBy("crawl_id", "url")
-        .agg(F.min_by(F.struct(J.parse("body").alias("v"), order["bad"].alias("bad")), order).alias("r"))
+        .agg(F.min_by(F.struct(J.parse_captured("body").alias("v"), order["bad"].alias("bad")), order).alias("r"))
         .where(~F.col("r.bad"))
         .select("crawl_id", "url", F.col("r.v").alias("v"))
     )

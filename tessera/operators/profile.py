@@ -99,16 +99,18 @@ def profile(records: DataFrame, order: Sequence[str], record: str = "record") ->
     collections.
 
     One pass: every record adds a row per key plus a marker row (null key)
-    that carries the record's order; the grouped rows (one per distinct key)
+    that alone carries the record's order and text; the grouped rows (one per distinct key)
     then fold into the single profile row.
     """
-    keys = F.concat(F.array(F.lit(None).cast("string")), J.or_empty(F.json_object_keys(F.col(record))))
-    rows = records.select(
-        F.explode(keys).alias("field"), F.struct(*[F.col(c) for c in order], F.col(record).alias("_rec")).alias("_r")
-    )
-    grouped = rows.groupBy("field").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.when(F.col("field").isNull(), F.col("_r"))).alias("_first")
+    whole = F.struct(*[F.col(c) for c in order], F.col(record).alias("_rec"))
+    marker = F.struct(F.lit(None).cast("string").alias("field"), F.when(F.lit(True), whole).alias("_r"))
+    keys = F.transform(
+        J.or_empty(F.json_object_keys(F.col(record))),
+        lambda key: F.struct(key.alias("field"), F.when(F.lit(False), whole).alias("_r")),
     )
+    # The text lies in the marker row only, not in the row of every key.
+    rows = records.select(F.explode(F.concat(F.array(marker), keys)).alias("e")).select("e.field", "e._r")
+    grouped = rows.groupBy("field").agg(F.count(F.lit(1)).alias("n"), F.min("_r").alias("_first"))
     usage = F.when(F.col("field").isNotNull(), F.struct("field", "n"))
     folded = grouped.agg(
         F.max(F.when(F.col("field").isNull(), F.col("n"))).alias("total_startups"),

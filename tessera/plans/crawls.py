@@ -12,8 +12,6 @@ others, and never removes a file.
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +27,7 @@ from tessera.plans.exports import run_catalogue_report
 from tessera.rules import Rules
 from tessera.session import output_dir
 from tessera.sources.tables import read_rules, read_spread, read_table
+from tessera.sources.versions import new_run, path_exists, read_version, write_version
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,15 +164,15 @@ def prune_records(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- end-to-end runs ---------------------------------------------------------------
 
 
-def new_run() -> str:
-    """An id for one run of a job; ids sort by the time the run started."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
 def _write_by_crawl(df: DataFrame, path: str, run: str, fmt: str = "parquet") -> None:
-    """Append ``df`` under ``path/crawl_id=<c>/run=<run>``; earlier runs stay as they are."""
+    """Append ``df`` under ``path/crawl_id=<c>/run=<run>``; earlier runs stay as they are.
+
+    The rows of a crawl are brought together first, so the number of files follows
+    the data and not tasks times crawls. Adaptive execution splits a large crawl again.
+    """
     (
         df.withColumn("run", F.lit(run))
+        .hint("rebalance", "crawl_id")
         .write.mode("append")
         .partitionBy("crawl_id", "run")
         .format(fmt)
@@ -181,15 +180,10 @@ def _write_by_crawl(df: DataFrame, path: str, run: str, fmt: str = "parquet") ->
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def _read_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """``path`` read with ``schema`` plus ``run``; no rows when nothing was ever written there."""
     full = StructType(schema.fields + [StructField("run", StringType())])
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)
 
@@ -389,18 +383,20 @@ def pruned_records(responses_df: DataFrame, crawls_df: DataFrame, rules: Rules)
 
 def crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """``site, crawl_id, previous_crawl_id, id, change``: startups added, dropped or
-    changed between consecutive finished crawls of a site.
+    changed between consecutive finished crawls of the same listing.
 
-    Records are the pass-1 records of each finished crawl, written once by crawl
+    Added and dropped follow the kept listing items, changed the records. Records are the pass-1 records of each finished crawl, written once by crawl
     and then compared.
     """
     all_crawls = crawls(spark, data_dir)
     chosen = finished_crawls(all_crawls)
     resp = responses(spark, data_dir).join(chosen, "crawl_id", "left_semi")
     selected = all_crawls.join(chosen, "crawl_id", "left_semi")
-    paths = {"records": f"{output_dir(spark, 'crawl_changes')}/records", "run": new_run()}
-    _write_by_crawl(pruned_records(resp, selected, read_rules(spark, data_dir)), paths["records"], paths["run"])
-    return CH.record_changes(_read_stage(spark, paths, "records"), all_crawls)
+    out, run = output_dir(spark, "crawl_changes"), new_run()
+    items = _stage(L.kept_items(resp, selected), f"{out}/items", run)
+    attached = L.attach_details(items, L.detail_captures(resp))
+    pruned = R.prune_records(attached, read_rules(spark, data_dir), doc="body").select("crawl_id", "seq", "id", "record")
+    return CH.record_changes(items, _stage(pruned, f"{out}/records", run), all_crawls)
 
 
 def label_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,7 +462,7 @@ def catalogue_candidates(responses_df: DataFrame) -> DataFrame:
     spread over all tasks. All of them meet in one null group that partial
     aggregation collapses map-side.
     """
-    body_id = F.when(J.is_object_text("body"), J.bigint_at(J.parse("body"), "id"))
+    body_id = F.when(J.is_object_text("body"), J.bigint_at(J.parse_captured("body"), "id"))
     return L.answered_details(responses_df).select(body_id.alias("id"), "crawl_id", "fetched_at", "body")
 
 
@@ -508,9 +504,25 @@ def catalogue_view(state: DataFrame) -> DataFrame:
     return state.where(F.col("reason").isNull()).select("id", "crawl_id", "fetched_at", "record")
 
 
-def latest_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current cleaned record per startup over all captured crawls."""
-    state = update_catalogue(None, responses(spark, data_dir), read_rules(spark, data_dir))
-    out = output_dir(spark, "latest_catalogue")
-    state.write.mode("errorifexists").parquet(out)
-    return catalogue_view(spark.read.parquet(out))
+def refresh_catalogue(responses_df: DataFrame, rules: Rules, table: str) -> DataFrame:
+    """Merge new captures into the lasting catalogue at ``table`` and return its new state.
+
+    Each run writes a new version (:mod:`tessera.sources.versions`). Runs over
+    parts of the responses, in any order, end with the same state as one over all.
+    """
+    state = read_version(responses_df.sparkSession, table)
+    return write_version(update_catalogue(state, responses_df, rules), table)
+
+
+def latest_catalogue(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """One current cleaned record per startup over all captured crawls.
+
+    With ``table``, the path of a lasting catalogue, the responses are merged into it.
+    """
+    table = table or output_dir(spark, "latest_catalogue")
+    return catalogue_view(refresh_catalogue(responses(spark, data_dir), read_rules(spark, data_dir), table))
+
+
+def institution_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``owner, startups, incorporated, late_stage, market_ready, shared, partners`` over the current catalogue."""
+    return FA.institution_report(latest_catalogue(spark, data_dir))

@@ -24,6 +24,7 @@ from tessera.functions import text as T
 from tessera.operators import facets as FA
 from tessera.operators import profile as PR
 from tessera.operators import records as R
+from tessera.operators import typed as TY
 from tessera.rules import Rules
 from tessera.session import output_dir
 from tessera.sources.records import (
@@ -34,6 +35,7 @@ from tessera.sources.records import (
     write_records,
 )
 from tessera.sources.tables import read_rules, read_spread, read_table, table_path
+from tessera.sources.versions import write_version
 
 ORDER = ("exported_at", "export_id", "seq")
 KEYS = ("export_id", "seq")
@@ -134,7 +136,7 @@ def text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """``export_id, seq, field, value``: top-level string fields of exports docs that are objects."""
     ex = exports(spark, data_dir)
     entries = ex.select(
-        "export_id", "seq", F.explode(J.as_object(J.parse("doc"))).alias("field", "v")
+        "export_id", "seq", F.explode(J.as_object(J.parse_captured("doc"))).alias("field", "v")
     )
     return entries.where(F.schema_of_variant("v") == "STRING").select(
         "export_id", "seq", "field", F.col("v").cast("string").alias("value")
@@ -191,7 +193,7 @@ LABEL_FACETS = (
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """``facet, raw, label, n``: raw label spellings and the label each cleans to."""
-    ex = exports(spark, data_dir).select(J.parse("doc").alias("v"))
+    ex = exports(spark, data_dir).select(J.parse_captured("doc").alias("v"))
     parts = []
     for field, multi in LABEL_FACETS:
         if multi:
@@ -213,7 +215,7 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.select(
         F.col("export_id").alias("batch"),
         "seq",
-        J.bigint_at(J.parse("doc"), "id").alias("id"),
+        J.bigint_at(J.parse_captured("doc"), "id").alias("id"),
         F.size(keys).alias("n_keys"),
         keys.alias("keys"),
     )
@@ -300,6 +302,11 @@ def stage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return FA.distribution(cleaned_exports(spark, data_dir), FA.STAGE)
 
 
+def stage_by_trl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``stage, trl, n, pct, stage_pct``: cleaned records per funding stage and readiness level together."""
+    return FA.stage_by_trl(cleaned_exports(spark, data_dir))
+
+
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """``label, n, pct``: cleaned records per legal status, share of all records."""
     return FA.distribution(cleaned_exports(spark, data_dir), FA.STATUS)
@@ -443,6 +450,12 @@ def catalogue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["report"])
 
 
+def typed_catalogue(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The cleaned records with a typed column for each published field, as the new version of ``table``."""
+    records = cleaned_exports(spark, data_dir)
+    return write_version(TY.typed_records(records, KEYS), table or output_dir(spark, "typed_catalogue"))
+
+
 def write_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned records to a fresh folder and read them back."""
     out = output_dir(spark, "write_records")

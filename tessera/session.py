@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     # batches capped by rows and by bytes keep a Python worker's memory bounded.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(32 * 1024 * 1024),
+    # An object that repeats a key is valid JSON; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -5,17 +5,28 @@
 * :func:`write_records` writes records as JSON Lines, replacing the folder.
 * :func:`write_profile` writes a profile as one JSON object.
 
-A JSON array file can only be parsed whole, so each array file is read by one
-task; prefer JSON Lines for large exports, which Spark splits freely.
+A JSON array file has no place to split it, so each is read by one task, element
+by element, and must fit in a string (2 GB). Prefer JSON Lines for large exports,
+which Spark splits freely. A file that is not one whole array fails the read.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import json as J
 
+#: Array elements held at a time.
+ELEMENTS = 1000
+_SPACE = re.compile(r"[ \t\r\n]*")
+
 PROFILE_SCHEMA = (
     "total_startups bigint, fields_per_startup int, common_fields array<string>, "
     "field_usage map<string,bigint>, sample_startup map<string,string>"
@@ -42,28 +53,69 @@ def read_elements(spark: SparkSession, path: str, lines: bool = False) -> DataFr
     position in the array (or the line number for JSON Lines).
     """
     require_path(spark, path)
+    place = _file_name(F.col("_metadata.file_path")).alias("file")
     if lines:
         raw = (
             spark.read.text(path)
-            .select(_file_name(F.col("_metadata.file_path")).alias("file"), F.col("value"))
+            .select(place, F.col("_metadata.file_block_start").alias("_block"), F.col("value"))
             .where(F.trim("value") != "")
             .withColumn("_order", F.monotonically_increasing_id())
         )
-        pos = F.row_number().over(Window.partitionBy("file").orderBy("_order")) - 1
-        elements = raw.select("file", pos.cast("bigint").alias("pos"), J.parse("value").alias("v"))
-    else:
-        whole = spark.read.text(path, wholetext=True).select(
-            _file_name(F.col("_metadata.file_path")).alias("file"), J.parse("value").alias("doc")
+        # Lines are numbered within each split of a file; the splits before it are counted first.
+        blocks = raw.groupBy("file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+        before = F.sum("_n").over(Window.partitionBy("file").orderBy("_block")) - F.col("_n")
+        within = F.row_number().over(Window.partitionBy("file", "_block").orderBy("_order")) - 1
+        numbered = raw.withColumn("_within", within).join(
+            blocks.select("file", "_block", before.alias("_before")), ["file", "_block"]
         )
-        elements = whole.select("file", F.posexplode(J.as_list(F.col("doc"))).alias("pos", "v")).withColumn(
-            "pos", F.col("pos").cast("bigint")
+        v = J.parse_captured("value")
+        return numbered.select(
+            "file",
+            (F.col("_before") + F.col("_within")).cast("bigint").alias("pos"),
+            F.when(v.isNotNull(), F.col("value")).alias("record"),
+            J.is_object_text("value").alias("is_object"),
         )
-    return elements.select(
-        "file",
-        "pos",
-        F.to_json("v").alias("record"),
-        J.as_object(F.col("v")).isNotNull().alias("is_object"),
-    )
+    whole = spark.read.text(path, wholetext=True).select(place, "value")
+    return whole.mapInArrow(_array_elements, "file string, pos bigint, record string, is_object boolean")
+
+
+def split_array(text: str, name: str) -> Iterator[str]:
+    """The JSON text of each element of the array in ``text``; ``name`` is for the error when it is not a whole array."""
+    decode = json.JSONDecoder(parse_constant=_refuse).raw_decode
+    at = _SPACE.match(text).end()
+    if text[at : at + 1] != "[":
+        raise ValueError(f"{name}: not a JSON array")
+    at = _SPACE.match(text, at + 1).end()
+    more = text[at : at + 1] != "]"
+    while more:
+        try:
+            _, end = decode(text, at)
+        except ValueError as error:
+            raise ValueError(f"{name}: the JSON array is broken at character {at}: {error}") from None
+        yield text[at:end]
+        at = _SPACE.match(text, end).end()
+        more = text[at : at + 1] == ","
+        if more:
+            at = _SPACE.match(text, at + 1).end()
+    if text[at : at + 1] != "]" or _SPACE.match(text, at + 1).end() != len(text):
+        raise ValueError(f"{name}: the JSON array does not end where the file does")
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _array_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The elements of whole array files, a bounded number of them at a time."""
+    names = ["file", "pos", "record", "is_object"]
+    for batch in batches:
+        for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            elements = enumerate(split_array(text.as_py(), name))
+            while chunk := list(islice(elements, ELEMENTS)):
+                pos, records = zip(*chunk)
+                objects = [r.startswith("{") for r in records]
+                columns = [pa.array([name] * len(pos)), pa.array(pos, pa.int64()), pa.array(records), pa.array(objects)]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
 
 def read_records(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:

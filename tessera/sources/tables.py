@@ -24,7 +24,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of the data folder ``data_dir``."""
+    """The table ``name`` of the data folder ``data_dir``.
+
+    Captured JSON may repeat a key in an object. That is valid, and the last value
+    counts; Spark's JSON functions refuse it unless the session allows it.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.parquet(table_path(data_dir, name))
 
 

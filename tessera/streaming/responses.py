@@ -9,9 +9,8 @@ neither loses nor repeats rows.
 
 * :func:`start_detail_ingest`: successful detail responses, pruned with
   pass 1, one row per ``(crawl_id, url)``: the earliest capture wins (ties by
-  the smaller body). Each batch appends only captures that beat what the
-  table holds, reading back only the crawls it touches (the table is
-  partitioned by crawl); readers resolve a key with :func:`detail_table`.
+  the smaller body). Each batch appends its own earliest captures and
+  readers resolve a key over all batches with :func:`detail_table`.
 * :func:`start_fetch_counts`: running per-crawl counts of detail requests by
   outcome, kept by Spark's state store (one small row per crawl).
 """
@@ -66,12 +65,6 @@ def _earliest(answered: DataFrame) -> DataFrame:
     )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path) and len(fs.listStatus(jvm_path)) > 0
-
-
 def _batch_path(table_dir: str, batch_id: int) -> str:
     return f"{table_dir.rstrip('/')}/batch={batch_id}"
 
@@ -79,29 +72,6 @@ def _batch_path(table_dir: str, batch_id: int) -> str:
 DETAIL_SCHEMA = "crawl_id string, url string, id bigint, fetched_at timestamp, body string, record string"
 
 
-# A micro-batch with more crawls than this looks up held captures with a join
-# alone, without naming its crawls for partition pruning.
-MAX_PRUNED_CRAWLS = 10_000
-
-
-def _held_captures(spark: SparkSession, table_dir: str, candidates: DataFrame, batch_id: int) -> DataFrame:
-    """``crawl_id, url, h``: the best capture held so far for the keys of ``candidates``.
-
-    The table is partitioned by crawl, so only the crawls of this batch are
-    read; a replay of the batch ignores its own earlier output.
-    """
-    held = spark.read.schema(f"{DETAIL_SCHEMA}, batch long").parquet(table_dir).where(F.col("batch") != batch_id)
-    crawls = [r["crawl_id"] for r in candidates.select("crawl_id").distinct().limit(MAX_PRUNED_CRAWLS + 1).collect()]
-    if len(crawls) <= MAX_PRUNED_CRAWLS:
-        held = held.where(F.col("crawl_id").isin(*crawls))
-    keys = candidates.select("crawl_id", "url")
-    return (
-        held.join(keys, ["crawl_id", "url"], "left_semi")
-        .groupBy("crawl_id", "url")
-        .agg(F.min(F.struct(F.col("fetched_at").alias("_t"), F.col("body").alias("_b"))).alias("h"))
-    )
-
-
 def start_detail_ingest(
     stream: DataFrame,
     rules: Rules,
@@ -111,21 +81,14 @@ def start_detail_ingest(
 ) -> StreamingQuery:
     """Start ingesting successful details from the ``responses`` stream.
 
-    Each micro-batch keeps, per ``(crawl_id, url)``, its earliest capture,
-    drops those that do not beat the capture already held, prunes the rest
-    with pass 1 and appends them under ``crawl_id=<c>/batch=<id>``. A batch
+    Each micro-batch keeps, per ``(crawl_id, url)``, its earliest capture, prunes
+    it with pass 1 and appends it under ``crawl_id=<c>/batch=<id>``. Nothing held
+    is read back; :func:`detail_table` picks the earliest of all batches. A batch
     replayed after a stop overwrites only its own partitions.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         candidates = _earliest(answered_details(batch))
-        if _table_exists(spark, table_dir):
-            best_held = _held_captures(spark, table_dir, candidates, batch_id)
-            # The held side carries bodies: a sort-merge join, never a broadcast.
-            candidates = candidates.join(best_held.hint("merge"), ["crawl_id", "url"], "left").where(
-                F.col("h").isNull() | (F.struct(F.col("fetched_at"), F.col("body")) < F.col("h"))
-            ).drop("h")
         pruned = prune_records(candidates, rules, doc="body")
         out = pruned.select(
             "crawl_id",
@@ -137,7 +100,8 @@ def start_detail_ingest(
             F.lit(batch_id).cast("long").alias("batch"),
         )
         (
-            out.write.mode("overwrite")
+            out.hint("rebalance", "crawl_id")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("crawl_id", "batch")
             .parquet(table_dir)

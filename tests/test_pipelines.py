@@ -175,27 +175,23 @@ def test_parse_responses_sets_aside_the_rest(spark, world):
 
 def test_crawl_changes(spark, world):
     data_dir, _, ingest = world
-    crawls = duck_rows("select crawl_id, site, started_at, outcome from crawls", data_dir)
-    finished = crawls[crawls.outcome == "finished"].sort_values(["site", "started_at", "crawl_id"])
+    crawls = duck_rows("select * exclude (requested_fields) from crawls", data_dir)
+    finished = crawls[crawls.outcome == "finished"].sort_values(["started_at", "crawl_id"])
+    listed = {}
+    for r in duck_rows(Q.LISTING_CUTOFF_SQL, data_dir).itertuples():
+        if r.id == r.id and r.id is not None:
+            listed.setdefault(r.crawl_id, set()).add(int(r.id))
     firsts = {}
-    for (crawl, seq), (item_id, record) in sorted(ingest.items()):
-        if item_id is not None and (crawl, item_id) not in firsts:
-            firsts[(crawl, item_id)] = record
-    by_crawl = {}
-    for (crawl, item_id), record in firsts.items():
-        by_crawl.setdefault(crawl, {})[item_id] = record
+    for (crawl, _), (item_id, record) in sorted(ingest.items()):
+        firsts.setdefault((crawl, item_id), record)
     want = set()
-    for site, group in finished.groupby("site"):
+    for (site, *_), group in finished.groupby(["site", "locale", "content_type"]):
         ids = list(group.crawl_id)
         for prev, cur in zip(ids, ids[1:]):
-            a, b = by_crawl.get(prev, {}), by_crawl.get(cur, {})
-            for i in b.keys() - a.keys():
-                want.add((site, cur, prev, i, "added"))
-            for i in a.keys() - b.keys():
-                want.add((site, cur, prev, i, "dropped"))
-            for i in a.keys() & b.keys():
-                if a[i] != b[i]:
-                    want.add((site, cur, prev, i, "changed"))
+            a, b = listed.get(prev, set()), listed.get(cur, set())
+            want |= {(site, cur, prev, i, "added") for i in b - a} | {(site, cur, prev, i, "dropped") for i in a - b}
+            both = {i for i in a & b if (prev, i) in firsts and (cur, i) in firsts}
+            want |= {(site, cur, prev, i, "changed") for i in both if firsts[prev, i] != firsts[cur, i]}
     got = [tuple(r) for r in C.crawl_changes(spark, data_dir).collect()]
     assert len(got) == len(set(got))
     assert set(got) == want

@@ -64,3 +64,28 @@ def test_union_records_keeps_duplicates_and_missing_columns(spark):
     b = spark.createDataFrame([(2, 3)], "id bigint, trl int")
     rows = sorted(tuple(r) for r in E.union_records([a, b]).select("id", "title", "trl").collect())
     assert rows == [(1, "x", None), (1, "x", None), (2, None, 3)]
+
+
+def test_a_long_array_is_read_whole_and_a_broken_one_named(spark, tmp_path):
+    # Made-up records for the test; 20 MB is more than Spark's JSON functions read as one value on a small setting.
+    n = 20_000
+    _write(tmp_path / "long.json", "[" + ",\n ".join(f'{{"id": {i}, "t": "{"x" * 1000}"}}' for i in range(n)) + "]\n")
+    got = S.read_records(spark, str(tmp_path / "long.json")).selectExpr("count(*)", "count(distinct pos)", "max(pos)").first()
+    assert tuple(got) == (n, n, n - 1)
+    for i, text in enumerate(('[{"id": 1}, {"id"', '[{"id": 1}', '[{"id": 1}] x', '{"id": 1}', "", "[1,]", "[NaN]")):
+        with pytest.raises(ValueError, match="cut"):
+            list(S.split_array(text, f"cut{i}"))
+    _write(tmp_path / "cut.json", '[{"id": 1}, {"id": 2')
+    with pytest.raises(Exception, match="cut: the JSON array"):
+        S.read_records(spark, str(tmp_path / "cut.json")).collect()
+
+
+def test_json_lines_are_numbered_across_splits(spark, tmp_path):
+    # Made-up records for the test.
+    _write(tmp_path / "many.jsonl", "".join(f'{{"id": {i}}}\n' for i in range(5000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        rows = S.read_records(spark, str(tmp_path / "many.jsonl"), lines=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r["pos"], json.loads(r["record"])["id"]) for r in rows) == [(i, i) for i in range(5000)]
