@@ -9,7 +9,7 @@ generation; nothing here recurses.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -52,6 +52,15 @@ def is_object_text(text: Column | str) -> Column:
     return F.coalesce(_c(text).rlike(r"^[ \t\r\n]*\{") & _is_one_value(_in_list(text)), F.lit(False))
 
 
+def with_value(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with the parsed ``value`` as column ``name``, parsed once per row.
+
+    Spark copies a projected expression into every later filter that uses the column.
+    It can't do so through a list, so the value goes through one of one element.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def path(*keys: str) -> str:
     """A variant path for nested object keys."""
     parts = []

@@ -22,7 +22,7 @@ import math
 import re
 import sys
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -70,7 +70,9 @@ class TreeRule:
 
     Root: ``reject_media_root`` rejects a root that is a media object;
     ``keep_root_keys`` keeps only those top-level keys (None keeps all);
-    ``reject_empty_root`` rejects a root that ends with no key.
+    ``reject_empty_root`` rejects a root that ends with no key;
+    ``clean_root_keys`` limits ``clean_strings`` to those top-level fields (None
+    cleans all). Cleaning never removes a string, so the same records are rejected.
     """
 
     deny_keys: frozenset[str] = field(default_factory=frozenset)
@@ -87,6 +89,7 @@ class TreeRule:
     reject_media_root: bool = False
     keep_root_keys: frozenset[str] | None = None
     reject_empty_root: bool = False
+    clean_root_keys: frozenset[str] | None = None
 
     def is_media(self, value: object) -> bool:
         if self.media_quorum <= 0 or not isinstance(value, dict):
@@ -193,7 +196,13 @@ def rewrite_record(text: str | None, rule: TreeRule) -> tuple[str | None, str |
         return None, MEDIA_ROOT
     if rule.keep_root_keys is not None:  # first, so that only kept fields are cleaned
         root = {k: v for k, v in root.items() if k in rule.keep_root_keys}
-    out = _rewrite(root, rule)
+    read = rule.clean_root_keys
+    if rule.clean_strings and read is not None:
+        as_is = replace(rule, clean_strings=False)
+        out = _rewrite({k: v for k, v in root.items() if k not in read}, as_is)
+        out |= _rewrite({k: v for k, v in root.items() if k in read}, rule)
+    else:
+        out = _rewrite(root, rule)
     if rule.reject_empty_root and not out:
         return None, EMPTY
     return dump(out), None

@@ -241,14 +241,15 @@ SHARE_FACETS: tuple[tuple[str, str, str | None], ...] = (
 
 def share_of_total(records: DataFrame, record: str = "record") -> DataFrame:
     """``facet, label, n, pct``: every mention of a label as a share of its facet's mentions."""
-    facets = []
-    for path, field, key in SHARE_FACETS:
-        if key is None:
-            fn = (lambda f: lambda v, r: F.array(J.string_at(v, f, "name")))(field)
-        else:
-            fn = (lambda f, k: lambda v, r: element_names(v, f, k))(field, key)
-        facets.append(Facet(path, fn, per_record=False, denominator=MENTIONS))
-    return facet_table(records, facets, record).select("facet", "label", "n", "pct")
+    v = J.parse(F.col(record))
+    labels = [
+        F.transform(F.array(J.string_at(v, f, "name")) if key is None else J.or_empty(element_names(v, f, key)), tagged(path))
+        for path, f, key in SHARE_FACETS
+    ]
+    mentions = records.select(F.explode(F.concat(*labels)).alias("p")).select("p.facet", "p.label")
+    counts = mentions.where("label is not null").groupBy("facet", "label").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("facet").agg(F.sum("n").alias("_mentions"))
+    return counts.join(totals, "facet").select("facet", "label", "n", share("n", "_mentions").alias("pct"))
 
 
 MULTI_FACETS = ("categories", "tags", "lookingFor", "owners")
@@ -429,10 +430,10 @@ def segment(
     record: str = "record",
 ) -> DataFrame:
     """Records in the segment, with their top-level integer ``id``."""
-    rec = F.col(record)
-    v = J.parse(rec)
-    cond = segment_condition(v, rec, stages, trl_min, trl_max, need, technology)
-    return records.where(cond).withColumn("id", J.bigint_at(J.parse(rec), "id"))
+    v = F.col("_v")
+    cond = segment_condition(v, F.col(record), stages, trl_min, trl_max, need, technology)
+    parsed_once = J.with_value(records, "_v", J.parse(record))
+    return parsed_once.where(cond).withColumn("id", J.bigint_at(v, "id")).drop("_v")
 
 
 STANDARD_SEGMENTS = {

@@ -51,7 +51,7 @@ def label_responses(responses: DataFrame) -> DataFrame:
     ``not_json``. ``kind`` is ``listing`` or ``detail``; ``doc`` is the body
     re-serialised from its parsed form. The body is parsed once per row.
     """
-    parsed = responses.withColumn("_v", J.parse_captured("body"))
+    parsed = J.with_value(responses, "_v", J.parse_captured("body"))
     reason = (
         F.when(~_ok(), "failed_status")
         .when(F.col("body").isNull(), "no_body")
@@ -456,17 +456,9 @@ def crawl_health(responses: DataFrame, crawls: DataFrame) -> DataFrame:
     ``listing_pages, failed_responses, kept_items, details_ok,
     details_missing, distinct_ids``; identical repeated responses count once.
     """
-    pages = responses.where(F.col("page_offset").isNotNull()).groupBy("crawl_id").agg(
-        F.count_distinct("page_offset").alias("listing_pages")
-    )
-    failed = (
-        responses.where(~_ok())
-        .groupBy("crawl_id")
-        .agg(
-            F.count_distinct(
-                F.struct("url", "page_offset", "status", "body", "fetched_at")
-            ).alias("failed_responses")
-        )
+    failure = F.when(~_ok(), F.struct("url", "page_offset", "status", "body", "fetched_at"))
+    requests = responses.groupBy("crawl_id").agg(
+        F.count_distinct("page_offset").alias("listing_pages"), F.count_distinct(failure).alias("failed_responses")
     )
     items = kept_items(responses, crawls)
     found = item_outcomes(items, detail_keys(responses))
@@ -478,8 +470,7 @@ def crawl_health(responses: DataFrame, crawls: DataFrame) -> DataFrame:
     )
     out = (
         crawls.select("crawl_id", "outcome")
-        .join(pages, "crawl_id", "left")
-        .join(failed, "crawl_id", "left")
+        .join(requests, "crawl_id", "left")
         .join(item_counts, "crawl_id", "left")
     )
     counts = ["listing_pages", "failed_responses", "kept_items", "details_ok", "details_missing", "distinct_ids"]

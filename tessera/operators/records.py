@@ -14,15 +14,18 @@ Two passes exist and differ on purpose (see :mod:`tessera.rules`):
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions import json as J
 from tessera.functions.tree import (
     EMPTY,
     MEDIA_ROOT,
     NOT_OBJECT,
     TreeRule,
+    frozen,
     rewrite_rows,
 )
 from tessera.rules import Rules
@@ -108,8 +111,11 @@ def clean_all_strings(df: DataFrame, doc: str = "doc") -> DataFrame:
 
 
 def keep_fields(df: DataFrame, allowed: Iterable[str], doc: str = "doc") -> DataFrame:
-    """Keep only the ``allowed`` top-level keys of each record."""
-    return _rewritten(df, TreeRule(keep_root_keys=frozenset(allowed)), doc)
+    """Keep only the ``allowed`` top-level keys of each record; rows that hold no JSON object drop out."""
+    fields = J.with_value(df, "_fields", J.as_object(J.parse_captured(doc))).where("_fields is not null")
+    names = F.array(*(F.lit(name) for name in sorted(allowed))).cast("array<string>")
+    kept = F.map_filter("_fields", lambda key, value: F.array_contains(names, key))
+    return fields.withColumn("record", F.to_json(kept)).drop("_fields")
 
 
 def prune_records(df: DataFrame, rules: Rules, doc: str = "body") -> DataFrame:
@@ -117,13 +123,16 @@ def prune_records(df: DataFrame, rules: Rules, doc: str = "body") -> DataFrame:
     return _rewritten(df, rules.prune_rule(), doc)
 
 
-def label_rejects(df: DataFrame, rules: Rules, doc: str = "doc") -> DataFrame:
+def label_rejects(df: DataFrame, rules: Rules, doc: str = "doc", read: Iterable[str] | None = None) -> DataFrame:
     """Pass 2 over every row: ``record`` when kept, else null with a ``reason``.
 
+    ``read`` names the top-level fields whose text the caller reads; the others'
+    text stays uncleaned, which saves most of the work. None cleans all.
+
     ``reason`` is ``not_object`` (not a JSON object), ``media_root`` (the root
     holds two or more media keys) or ``empty`` (nothing left after cleaning).
     """
-    return apply_rule(df, rules.clean_rule(), doc, keep_rejected=True)
+    return apply_rule(df, replace(rules.clean_rule(), clean_root_keys=frozen(read)), doc, keep_rejected=True)
 
 
 def clean_records(df: DataFrame, rules: Rules, doc: str = "doc") -> DataFrame:

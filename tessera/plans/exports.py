@@ -46,16 +46,27 @@ def exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, "exports")
 
 
-def labelled_exports(spark: SparkSession, data_dir: str, rules: Rules | None = None) -> DataFrame:
-    """Every exports row cleaned by pass 2: ``export_id, seq, exported_at, record, reason``."""
+#: Fields that the facets read. The other fields' long texts need no cleaning for them.
+FACET_FIELDS = ("fundingStage", "status", "trl", "categories", "tags", "lookingFor", "owners", "enablingTechnologies")
+
+
+def labelled_exports(
+    spark: SparkSession, data_dir: str, rules: Rules | None = None, read: Sequence[str] | None = None
+) -> DataFrame:
+    """Every exports row cleaned by pass 2: ``export_id, seq, exported_at, record, reason``.
+
+    Only the text of the fields in ``read`` is cleaned; None cleans all.
+    """
     rules = rules or read_rules(spark, data_dir)
     ex = exports(spark, data_dir).select("export_id", "seq", "exported_at", "doc")
-    return R.label_rejects(ex, rules, "doc").drop("doc")
+    return R.label_rejects(ex, rules, "doc", read).drop("doc")
 
 
-def cleaned_exports(spark: SparkSession, data_dir: str, rules: Rules | None = None) -> DataFrame:
+def cleaned_exports(
+    spark: SparkSession, data_dir: str, rules: Rules | None = None, read: Sequence[str] | None = None
+) -> DataFrame:
     """Kept records of pass 2: ``export_id, seq, exported_at, record``."""
-    return labelled_exports(spark, data_dir, rules).where(F.col("reason").isNull()).drop("reason")
+    return labelled_exports(spark, data_dir, rules, read).where(F.col("reason").isNull()).drop("reason")
 
 
 # --- pass 2 and its steps --------------------------------------------------------
@@ -76,7 +87,7 @@ def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     rows form their own table (``kept=false``) beside the kept ones.
     """
     out = output_dir(spark, "split_rejects")
-    labels = labelled_exports(spark, data_dir).select(
+    labels = labelled_exports(spark, data_dir, read=()).select(
         "export_id", "seq", "reason", F.col("reason").isNull().alias("kept")
     )
     labels.write.mode("errorifexists").partitionBy("kept").parquet(out)
@@ -250,22 +261,22 @@ def union_records(batches: Sequence[DataFrame]) -> DataFrame:
 
 def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``n``: the number of cleaned records."""
-    return PR.record_count(cleaned_exports(spark, data_dir))
+    return PR.record_count(cleaned_exports(spark, data_dir, read=()))
 
 
 def field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """``field, n``: cleaned records holding each top-level field."""
-    return PR.field_usage(cleaned_exports(spark, data_dir))
+    return PR.field_usage(cleaned_exports(spark, data_dir, read=()))
 
 
 def field_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """``fields``: the sorted union of top-level fields of the cleaned records."""
-    return PR.field_names(cleaned_exports(spark, data_dir))
+    return PR.field_names(cleaned_exports(spark, data_dir, read=()))
 
 
 def field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """``field, type, n``: the type names each top-level field takes across all cleaned records."""
-    return PR.field_types(cleaned_exports(spark, data_dir))
+    return PR.field_types(cleaned_exports(spark, data_dir, read=()))
 
 
 def first_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,23 +286,23 @@ def first_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """``field, type``: type names of the first cleaned record's fields."""
-    return PR.sample_types(cleaned_exports(spark, data_dir), ORDER)
+    return PR.sample_types(cleaned_exports(spark, data_dir, read=()), ORDER)
 
 
 def profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row profile of the cleaned records."""
-    return PR.profile(cleaned_exports(spark, data_dir), ORDER)
+    return PR.profile(cleaned_exports(spark, data_dir, read=()), ORDER)
 
 
 def completeness(spark: SparkSession, data_dir: str, core: Sequence[str] = PR.CORE_FIELDS) -> DataFrame:
     """``field, pct, core, passes``: fill rate of each allowed field against its threshold."""
     allow = read_table(spark, data_dir, "rule_keys").where(F.col("rule_set") == "allow")
-    return PR.completeness(cleaned_exports(spark, data_dir), allow, core)
+    return PR.completeness(cleaned_exports(spark, data_dir, read=()), allow, core)
 
 
 def clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``before, after, not_object, media_root, empty``: exports in and records out of pass 2."""
-    return PR.clean_counts(labelled_exports(spark, data_dir))
+    return PR.clean_counts(labelled_exports(spark, data_dir, read=()))
 
 
 # --- facets ----------------------------------------------------------------------
@@ -299,77 +310,77 @@ def clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """``label, n, pct``: cleaned records per funding stage, share of all records."""
-    return FA.distribution(cleaned_exports(spark, data_dir), FA.STAGE)
+    return FA.distribution(cleaned_exports(spark, data_dir, read=FACET_FIELDS), FA.STAGE)
 
 
 def stage_by_trl(spark: SparkSession, data_dir: str) -> DataFrame:
     """``stage, trl, n, pct, stage_pct``: cleaned records per funding stage and readiness level together."""
-    return FA.stage_by_trl(cleaned_exports(spark, data_dir))
+    return FA.stage_by_trl(cleaned_exports(spark, data_dir, read=FACET_FIELDS))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """``label, n, pct``: cleaned records per legal status, share of all records."""
-    return FA.distribution(cleaned_exports(spark, data_dir), FA.STATUS)
+    return FA.distribution(cleaned_exports(spark, data_dir, read=FACET_FIELDS), FA.STATUS)
 
 
 def trl_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """``label, n, pct``: cleaned records per readiness level, share of all records."""
-    return FA.distribution(cleaned_exports(spark, data_dir), FA.TRL)
+    return FA.distribution(cleaned_exports(spark, data_dir, read=FACET_FIELDS), FA.TRL)
 
 
 def owner_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """``label, n, pct``: owner entries per organisation kind, share of all owner entries."""
-    return FA.distribution(cleaned_exports(spark, data_dir), FA.OWNER_KINDS)
+    return FA.distribution(cleaned_exports(spark, data_dir, read=FACET_FIELDS), FA.OWNER_KINDS)
 
 
 def needs_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """``label, n, pct``: what startups look for, share of all mentions."""
-    return FA.distribution(cleaned_exports(spark, data_dir), FA.NEEDS)
+    return FA.distribution(cleaned_exports(spark, data_dir, read=FACET_FIELDS), FA.NEEDS)
 
 
 def top_owners(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """``rank, label, n, pct``: the k parent institutions held by most records."""
-    return FA.top_labels(cleaned_exports(spark, data_dir), "owners", k)
+    return FA.top_labels(cleaned_exports(spark, data_dir, read=FACET_FIELDS), "owners", k)
 
 
 def top_categories(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """``rank, label, n, pct``: the k categories held by most records."""
-    return FA.top_labels(cleaned_exports(spark, data_dir), "categories", k)
+    return FA.top_labels(cleaned_exports(spark, data_dir, read=FACET_FIELDS), "categories", k)
 
 
 def top_tags(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """``rank, label, n, pct``: the k tags held by most records."""
-    return FA.top_labels(cleaned_exports(spark, data_dir), "tags", k)
+    return FA.top_labels(cleaned_exports(spark, data_dir, read=FACET_FIELDS), "tags", k)
 
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """``facet, label, n, pct``: every label's mentions as a share of its facet's mentions."""
-    return FA.share_of_total(cleaned_exports(spark, data_dir))
+    return FA.share_of_total(cleaned_exports(spark, data_dir, read=FACET_FIELDS))
 
 
 def top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """``facet, rank, label, n``: the k labels held by most records, for each list facet."""
-    return FA.top_k(cleaned_exports(spark, data_dir), k)
+    return FA.top_k(cleaned_exports(spark, data_dir, read=FACET_FIELDS), k)
 
 
 def band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """``scheme, band, n, pct``: records per readiness band and funding-stage band."""
-    return FA.band_shares(cleaned_exports(spark, data_dir), read_table(spark, data_dir, "label_groups"))
+    return FA.band_shares(cleaned_exports(spark, data_dir, read=FACET_FIELDS), read_table(spark, data_dir, "label_groups"))
 
 
 def cluster_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """``cluster, label, n, pct``: mapped categories per sector with a subtotal per sector."""
-    return FA.cluster_rollup(cleaned_exports(spark, data_dir), read_table(spark, data_dir, "label_groups"))
+    return FA.cluster_rollup(cleaned_exports(spark, data_dir, read=FACET_FIELDS), read_table(spark, data_dir, "label_groups"))
 
 
 def theme_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """``theme, n, pct, rank``: records matching any tag or category of each theme."""
-    return FA.theme_reach(cleaned_exports(spark, data_dir), read_table(spark, data_dir, "label_groups"))
+    return FA.theme_reach(cleaned_exports(spark, data_dir, read=FACET_FIELDS), read_table(spark, data_dir, "label_groups"))
 
 
 def hub_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``hub, owner, n``: records per mapped parent institution, with its hub."""
-    return FA.hub_counts(cleaned_exports(spark, data_dir), read_table(spark, data_dir, "label_groups"))
+    return FA.hub_counts(cleaned_exports(spark, data_dir, read=FACET_FIELDS), read_table(spark, data_dir, "label_groups"))
 
 
 def segment(
@@ -382,14 +393,14 @@ def segment(
     technology: str | None = None,
 ) -> DataFrame:
     """``export_id, seq, id`` of the records in a segment."""
-    return FA.segment(cleaned_exports(spark, data_dir), stages, trl_min, trl_max, need, technology).select(
+    return FA.segment(cleaned_exports(spark, data_dir, read=FACET_FIELDS), stages, trl_min, trl_max, need, technology).select(
         "export_id", "seq", "id"
     )
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``segment, n``: the sizes of the four standard segments."""
-    return FA.segment_counts(cleaned_exports(spark, data_dir))
+    return FA.segment_counts(cleaned_exports(spark, data_dir, read=FACET_FIELDS))
 
 
 # --- runs that write -------------------------------------------------------------
