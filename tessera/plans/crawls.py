@@ -21,7 +21,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tessera.functions import json as J
 from tessera.operators import changes as CH
 from tessera.operators import facets as FA
+from tessera.operators import history as H
 from tessera.operators import listing as L
+from tessera.operators import reconcile as CR
 from tessera.operators import records as R
 from tessera.plans.exports import run_catalogue_report
 from tessera.rules import Rules
@@ -526,3 +528,61 @@ def latest_catalogue(spark: SparkSession, data_dir: str, table: str | None = Non
 def institution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """``owner, startups, incorporated, late_stage, market_ready, shared, partners`` over the current catalogue."""
     return FA.institution_report(latest_catalogue(spark, data_dir))
+
+
+def captured_details(responses_df: DataFrame, rules: Rules) -> DataFrame:
+    """``id, crawl_id, fetched_at, body, record``: every usable detail capture, cleaned for its tracked values."""
+    cleaned = R.label_rejects(catalogue_candidates(responses_df), rules, doc="body", read=H.TRACKED_FIELDS)
+    return cleaned.where(F.col("reason").isNull() & F.col("id").isNotNull()).drop("reason")
+
+
+def extend_history(responses_df: DataFrame, rules: Rules, table: str) -> DataFrame:
+    """Add new captures to the history kept at ``table`` and return the whole history.
+
+    The table keeps what was seen at each time, so late captures fall into place:
+    runs over parts of the responses end with the same rows as one over all.
+    """
+    seen, held = H.observations(captured_details(responses_df, rules)), read_version(responses_df.sparkSession, table)
+    return H.history(write_version(seen if held is None else H.first_seen(held.unionByName(seen)), table))
+
+
+def startup_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """``id, valid_from, valid_to, stage, status, trl, employees, revenue, captures`` over all captures."""
+    table = table or output_dir(spark, "startup_history")
+    return extend_history(responses(spark, data_dir), read_rules(spark, data_dir), table)
+
+
+def run_export_reconcile(
+    saved: DataFrame, responses_df: DataFrame, crawls_df: DataFrame, rules: Rules, out: str
+) -> dict[str, str]:
+    """Reconcile ``saved`` records with the captures of their crawls.
+
+    Writes under ``out``: ``saved`` (cleaned), ``rejects`` (saved rows that take no part,
+    with the reason) and ``result``.
+    """
+    spark, paths = saved.sparkSession, {name: f"{out}/{name}" for name in ("saved", "rejects", "result")}
+    labelled = R.label_rejects(saved, rules).drop("doc").withColumn("id", J.bigint_at(J.parse("record"), "id"))
+    reason = F.coalesce("reason", F.when(F.col("id").isNull(), "no_id"))
+    labelled.withColumn("reason", reason).write.mode("errorifexists").parquet(paths["saved"])
+    written = spark.read.parquet(paths["saved"])
+    rejects = written.where(F.col("reason").isNotNull()).select("export_id", "seq", "crawl_id", "reason")
+    rejects.write.mode("errorifexists").parquet(paths["rejects"])
+
+    covered = written.select("crawl_id").distinct()
+    chosen = crawls_df.join(covered, "crawl_id", "left_semi")
+    pruned = pruned_records(responses_df.join(covered, "crawl_id", "left_semi"), chosen, rules)
+    captured = R.label_rejects(pruned, rules, doc="record").where(F.col("reason").isNull() & F.col("id").isNotNull())
+    CR.reconcile(captured, written.where(F.col("reason").isNull())).write.mode("errorifexists").parquet(paths["result"])
+    return paths
+
+
+def export_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``crawl_id, id, status, changed_fields``: saved records held against what their crawls captured."""
+    paths = run_export_reconcile(
+        read_spread(spark, data_dir, "crawl_exports"),
+        responses(spark, data_dir),
+        crawls(spark, data_dir),
+        read_rules(spark, data_dir),
+        output_dir(spark, "export_reconcile"),
+    )
+    return spark.read.parquet(paths["result"])

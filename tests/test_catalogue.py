@@ -15,6 +15,7 @@ from test_records import brute_clean
 from tessera.operators import changes, typed
 from tessera.operators import facets as FA
 from tessera.operators import listing as L
+from tessera.operators import reconcile
 from tessera.operators import records as R
 from tessera.plans import crawls as C
 from tessera.plans import exports as E
@@ -177,3 +178,85 @@ def test_clean_export_writes_all_its_outputs(spark, exported):
     written = sorted((r["export_id"], r["seq"]) for r in E.write_records_job(spark, data_dir).collect())
     assert written == sorted((e, s) for e, s, _ in kept)
     assert E.write_profile_job(spark, data_dir).collect() == [profile]
+
+
+def brute_history(rows, rules) -> set:
+    """Runs of equal values in a plain loop over the captures in order of time."""
+    seen = {}
+    for r in rows:
+        try:
+            doc = json.loads(r["body"] or "")
+        except ValueError:
+            continue
+        if r["page_offset"] is not None or r["status"] >= 400 or not isinstance(doc, dict) or type(doc.get("id")) is not int:
+            continue
+        record, reason = brute_clean(doc, rules)
+        if reason is None:
+            number = record.get("revenue")
+            values = (
+                single(record, "fundingStage"),
+                single(record, "status"),
+                None if trl(record) is None else int(trl(record)),
+                record["employeesNumber"] if isinstance(record.get("employeesNumber"), str) else None,
+                float(number) if type(number) in (int, float) else None,
+            )
+            key = (doc["id"], r["fetched_at"])
+            seen[key] = min(seen.get(key, ("~",)), (r["crawl_id"], r["body"], values))
+    out, last = [], None
+    for (startup, time), (*_, values) in sorted(seen.items()):
+        if last and last[0] == startup and last[3] == values:
+            last[4] += 1
+            continue
+        if last and last[0] == startup:
+            last[2] = time
+        last = [startup, time, None, values, 1]
+        out.append(last)
+    return {(a, b, c, *values, n) for a, b, c, values, n in out}
+
+
+def test_startup_history_in_parts_and_at_once(spark, exported):
+    data_dir, _ = exported
+    rules, everything = read_rules(spark, data_dir), C.responses(spark, data_dir)
+    want = brute_history(everything.collect(), rules)
+    assert set(map(tuple, C.startup_history(spark, data_dir).collect())) == want
+    cut = everything.selectExpr("percentile_approx(fetched_at, 0.5)").first()[0]
+    table = output_dir(spark, "history_parts")
+    C.extend_history(everything.where(F.col("fetched_at") > cut), rules, table)
+    got = C.extend_history(everything.where(F.col("fetched_at") <= cut), rules, table)
+    assert set(map(tuple, got.collect())) == want
+
+
+def test_export_reconcile(spark, exported):
+    data_dir, _ = exported
+    rules = read_rules(spark, data_dir)
+    saved, crawls, aside = {}, set(), 0
+    rows = spark.read.parquet(f"{data_dir}/crawl_exports.parquet").collect()
+    for r in sorted(rows, key=lambda r: (r["exported_at"], r["export_id"], r["seq"])):
+        crawls.add(r["crawl_id"])
+        doc = json.loads(r["doc"])
+        record, reason = brute_clean(doc, rules) if isinstance(doc, dict) else (None, "not_object")
+        if reason is None and type(record.get("id")) is int:
+            saved[r["crawl_id"], record["id"]] = record
+        else:
+            aside += 1
+    captured = {}
+    for r in sorted(C.crawl_to_clean(spark, data_dir).collect(), key=lambda r: r["seq"]):
+        if r["crawl_id"] in crawls and r["record"] is not None and r["id"] is not None:
+            captured[r["crawl_id"], r["id"]] = json.loads(r["record"])
+    want = {}
+    for key in captured.keys() | saved.keys():
+        a, b = captured.get(key), saved.get(key)
+        if a is None or b is None:
+            want[key] = ("not_captured" if a is None else "not_exported", None)
+        else:
+            fields = sorted(f for f in a.keys() | b.keys() if f not in a or f not in b or a[f] != b[f])
+            want[key] = ("changed" if fields else "same", fields)
+    result = C.export_reconcile(spark, data_dir).collect()
+    assert {(r["crawl_id"], r["id"]): (r["status"], r["changed_fields"]) for r in result} == want
+    assert len({status for status, _ in want.values()}) == 4 and aside
+
+
+def test_values_compare_as_json():
+    # Made-up records.
+    assert reconcile.changed_fields('{"a":1.0,"b":{"x":1,"y":[2]}}', '{"b":{"y":[2e0],"x":1},"a":1}') == []
+    assert reconcile.changed_fields('{"a":1,"b":[0],"c":1}', '{"a":true,"b":[false],"d":1}') == ["a", "b", "c", "d"]
