@@ -29,12 +29,14 @@ DROPOUT = 0.1
 VARIANTS = 4
 #: Letters of most Latin alphabets.
 LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
-#: Characters up to which a chunk's agenda is a plain list.
-SHORT = 64
+#: Characters up to which chunks are merged side by side.
+SHORT = 32
 #: The agenda's value for neighbours that have no merge, or whose merge was skipped.
-NEVER = 1 << 62
+NEVER = 0xFFFFFFFF
+#: Constants of the hash that skips candidates: it mixes the key, the turn and the merge's rank.
+TURN, MIX = 0x85EBCA77, 0x9E3779B1
 #: Cut chunks that a worker remembers for each key, and as many from before; about 150 MB for all keys.
-REMEMBERED = 150_000
+REMEMBERED = 120_000
 
 
 class MergeModel:
@@ -64,42 +66,75 @@ class MergeModel:
         # past a line end or from a letter to a comma or full stop. Where no piece can stand, a text is cut.
         plain = not any(re.search(rf"\n|{LETTER}[,.]", p) for p in self.piece)
         self.chunks = re.compile(rf" *(?:{LETTER}+(?=[,.])|[^ \n]+)| +|\n+" if plain else " *[^ ]+| +")
+        # Every way to merge two pieces into one, with that one and its rank, by the pair's number.
+        self.single = {text for text in self.piece if len(text) == 1}
+        self.none = size  # stands for no piece
+        pairs = {}
+        for text, i in self.piece.items():
+            for cut in range(1, len(text)):
+                left, right = self.piece.get(text[:cut]), self.piece.get(text[cut:])
+                if left is not None and right is not None:
+                    pairs[left << 16 | right] = self.order[text], i
+        self.pairs = np.array([*sorted(pairs), 0xFFFFFFFF], np.uint32)
+        self.pair_ranks = np.array([*(pairs[p][0] for p in sorted(pairs)), NEVER], np.uint32)
+        self.pair_pieces = np.array([*(pairs[p][1] for p in sorted(pairs)), size], np.int64)
         # By key, the chunks met lately, and those met before: what is still in use moves on.
         self.known: dict[int, dict[str, bytes]] = {}
         self.before: dict[int, dict[str, bytes]] = {}
 
-    def merge(self, chunk: str, key: int, limit: int) -> bytes:
-        """The ids of ``chunk``; a candidate is skipped when its hash under ``key`` is below ``limit`` (of 2^32)."""
-        parts = (self.merge_short if len(chunk) <= SHORT else self.merge_long)(list(chunk), key, limit)
-        try:
-            return array("i", map(self.piece.__getitem__, parts)).tobytes()
-        except KeyError:  # a character without a piece is spelt in bytes
-            ids = ([self.piece[p]] if p in self.piece else [self.byte[b] for b in p.encode()] for p in parts)
-            return array("i", chain.from_iterable(ids)).tobytes()
-
-    def merge_short(self, parts: list[str], key: int, limit: int) -> list[str]:
-        """Merges ``parts`` with an agenda of one slot for each pair of neighbours."""
-        rank = self.order.get
-        agenda = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:])]
-        turn = key
-        while agenda and (best := min(agenda)) != NEVER:
-            at = agenda.index(best)
-            merged = parts[at] + parts[at + 1]
-            if limit:
-                turn += 0x85EBCA77
-                if (best ^ turn) * 0x9E3779B1 & 0xFFFFFFFF < limit:
-                    agenda[at] = NEVER
-                    continue
-            parts[at] = merged
-            del parts[at + 1], agenda[at]
-            if at < len(agenda):
-                agenda[at] = rank(merged + parts[at + 1], NEVER)
-            if at:
-                agenda[at - 1] = rank(parts[at - 1] + merged, NEVER)
-        return parts
+    def spell(self, parts: list[str]) -> bytes:
+        """Little-endian 32-bit ids of merged ``parts``; a character without a piece is spelt in bytes."""
+        ids = ([self.piece[p]] if p in self.piece else [self.byte[b] for b in p.encode()] for p in parts)
+        return array("i", chain.from_iterable(ids)).tobytes()
+
+    def rank_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each pair of pieces, ``NEVER`` when there is none."""
+        pair = (left << 16 | right).astype(np.uint32)
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], NEVER)
+
+    def merge_short(self, chunks: list[str], key: int, limit: int) -> list[bytes]:
+        """The ids of many chunks of up to ``SHORT`` characters, merged side by side.
+
+        Each chunk is a row, and its agenda the row of ranks at its pieces. A round takes
+        the best candidate of every row, skips it when its hash under ``key`` is below
+        ``limit`` (of 2^32), and else joins the piece with the next one of its row.
+        """
+        width, size = max(map(len, chunks)), len(chunks)
+        # Two more columns, for what comes after the last piece and before the first.
+        ids = np.full((size, width + 2), self.none, np.int64)
+        letters = np.array([self.piece[c] for c in "".join(chunks)])
+        lengths = np.array([len(c) for c in chunks])
+        ids[:, :width][np.arange(width) < lengths[:, None]] = letters
+        after = np.tile(np.arange(1, width + 3), (size, 1))
+        before = np.tile(np.arange(-1, width + 1), (size, 1))
+        before[:, 0] = width + 1
+        agenda = np.full((size, width + 2), NEVER, np.uint32)
+        agenda[:, : width - 1] = self.rank_pairs(ids[:, : width - 1], ids[:, 1:width])
+        rows, turn = np.arange(size), key
+        while len(rows):
+            at = agenda[rows].argmin(1)
+            best = agenda[rows, at]
+            some = best != NEVER
+            rows, at, best = rows[some], at[some], best[some]
+            turn = turn + TURN & 0xFFFFFFFF
+            skipped = (best ^ np.uint32(turn)) * np.uint32(MIX) < limit
+            agenda[rows[skipped], at[skipped]] = NEVER
+            r, at = rows[~skipped], at[~skipped]
+            gone = after[r, at]
+            merged = self.pair_pieces[np.searchsorted(self.pairs, (ids[r, at] << 16 | ids[r, gone]).astype(np.uint32))]
+            right, left = after[r, gone], before[r, at]
+            ids[r, at], ids[r, gone], agenda[r, gone] = merged, -1, NEVER
+            after[r, at], before[r, right] = right, at
+            agenda[r, at] = self.rank_pairs(merged, ids[r, right])
+            agenda[r, left] = self.rank_pairs(ids[r, left], merged)
+        left = (ids >= 0) & (ids != self.none)
+        ends = (4 * np.cumsum(left.sum(1))).tolist()
+        data = ids[left].astype("<i4").tobytes()
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
 
     def merge_long(self, parts: list[str], key: int, limit: int) -> list[str]:
-        """As :meth:`merge_short`, with a heap, whose cost grows little faster than the chunk."""
+        """The merged parts of one chunk of any length, by the rules of :meth:`merge_short`, with a heap as the agenda."""
         order, size = self.order, len(parts)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         agenda = [(order[p], i, p) for i in range(size - 1) if (p := parts[i] + parts[i + 1]) in order]
@@ -110,10 +145,9 @@ class MergeModel:
             right = after[left]
             if not parts[left] or right >= size or parts[left] + parts[right] != merged:
                 continue  # one side has been merged since
-            if limit:
-                turn += 0x85EBCA77
-                if (best ^ turn) * 0x9E3779B1 & 0xFFFFFFFF < limit:
-                    continue
+            turn += TURN
+            if (best ^ turn) * MIX & 0xFFFFFFFF < limit:
+                continue
             parts[left], parts[right] = merged, ""
             after[left] = right = after[right]
             if right < size:
@@ -124,21 +158,33 @@ class MergeModel:
                 heappush(agenda, (order[p], other, p))
         return [p for p in parts if p]
 
-    def encode(self, text: str, key: int = 0, dropout: float = 0.0) -> bytes:
-        """Little-endian 32-bit ids of ``text``; like the model, it puts a space in front. An empty text has none."""
-        if not text:
-            return b""
-        chunks = self.chunks.findall(" " + text)
-        known, limit = self.known.setdefault(key, {}), int(dropout * (1 << 32))
-        new = set(chunks).difference(known)
-        if new:
-            if len(known) > REMEMBERED:
-                self.before[key], known = known, {}
-                self.known[key], new = known, set(chunks)
-            before = self.before.get(key, {})
-            for chunk in new:
-                known[chunk] = before.get(chunk) or self.merge(chunk, key, limit)
-        return b"".join(map(known.__getitem__, chunks))
+    def learn(self, chunks: set[str], key: int, limit: int) -> None:
+        """Makes the ids of ``chunks`` known under ``key``."""
+        known = self.known.setdefault(key, {})
+        if len(known) > REMEMBERED:
+            self.before[key], self.known[key] = known, {}
+            known = self.known[key]
+        before = self.before.get(key, {})
+        new = chunks.difference(known)
+        known.update((c, before[c]) for c in new if c in before)
+        short, long_ = [], []
+        for chunk in new.difference(before):
+            (short if len(chunk) <= SHORT and self.single.issuperset(chunk) else long_).append(chunk)
+        for few in ([c for c in short if len(c) <= 10], [c for c in short if len(c) > 10]):
+            if few:
+                known.update(zip(few, self.merge_short(few, key, limit)))
+        known.update((c, self.spell(self.merge_long(list(c), key, limit))) for c in long_)
+
+    def encode(self, texts: list[str], keys: list[int], dropout: float = 0.0) -> list[bytes]:
+        """Little-endian 32-bit ids of each text, with merges skipped under its key.
+
+        Like the model, it puts a space in front of a text. An empty text has no ids.
+        """
+        limit = int(dropout * (1 << 32))
+        chunked = [self.chunks.findall(" " + text) if text else [] for text in texts]
+        for key in set(keys):
+            self.learn(set(chain.from_iterable(c for c, k in zip(chunked, keys) if k == key)), key, limit)
+        return [b"".join(map(self.known[k].__getitem__, c)) for c, k in zip(chunked, keys)]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space put in front."""
@@ -169,9 +215,9 @@ def encode_pieces(
     data = Path(model).read_bytes()
 
     def compute(texts: list[str]) -> list[pa.Array]:
-        encode = merge_model(data, dropout).encode
         keys = [crc32(b"%d" % seed, crc32(b"%d" % v)) for v in range(variants)]
-        found = [encode(t, keys[crc32(t.encode(), seed) % variants], dropout) for t in texts]
+        drawn = [keys[crc32(t.encode(), seed) % variants] for t in texts]
+        found = merge_model(data, dropout).encode(texts, drawn, dropout)
         ends = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
         return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))]
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm.importance import keep_selected, kth_largest, resample
 from tessera.llm.packing import pack, pack_documents, plan_packing, token_pieces
-from tessera.llm.pieces import decode_pieces, encode_pieces
+from tessera.llm.pieces import MergeModel, decode_pieces, encode_pieces
 from tessera.llm.urls import judge_urls
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -40,6 +40,17 @@ def test_pieces_without_dropout_are_the_models_own(spark):
     assert got == {i: own.encode(t or "") for i, t in enumerate(TEXTS)}
 
 
+@pytest.mark.parametrize("limit", [0, 1 << 28, 1 << 31])
+def test_merging_side_by_side_equals_merging_one_by_one(limit):
+    random.seed(6)
+    with open(PIECES, "rb") as file:
+        model = MergeModel(file.read())
+    parts = ["the", "re", "ing", "an", "é", "aa", ",", " ", "tion", "x", "ou", "1"]
+    chunks = ["".join(random.choices(parts, k=random.randint(1, 9)))[:32] for _ in range(3000)]
+    one_by_one = [model.spell(model.merge_long(list(c), 99, limit)) for c in chunks]
+    assert model.merge_short(chunks, 99, limit) == one_by_one
+
+
 def test_pieces_with_dropout_vary_and_decode_to_the_text(spark):
     texts = [*TEXTS, "a meta symbol \u2581 stays", *(f"the quick brown foxes number {i}" for i in range(40))]
     df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
