@@ -35,7 +35,7 @@ SHORT = 32
 NEVER = 0xFFFFFFFF
 #: Constants of the hash that skips candidates: it mixes the key, the turn and the merge's rank.
 TURN, MIX = 0x85EBCA77, 0x9E3779B1
-#: Cut chunks that a worker remembers for each key, and as many from before; about 150 MB for all keys.
+#: Cut chunks that a worker remembers for each key, and as many from before; about 200 MB for all keys.
 REMEMBERED = 120_000
 
 
