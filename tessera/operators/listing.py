@@ -88,12 +88,9 @@ def failed_responses(responses: DataFrame) -> DataFrame:
 
 def _pages(responses: DataFrame) -> DataFrame:
     """Successful listing pages whose body is an object holding an ``items`` list."""
-    v = J.parse_captured("body")
-    return (
-        responses.where(F.col("page_offset").isNotNull() & _ok())
-        .select("crawl_id", "page_offset", "fetched_at", J.list_at(v, "items").alias("items"))
-        .where(F.col("items").isNotNull())
-    )
+    items = J.list_at(J.parse_captured("body"), "items")
+    pages = J.with_value(responses.where(F.col("page_offset").isNotNull() & _ok()), "items", items)
+    return pages.where(F.col("items").isNotNull()).select("crawl_id", "page_offset", "fetched_at", "items")
 
 
 def _item_fields(e: Column) -> list[Column]:

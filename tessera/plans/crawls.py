@@ -464,7 +464,7 @@ def catalogue_candidates(responses_df: DataFrame) -> DataFrame:
     spread over all tasks. All of them meet in one null group that partial
     aggregation collapses map-side.
     """
-    body_id = F.when(J.is_object_text("body"), J.bigint_at(J.parse_captured("body"), "id"))
+    body_id = J.bigint_at(J.parse_captured("body"), "id")
     return L.answered_details(responses_df).select(body_id.alias("id"), "crawl_id", "fetched_at", "body")
 
 

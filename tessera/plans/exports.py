@@ -204,7 +204,7 @@ LABEL_FACETS = (
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """``facet, raw, label, n``: raw label spellings and the label each cleans to."""
-    ex = exports(spark, data_dir).select(J.parse_captured("doc").alias("v"))
+    ex = J.with_value(exports(spark, data_dir), "v", J.parse_captured("doc"))
     parts = []
     for field, multi in LABEL_FACETS:
         if multi:
@@ -221,12 +221,12 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """``batch, seq, id, n_keys, keys``: every export batch in one table, by its keys."""
-    ex = exports(spark, data_dir).where(J.is_object_text("doc"))
+    ex = J.with_value(exports(spark, data_dir), "_v", J.parse_captured("doc")).where(J.as_object(F.col("_v")).isNotNull())
     keys = F.sort_array(F.array_distinct(F.json_object_keys("doc")))
     return ex.select(
         F.col("export_id").alias("batch"),
         "seq",
-        J.bigint_at(J.parse_captured("doc"), "id").alias("id"),
+        J.bigint_at(F.col("_v"), "id").alias("id"),
         F.size(keys).alias("n_keys"),
         keys.alias("keys"),
     )
