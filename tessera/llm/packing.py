@@ -200,31 +200,32 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> Plan:
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: where each lies, without gaps or overlap.
 
-    ``pieces`` needs a ``length`` from 1 to ``capacity``; ``doc_id`` and ``piece``, if there,
-    make the ranks repeatable. It is read three times: pass a written table. No pieces give
-    no rows.
+    ``pieces`` needs a ``length`` from 1 to ``capacity``; ``doc_id``, ``piece`` and such, if
+    there, make the ranks repeatable. Other columns stay; ``sequence_id`` and ``offset`` are
+    replaced. It is read three times: pass a written table. No pieces give no rows.
     """
-    order = [F.col(c) for c in pieces.columns if c in ("doc_id", "piece", "ids_crc32", "start")] or [F.lit(0)]
-    grouped = pieces.withColumn("rank_group", F.pmod(F.xxhash64(*order), F.lit(RANK_GROUPS)).cast("int"))
+    pieces = pieces.drop("sequence_id", "offset")
+    order = [F.col(f"row.{c}") for c in pieces.columns if c in ("doc_id", "piece", "ids_crc32", "start")] or [F.lit(0)]
+    rows = pieces.select(F.struct("*").alias("row"), "length")
+    grouped = rows.withColumn("rank_group", F.pmod(F.xxhash64(*order), F.lit(RANK_GROUPS)).cast("int"))
     sizes = grouped.groupBy("length", "rank_group").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("rank_group")  # at most RANK_GROUPS rows a length
     sizes = written(sizes.withColumn("before", F.sum("n").over(before) - F.col("n")), "sizes")
     totals = sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()  # at most `capacity` rows
     plan = plan_packing({r["length"]: r["n"] for r in totals}, capacity)
 
-    names = pieces.columns
     own = Window.partitionBy("length", "rank_group").orderBy(*order)
     ranked = grouped.join(sizes.drop("n"), ["length", "rank_group"])
-    ranked = ranked.withColumn("rank", F.col("before") + F.row_number().over(own) - 1).select(*names, "rank")
+    ranked = ranked.select("row", "length", (F.col("before") + F.row_number().over(own) - 1).alias("rank"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sequence, offset = plan.place(batch.column("length").to_numpy(), batch.column("rank").to_numpy())
-            columns = [*(batch.column(c) for c in names), pa.array(sequence), pa.array(offset)]
-            yield pa.RecordBatch.from_arrays(columns, [*names, "sequence_id", "offset"])
+            columns = [batch.column("row"), pa.array(sequence), pa.array(offset)]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "sequence_id", "offset"])
 
-    schema = ranked.drop("rank").schema.add("sequence_id", "long").add("offset", "long")
-    return ranked.mapInArrow(place, schema)
+    schema = ranked.select("row").schema.add("sequence_id", "long").add("offset", "long")
+    return ranked.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
 
 
 def pack_documents(

@@ -38,14 +38,15 @@ def with_result(
     ``fields`` is the struct's DDL. ``compute`` gets the texts of one Arrow batch
     (null read as empty) and returns the values field by field. The step is
     narrow: no shuffle, and each text is seen once, whole. ``keep_column=False``
-    leaves the text out of the output.
+    leaves the text out of the output. A column that is called ``result`` already is replaced.
     """
     kind = StructType.fromDDL(fields)
-    kept = [f for f in df.schema.fields if keep_column or f.name != column]
+    left_out = {result.lower()} if keep_column else {result.lower(), column.lower()}
+    keep_at = [i for i, name in enumerate(df.columns) if name.lower() not in left_out]
+    kept = [df.schema.fields[i] for i in keep_at]
     types = [f.type for f in to_arrow_schema(kind)]
     names = [f.name for f in kind.fields]
     at = df.columns.index(column)
-    keep_at = [i for i, f in enumerate(df.schema.fields) if keep_column or f.name != column]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, ROWS) for b in batches for i in range(0, len(b), ROWS)):

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tessera.llm.html import extract_text
 from tessera.llm.importance import keep_selected, kth_largest, resample
+from tessera.llm.licenses import scan_licenses
 from tessera.llm.packing import pack, pack_documents, plan_packing, token_pieces
 from tessera.llm.pieces import MergeModel, decode_pieces, encode_pieces
+from tessera.llm.quality import judge_quality
+from tessera.llm.secrets import scan_secrets
 from tessera.llm.urls import judge_urls
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -163,3 +167,22 @@ def test_selection_keeps_held_out_good_texts(spark):
 def test_kth_largest_value(spark, k):
     df = spark.range(1000).select((F.pmod(F.col("id") * 7, F.lit(500)) / 3).alias("x"))
     assert kth_largest(df, "x", k) == sorted((i * 7 % 500 / 3 for i in range(1000)), reverse=True)[k - 1]
+
+
+def test_empty_tables_and_clashing_columns(spark):
+    scans = {
+        "secrets": scan_secrets,
+        "license": scan_licenses,
+        "quality": judge_quality,
+        "pieces": lambda df: encode_pieces(df, PIECES),
+        "main": lambda df: extract_text(df, "text"),
+    }
+    for name, scan in scans.items():
+        df = spark.createDataFrame([(1, "a few words", 5), (1, "a few words", 5), (None, None, None)], f"id long, text string, {name} int")
+        assert scan(df).columns == ["id", "text", name]
+        rows = scan(df).collect()
+        assert sorted(r.id or 0 for r in rows) == [0, 1, 1]
+        assert rows[0][name] is not None
+        assert scan(df.where("false")).count() == 0
+    pieces = spark.createDataFrame([(1, 4, "x", 9), (2, 3, "y", 9)], "rank int, length long, row string, offset int")
+    assert sorted((r.rank, r.row, r.offset) for r in pack(pieces, 8).collect()) == [(1, "x", 0), (2, "y", 4)]
