@@ -50,17 +50,20 @@ class MergeModel:
     def __init__(self, model: bytes) -> None:
         processor = SentencePieceProcessor(model_proto=model)
         size = processor.get_piece_size()
-        self.text_of = [b""] * size
+        text_of = [b""] * size
         self.piece: dict[str, int] = {}
         self.byte = [0] * 256
         for i in range(size):
             piece = processor.id_to_piece(i)
             if processor.is_byte(i):
                 self.byte[int(piece[3:5], 16)] = i
-                self.text_of[i] = bytes([int(piece[3:5], 16)])
+                text_of[i] = bytes([int(piece[3:5], 16)])
             elif not (processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i)):
                 self.piece[piece.replace("▁", " ")] = i
-                self.text_of[i] = piece.replace("▁", " ").encode()
+                text_of[i] = piece.replace("▁", " ").encode()
+        self.spelt = np.frombuffer(b"".join(text_of), np.uint8)
+        self.sizes = np.array([len(t) for t in text_of])
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.order = {text: -int(processor.get_score(i)) for text, i in self.piece.items()}
         # No piece goes on after a space that follows other characters, and few models have pieces that go
         # past a line end or from a letter to a comma or full stop. Where no piece can stand, a text is cut.
@@ -87,11 +90,11 @@ class MergeModel:
         ids = ([self.piece[p]] if p in self.piece else [self.byte[b] for b in p.encode()] for p in parts)
         return array("i", chain.from_iterable(ids)).tobytes()
 
-    def rank_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of the merge of each pair of pieces, ``NEVER`` when there is none."""
+    def find_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The place of each pair of pieces among ``pairs``; the last place, of no pair, when they have no merge."""
         pair = (left << 16 | right).astype(np.uint32)
         at = np.searchsorted(self.pairs, pair)
-        return np.where(self.pairs[at] == pair, self.pair_ranks[at], NEVER)
+        return np.where(self.pairs[at] == pair, at, len(self.pairs) - 1)
 
     def merge_short(self, chunks: list[str], key: int, limit: int) -> list[bytes]:
         """The ids of many chunks of up to ``SHORT`` characters, merged side by side.
@@ -109,8 +112,9 @@ class MergeModel:
         after = np.tile(np.arange(1, width + 3), (size, 1))
         before = np.tile(np.arange(-1, width + 1), (size, 1))
         before[:, 0] = width + 1
-        agenda = np.full((size, width + 2), NEVER, np.uint32)
-        agenda[:, : width - 1] = self.rank_pairs(ids[:, : width - 1], ids[:, 1:width])
+        found = np.full((size, width + 2), len(self.pairs) - 1)
+        found[:, : width - 1] = self.find_pairs(ids[:, : width - 1], ids[:, 1:width])
+        agenda = self.pair_ranks[found]
         rows, turn = np.arange(size), key
         while len(rows):
             at = agenda[rows].argmin(1)
@@ -122,12 +126,13 @@ class MergeModel:
             agenda[rows[skipped], at[skipped]] = NEVER
             r, at = rows[~skipped], at[~skipped]
             gone = after[r, at]
-            merged = self.pair_pieces[np.searchsorted(self.pairs, (ids[r, at] << 16 | ids[r, gone]).astype(np.uint32))]
+            merged = self.pair_pieces[found[r, at]]
             right, left = after[r, gone], before[r, at]
             ids[r, at], ids[r, gone], agenda[r, gone] = merged, -1, NEVER
             after[r, at], before[r, right] = right, at
-            agenda[r, at] = self.rank_pairs(merged, ids[r, right])
-            agenda[r, left] = self.rank_pairs(ids[r, left], merged)
+            found[r, at] = self.find_pairs(merged, ids[r, right])
+            found[r, left] = self.find_pairs(ids[r, left], merged)
+            agenda[r, at], agenda[r, left] = self.pair_ranks[found[r, at]], self.pair_ranks[found[r, left]]
         left = (ids >= 0) & (ids != self.none)
         ends = (4 * np.cumsum(left.sum(1))).tolist()
         data = ids[left].astype("<i4").tobytes()
@@ -186,9 +191,15 @@ class MergeModel:
             self.learn(set(chain.from_iterable(c for c, k in zip(chunked, keys) if k == key)), key, limit)
         return [b"".join(map(self.known[k].__getitem__, c)) for c, k in zip(chunked, keys)]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``, without the space put in front."""
-        return b"".join(map(self.text_of.__getitem__, ids))[1:].decode()
+    def decode(self, rows: pa.ListArray) -> list[str]:
+        """The text of each row of ids, without the space put in front; null counts as no ids."""
+        ids = rows.flatten().to_numpy()
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        # Each piece's bytes are copied from its place in `spelt` to its place in the text.
+        data = self.spelt[np.arange(sizes.sum()) + np.repeat(self.starts[ids] - ends + sizes, sizes)].tobytes()
+        cuts = np.concatenate(([0], ends))[np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])].tolist()
+        return [data[start + 1 : end].decode() for start, end in zip(cuts, cuts[1:])]
 
 
 @functools.lru_cache(4)
@@ -228,8 +239,7 @@ def decode_pieces(df: DataFrame, model: str, ids: str = "ids", result: str = "de
     """``df`` with a struct column ``result`` holding the ``text`` that the array column ``ids`` stands for."""
     data = Path(model).read_bytes()
 
-    def compute(rows: list[list[int]]) -> list[list]:
-        decode = merge_model(data, 0.0).decode
-        return [[decode(r) for r in rows]]
+    def compute(rows: pa.ListArray) -> list[list]:
+        return [merge_model(data, 0.0).decode(rows)]
 
-    return with_result(df, ids, result, "text string", compute)
+    return with_result(df, ids, result, "text string", compute, as_arrow=True)
