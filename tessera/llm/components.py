@@ -23,17 +23,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     self-links are allowed; links with a null end are dropped. No links give no rows.
     """
     a, b = links.columns
-    edges = written(links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null"), "links")
+    links = links.select(F.col(a).alias("a"), F.col(b).alias("b"))
+    edges = written(links.where("a is not null and b is not null"), "links")
     joined: list[DataFrame] = []
     while not edges.isEmpty():
         ends = edges.union(edges.select("b", "a"))
         order = F.xxhash64("b", F.lit(len(joined)))
         own = F.xxhash64("a", F.lit(len(joined)))
         nearest = ends.groupBy("a").agg(F.min(F.struct(order.alias("h"), F.col("b").alias("to"))).alias("near"))
-        step = written(
-            nearest.select(F.col("a").alias("node"), F.least("near", F.struct(own.alias("h"), F.col("a").alias("to")))["to"].alias("to")),
-            "groups",
-        )
+        chosen = F.least("near", F.struct(own.alias("h"), F.col("a").alias("to")))["to"]
+        step = written(nearest.select(F.col("a").alias("node"), chosen.alias("to")), "groups")
         joined.append(step)
         left = step.select(F.col("node").alias("a"), F.col("to").alias("left"))
         right = step.select(F.col("node").alias("b"), F.col("to").alias("right"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +59,8 @@ def count_buckets(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 if good:
                     np.add.at(target, found, 1)
         some = np.flatnonzero(raw)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(raw[some]), pa.array(target[some])], ["bucket", "raw", "target"])
+        columns = [pa.array(some), pa.array(raw[some]), pa.array(target[some])]
+        yield pa.RecordBatch.from_arrays(columns, ["bucket", "raw", "target"])
 
     counted = df.mapInArrow(count, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw"), F.sum("target"))
     raw, target = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
@@ -140,7 +140,9 @@ def resample(
     known = labels.where(F.col(quality).isin(0, 1) & F.col(key).isNotNull())
     known = known.groupBy(F.col(key).alias("key")).agg((F.min(quality) == 1).alias("good"))
     order = F.xxhash64("key", F.lit(seed))
-    known = reduce(DataFrame.union, (known.where(side).orderBy(order, "key").limit(max_labelled) for side in ("good", "not good")))
+    known = known.where("good").orderBy(order, "key").limit(max_labelled).union(
+        known.where("not good").orderBy(order, "key").limit(max_labelled)
+    )
     known = F.broadcast(written(known, "labelled"))  # at most 2 * max_labelled keys
     docs = df.select(F.col(key).alias("key"), F.col(text).alias("text")).join(known, "key", "left")
     weights = log_ratio(*count_buckets(docs.select("text", "good")))

@@ -56,7 +56,8 @@ def judge_urls(df: DataFrame, listed: DataFrame, url: str = "url") -> DataFrame:
     or one without ``://``, has an empty host and path and fits nothing. Columns of
     ``df`` with one of the four names are replaced. Every row of ``df`` stays.
     """
-    entries = listed.where("entry is not null").groupBy("entry").agg(F.max_by(F.struct("verdict", "rank"), F.struct("rank", "verdict")).alias("e"))
+    highest = F.max_by(F.struct("verdict", "rank"), F.struct("rank", "verdict"))
+    entries = listed.where("entry is not null").groupBy("entry").agg(highest.alias("e"))
     entries = written(entries.select("entry", "e.verdict", "e.rank"), "entries")
     lengths = entries.select((F.length("entry") - F.instr("entry", "/") + 1).alias("n")).distinct()
     sizes = F.array(*(F.lit(r.n) for r in lengths.collect())).cast("array<int>")  # at most the longest path
