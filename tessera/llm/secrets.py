@@ -27,7 +27,7 @@ KINDS = ("assign", "access", "hex", "novel")
 
 #: Words beside which an unexplained string is worth reporting.
 SENSITIVE = re.compile(
-    r"(?:password|passwd|passphrase|pwd|secret|token|api.?key|access.?key|private.?key|bearer"
+    r"(?:password|passwd|passphrase|pwd|secret|token|(?:api|access|private|auth|account|signing|encryption).?key|bearer"
     r"|authorization|credential|client.?id|signature|session.?id)",
     re.A | re.I,
 )
@@ -38,8 +38,11 @@ REACH = 48
 #: Characters before a candidate that it is compressed with.
 CONTEXT = 1024
 MIN_CANDIDATE = 16
-CANDIDATE_START = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{MIN_CANDIDATE}}}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]+")
+#: An equals sign parts a name from its value, or pads the value's end.
+CANDIDATE_START = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_CANDIDATE}}}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+#: Letters and digits mixed in one run; words and numbers joined by signs, as in a link, are no key.
+MIXED = re.compile(r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{8}")
 #: Added bytes per character from which a candidate is reported. Base64 text of a
 #: random key needs 0.75, hexadecimal 0.5; names made of known parts need less.
 MIN_NOVELTY = 0.7
@@ -103,16 +106,17 @@ def known_spans(text: str, lower: str) -> list[Span]:
 
 
 def novel_spans(text: str, known: list[Span], novelty: Novelty) -> list[Span]:
-    """Candidates near sensitive words, outside ``known``, that compression can't explain."""
+    """Candidates near sensitive words, outside ``known``, that compression can't explain, and later copies of them."""
     found: dict[int, Span] = {}
+    values: set[str] = set()
     for word in SENSITIVE.finditer(text):
         for begin in CANDIDATE_START.finditer(text, word.end(), word.end() + REACH + MIN_CANDIDATE):
             m = CANDIDATE.match(text, begin.start())
             start, end = m.span()
-            mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-            if start in found or not mixed or any(s.start < end and start < s.end for s in known):
+            if start in found or not MIXED.search(m[0]) or any(s.start < end and start < s.end for s in known):
                 continue
-            if novelty.per_char(text, start, end) >= MIN_NOVELTY:
+            if m[0] in values or novelty.per_char(text, start, end) >= MIN_NOVELTY:
+                values.add(m[0])
                 found[start] = Span(start, end, "novel", start)
     return list(found.values())
 
