@@ -21,6 +21,8 @@ from tessera.llm.simhash import forest
 
 #: Vectors of one tile.
 TILE = 1024
+#: Tiles that a task multiplies with the others of their label.
+BAND = 4
 #: Room for the rounding of the bound itself.
 SLACK = 1e-9
 
@@ -94,7 +96,11 @@ def vector_groups(
     dealt = sized.join(counts, by).withColumn("tile", F.pmod(F.hash("vector"), F.col("tiles")))
     # A hash deals each tile about TILE vectors, whatever the size of the label.
     tiled = written(dealt.groupBy(*by, "tile").agg(F.collect_list(F.struct("node", "copies", "vector")).alias("rows")), "tiles")
-    pairs = tiled.alias("a").join(tiled.alias("b"), by).where("a.tile <= b.tile")
+    # Each band of tiles meets the tiles from its own on under a key of its own, so a large label is shared out.
+    band = F.floor(F.col("tile") / F.lit(BAND)).cast("int")
+    left = tiled.withColumn("band", band)
+    right = tiled.withColumn("band", F.explode(F.sequence(F.lit(0), band)))
+    pairs = left.alias("a").join(right.alias("b"), [*by, "band"]).where("a.tile <= b.tile")
     pairs = pairs.select(F.col("a.rows").alias("a"), F.col("b.rows").alias("b"), F.expr("a.tile = b.tile").alias("same"))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
