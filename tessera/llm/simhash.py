@@ -233,29 +233,38 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     return found.where("a is not null").select("a", "b").union(across.select("a", "b"))
 
 
-def simhash_groups(
-    df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, radius: int = 4
-) -> DataFrame:
-    """``key, fingerprint, component_id`` of every row of ``df``.
+def group_rows(df: DataFrame, key: str, text: str, shingle: int, radius: int) -> DataFrame:
+    """``key, text_hash, print, component, component_id`` of every row of ``df``.
 
-    Texts whose ``shingle``-word fingerprints differ in ``radius`` bits or fewer are
-    linked; ``component_id`` is the smallest key reachable by links. Null and empty
-    texts have fingerprint zero and link like others. Rows that repeat a key stay,
-    each with its own fingerprint; a null key is never a group's smallest key.
+    ``component`` is a group's smallest fingerprint, ``component_id`` its smallest key.
     """
 
     def compute(texts: list[str]) -> list[list]:
         return [[fingerprint(t, shingle) for t in texts]]
 
-    hashed = with_result(df.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", "r", "print long", compute, False)
-    rows = written(hashed.select("key", F.col("r.print").alias("print")), "fingerprints")
+    texts = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    hashed = with_result(texts, "text", "r", "print long", compute, keep_column=False)
+    rows = written(hashed.select("key", "text_hash", "r.print"), "fingerprints")
     prints = written(rows.groupBy("print").agg(F.min("key").alias("low")), "prints")
     groups = written(connected_components(near_links(prints.select("print"), radius)), "groups")
     joined = prints.join(groups.withColumnRenamed("node", "print"), "print", "left")
     grouped = written(joined.select("print", "low", F.coalesce("component", "print").alias("component")), "grouped")
     smallest = grouped.groupBy("component").agg(F.min("low").alias("component_id"))
-    labels = written(grouped.join(smallest, "component").select("print", "component_id"), "labels")
-    return rows.join(labels, "print").select(
+    labels = written(grouped.join(smallest, "component").select("print", "component", "component_id"), "labels")
+    return rows.join(labels, "print")
+
+
+def simhash_groups(
+    df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, radius: int = 4
+) -> DataFrame:
+    """``key, fingerprint, component_id`` of every row of ``df``.
+
+    Texts whose ``shingle``-word fingerprints differ in ``radius`` bits or fewer are
+    linked; ``component_id`` is the smallest key reachable by links. Null and empty
+    texts have fingerprint zero and link like others. Rows that repeat a key stay,
+    each with its own fingerprint; a null key is never a group's smallest key.
+    """
+    return group_rows(df, key, text, shingle, radius).select(
         F.col("key").alias(key), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -263,15 +272,17 @@ def simhash_groups(
 def drop_near_copies(
     df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, radius: int = 4
 ) -> DataFrame:
-    """One row of each group of near-copies, the one with the smallest key; the columns of ``df``.
+    """One row of each group of near-copies, one with the group's smallest key; the columns of ``df``.
 
-    Rows with a null key are kept as they are. When several rows of a group repeat
-    its smallest key, one of them stays.
+    Rows with a null key are kept as they are. Rows that repeat a key can lie in different
+    groups, and each group keeps its own. Of several rows with a group's smallest key one stays.
     """
-    groups = simhash_groups(df.where(F.col(key).isNotNull()), key, text, shingle, radius)
-    first = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("kept_key")).distinct()
-    kept = df.join(first, F.col(key) == F.col("kept_key"), "left_semi")
-    rank = free_name(df, "rank")
-    order = Window.partitionBy(key).orderBy(text)
+    hashed, rank = free_name(df, "text_hash"), free_name(df, "rank")
+    groups = group_rows(df.where(F.col(key).isNotNull()), key, text, shingle, radius)
+    first = groups.where("key = component_id").groupBy("key", "component").agg(F.min("text_hash")).drop("component")
+    own = [free_name(df, "first_key"), free_name(df, "first_hash")]
+    same = (F.col(key) == F.col(own[0])) & (F.col(hashed) == F.col(own[1]))
+    kept = df.withColumn(hashed, F.xxhash64(text)).join(first.toDF(*own), same, "left_semi")
+    order = Window.partitionBy(key, hashed).orderBy(text)
     once = kept.withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).select(*df.columns)
     return once.union(df.where(F.col(key).isNull()))

@@ -86,14 +86,15 @@ def test_links_across_pieces_of_a_large_bucket():
 def test_one_row_of_each_group_stays(spark):
     rows = [(1, "a b c d e", "x"), (2, "a b c d e", "y"), (2, "a b c d e", "y"), (3, "other words stand here now", "z")]
     rows += [(3, "other words stand here now", "z"), (None, "a b c d e", "n")]
+    rows += [(3, "a third text under a key used before", "w"), (1, None, "v"), (4, "", "u")]
     df = spark.createDataFrame(rows, "doc_id long, text string, rank string")
     kept = simhash.drop_near_copies(df)
     assert kept.columns == df.columns
-    assert sorted((r.doc_id or 0, r.rank) for r in kept.collect()) == [(0, "n"), (1, "x"), (3, "z")]
+    assert sorted((r.doc_id or 0, r.rank) for r in kept.collect()) == [(0, "n"), (1, "v"), (1, "x"), (3, "w"), (3, "z")]
     assert simhash.drop_near_copies(df.where("false")).count() == 0
 
 
-@pytest.mark.parametrize("tile", [vectors.TILE, 7])
+@pytest.mark.parametrize("tile", [vectors.TILE, 7, 2])
 def test_vector_groups_match_brute_force(spark, monkeypatch, tile):
     monkeypatch.setattr(vectors, "TILE", tile)
     rng = np.random.default_rng(4)
