@@ -153,7 +153,8 @@ def resample(
     scored = with_result(docs, "text", "r", "log_weight double", weigh, keep_column=False)
     scored = scored.select("key", "good", F.col("r.log_weight").alias("log_weight"))
     scored = written(scored.withColumn("draw", F.col("log_weight") + temperature * gumbel(F.col("key"), seed)), "weights")
-    tried = scored.where("good is not null").select("good", "log_weight").collect()  # the labelled ones
+    labelled = scored.where("good is not null").groupBy("key", "good").agg(F.min("log_weight").alias("log_weight"))
+    tried = labelled.collect()  # one row for each labelled key, however often it stands in `df`
     good = [r.log_weight for r in tried if r.good]
     if good:
         size = scored.where(F.col("log_weight") >= best_cut(good, [r.log_weight for r in tried if not r.good])).count()
