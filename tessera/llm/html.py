@@ -46,6 +46,9 @@ FURNITURE_WORDS = set(
     contentinfo complementary dialog alert""".split()
 )
 
+#: Class names that start so tell what a page has beside the element, as in ``no-sidebar``.
+ABOUT_OTHERS = ("no-", "has-", "with-", "without-")
+
 #: Frequent words of running text in English, French, German and Spanish.
 STOP_WORDS = set(
     """a all also an and are as at be been but by can for from had has have he her his if in is it its more not of on or
@@ -89,8 +92,9 @@ def is_furniture(name: str, attributes: str, main: bool) -> bool:
         return True
     if name in ("html", "body") or name in MAIN and not attributes:
         return False
-    words = {w for m in HINTS.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
-    return bool(words & FURNITURE_WORDS)
+    names = [n for m in HINTS.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()]
+    own = " ".join(n for n in names if not n.startswith(ABOUT_OTHERS))
+    return not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", own))
 
 
 def split_blocks(html: str) -> list[Block]:
