@@ -2,7 +2,7 @@
 
 Each stage takes what the one before kept, written as Parquet, and its decisions
 take effect: rejected documents go, near-copies leave one document each, secrets
-are masked in the text. The last stage returns the packed pieces.
+are masked in the text. The last stage returns the packed pieces with their token ids.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token pieces of all documents and their places in the training sequences."""
+    """Token pieces of all documents, with their ids and their places in the training sequences."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 

@@ -231,6 +231,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def pack_documents(
     df: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY
 ) -> DataFrame:
-    """Every document of ``df`` tokenized, cut and packed; one row for each piece."""
-    pieces = token_pieces(df, tokenizer, key, text, capacity).withColumnRenamed(key, "doc_id")
+    """Every document of ``df`` tokenized, cut and packed; one row for each piece, with its token ``ids``."""
+    pieces = token_pieces(df, tokenizer, key, text, capacity, keep_ids=True).withColumnRenamed(key, "doc_id")
     return pack(written(pieces, "pieces"), capacity).withColumnRenamed("doc_id", key)

@@ -93,8 +93,9 @@ def url_check(pages: DataFrame, blocked: DataFrame) -> DataFrame:
 
 
 def token_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document tokenized and packed into sequences of 4096 tokens."""
-    return pack_documents(texts(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
+    """Every document tokenized and packed into sequences of 4096 tokens: each piece's place and checksum."""
+    packed = pack_documents(texts(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def text_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

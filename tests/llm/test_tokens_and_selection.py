@@ -115,6 +115,16 @@ def test_packed_documents_may_repeat_and_be_null(spark):
     assert sorted(r.length for r in rows) == [1, 3, 3, 5, *[16] * 6]
 
 
+def test_packed_sequences_hold_the_tokens(spark):
+    texts = ["a b", "the river, and its meadow", "c " * 40]
+    rows = pack_documents(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), WORDS, "id", capacity=16).collect()
+    own, got = Tokenizer.from_file(WORDS), {i: [] for i in range(len(texts))}
+    for r in sorted(rows, key=lambda r: (r.id, r.start)):
+        assert len(r.ids) == r.length
+        got[r.id] += r.ids
+    assert got == {i: own.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+
+
 def test_the_longest_listed_entry_decides(spark):
     entries = [("org/", "allow", 1), ("a.org/es/", "block", 1), ("a.org/es/x", "allow", 1), ("b.com/p", "block", 0), ("com/p", "allow", 1)]
     listed = spark.createDataFrame([*entries, entries[0], (None, "block", 1)], "entry string, verdict string, rank int")
