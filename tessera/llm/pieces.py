@@ -2,8 +2,8 @@
 
 Byte-pair encoding joins neighbouring pieces, best merge first, from an agenda of
 candidates. Here a keyed hash decides for each candidate whether it is skipped, so
-a text can be cut in several ways, and every way decodes to the same text. With no
-dropout the ids are the model's usual ones.
+a word is cut in other ways from place to place, and every way decodes to the same
+text. With no dropout the ids are the model's usual ones.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import functools
 import re
 from array import array
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 from zlib import crc32
 
@@ -25,8 +25,6 @@ from tessera.llm.rows import with_result
 
 SEED = 7
 DROPOUT = 0.1
-#: Texts share so many hash keys, dealt by hash of the text: a word is cut in up to so many ways.
-VARIANTS = 4
 #: Letters of most Latin alphabets.
 LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 #: Characters up to which chunks are merged side by side.
@@ -34,9 +32,19 @@ SHORT = 32
 #: The agenda's value for neighbours that have no merge, or whose merge was skipped.
 NEVER = 0xFFFFFFFF
 #: Constants of the hash that skips candidates: it mixes the key, the turn and the merge's rank.
-TURN, MIX = 0x85EBCA77, 0x9E3779B1
-#: Cut chunks that a worker remembers for each key, and as many from before; about 200 MB for all keys.
-REMEMBERED = 120_000
+TURN, MIX, REMIX = 0x85EBCA77, 0x9E3779B1, 0x85EBCA6B
+#: Chunks merged side by side at a time.
+ROWS = 8192
+#: Chunks that a worker remembers as cut without dropout, and as many from before; about 200 MB.
+REMEMBERED = 480_000
+
+
+def place_keys(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A hash key for each chunk, from its text's key and its place in the text, so that equal chunks are cut independently."""
+    mixed = keys ^ (places.astype(np.uint32) + np.uint32(1)) * np.uint32(MIX)
+    for factor in (REMIX, 0xC2B2AE35):
+        mixed = (mixed ^ mixed >> np.uint32(15)) * np.uint32(factor)
+    return mixed ^ mixed >> np.uint32(16)
 
 
 class MergeModel:
@@ -81,9 +89,9 @@ class MergeModel:
         self.pairs = np.array([*sorted(pairs), 0xFFFFFFFF], np.uint32)
         self.pair_ranks = np.array([*(pairs[p][0] for p in sorted(pairs)), NEVER], np.uint32)
         self.pair_pieces = np.array([*(pairs[p][1] for p in sorted(pairs)), size], np.int64)
-        # By key, the chunks met lately, and those met before: what is still in use moves on.
-        self.known: dict[int, dict[str, bytes]] = {}
-        self.before: dict[int, dict[str, bytes]] = {}
+        # The chunks met lately, and those met before: what is still in use moves on.
+        self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def spell(self, parts: list[str]) -> bytes:
         """Little-endian 32-bit ids of merged ``parts``; a character without a piece is spelt in bytes."""
@@ -96,12 +104,13 @@ class MergeModel:
         at = np.searchsorted(self.pairs, pair)
         return np.where(self.pairs[at] == pair, at, len(self.pairs) - 1)
 
-    def merge_short(self, chunks: list[str], key: int, limit: int) -> list[bytes]:
+    def merge_short(self, chunks: list[str], key: int | np.ndarray, limit: int) -> list[bytes]:
         """The ids of many chunks of up to ``SHORT`` characters, merged side by side.
 
         Each chunk is a row, and its agenda the row of ranks at its pieces. A round takes
         the best candidate of every row, skips it when its hash under ``key`` is below
         ``limit`` (of 2^32), and else joins the piece with the next one of its row.
+        ``key`` is one for all chunks or an array with one for each.
         """
         width, size = max(map(len, chunks)), len(chunks)
         # Two more columns, for what comes after the last piece and before the first.
@@ -115,14 +124,15 @@ class MergeModel:
         found = np.full((size, width + 2), len(self.pairs) - 1)
         found[:, : width - 1] = self.find_pairs(ids[:, : width - 1], ids[:, 1:width])
         agenda = self.pair_ranks[found]
-        rows, turn = np.arange(size), key
+        rows, turn = np.arange(size), np.full(size, key, np.uint32)
         while len(rows):
             at = agenda[rows].argmin(1)
             best = agenda[rows, at]
             some = best != NEVER
             rows, at, best = rows[some], at[some], best[some]
-            turn = turn + TURN & 0xFFFFFFFF
-            skipped = (best ^ np.uint32(turn)) * np.uint32(MIX) < limit
+            turn = turn[some] + np.uint32(TURN)
+            mixed = (best ^ turn) * np.uint32(MIX)
+            skipped = (mixed ^ mixed >> np.uint32(15)) * np.uint32(REMIX) < limit
             agenda[rows[skipped], at[skipped]] = NEVER
             r, at = rows[~skipped], at[~skipped]
             gone = after[r, at]
@@ -151,7 +161,8 @@ class MergeModel:
             if not parts[left] or right >= size or parts[left] + parts[right] != merged:
                 continue  # one side has been merged since
             turn += TURN
-            if (best ^ turn) * MIX & 0xFFFFFFFF < limit:
+            mixed = (best ^ turn) * MIX & 0xFFFFFFFF
+            if (mixed ^ mixed >> 15) * REMIX & 0xFFFFFFFF < limit:
                 continue
             parts[left], parts[right] = merged, ""
             after[left] = right = after[right]
@@ -163,33 +174,44 @@ class MergeModel:
                 heappush(agenda, (order[p], other, p))
         return [p for p in parts if p]
 
-    def learn(self, chunks: set[str], key: int, limit: int) -> None:
-        """Makes the ids of ``chunks`` known under ``key``."""
-        known = self.known.setdefault(key, {})
-        if len(known) > REMEMBERED:
-            self.before[key], self.known[key] = known, {}
-            known = self.known[key]
-        before = self.before.get(key, {})
-        new = chunks.difference(known)
-        known.update((c, before[c]) for c in new if c in before)
-        short, long_ = [], []
-        for chunk in new.difference(before):
-            (short if len(chunk) <= SHORT and self.single.issuperset(chunk) else long_).append(chunk)
-        for few in ([c for c in short if len(c) <= 10], [c for c in short if len(c) > 10]):
-            if few:
-                known.update(zip(few, self.merge_short(few, key, limit)))
-        known.update((c, self.spell(self.merge_long(list(c), key, limit))) for c in long_)
+    def merge(self, chunks: list[str], keys: np.ndarray, limit: int) -> list[bytes]:
+        """The ids of each chunk, with merges skipped under its own key."""
+        out = [b""] * len(chunks)
+        sizes = np.array([len(c) if len(c) <= SHORT and self.single.issuperset(c) else SHORT + 1 for c in chunks])
+        order = np.argsort(sizes, kind="stable")  # chunks of like length make narrow tables
+        short = order[: np.searchsorted(sizes[order], SHORT, "right")]
+        for some in (short[i : i + ROWS] for i in range(0, len(short), ROWS)):
+            for i, ids in zip(some.tolist(), self.merge_short([chunks[i] for i in some.tolist()], keys[some], limit)):
+                out[i] = ids
+        for i in order[len(short) :].tolist():
+            out[i] = self.spell(self.merge_long(list(chunks[i]), int(keys[i]), limit))
+        return out
+
+    def plain(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk with no merge skipped; each chunk is merged once."""
+        if len(self.known) > REMEMBERED:
+            self.before, self.known = self.known, {}
+        new = set(chunks).difference(self.known)
+        self.known.update((c, self.before[c]) for c in new if c in self.before)
+        first = list(new.difference(self.before))
+        self.known.update(zip(first, self.merge(first, np.zeros(len(first), np.uint32), 0)))
+        return list(map(self.known.__getitem__, chunks))
 
     def encode(self, texts: list[str], keys: list[int], dropout: float = 0.0) -> list[bytes]:
-        """Little-endian 32-bit ids of each text, with merges skipped under its key.
+        """Little-endian 32-bit ids of each text, with merges skipped under its key and each chunk's place.
 
         Like the model, it puts a space in front of a text. An empty text has no ids.
         """
-        limit = int(dropout * (1 << 32))
         chunked = [self.chunks.findall(" " + text) if text else [] for text in texts]
-        for key in set(keys):
-            self.learn(set(chain.from_iterable(c for c, k in zip(chunked, keys) if k == key)), key, limit)
-        return [b"".join(map(self.known[k].__getitem__, c)) for c, k in zip(chunked, keys)]
+        chunks, sizes = list(chain.from_iterable(chunked)), [len(c) for c in chunked]
+        if dropout:
+            ends = np.cumsum(sizes)
+            place = np.arange(len(chunks)) - np.repeat(ends - sizes, sizes)
+            found = self.merge(chunks, place_keys(np.repeat(np.array(keys, np.uint32), sizes), place), int(dropout * (1 << 32)))
+        else:
+            found = self.plain(chunks)
+        rest = iter(found)
+        return [b"".join(islice(rest, n)) for n in sizes]
 
     def decode(self, rows: pa.ListArray) -> list[str]:
         """The text of each row of ids, without the space put in front; null counts as no ids."""
@@ -203,8 +225,8 @@ class MergeModel:
 
 
 @functools.lru_cache(4)
-def merge_model(model: bytes, dropout: float) -> MergeModel:
-    """The model, kept by the Python worker between tasks. What it remembers holds for one ``dropout``."""
+def merge_model(model: bytes) -> MergeModel:
+    """The model, kept by the Python worker between tasks."""
     return MergeModel(model)
 
 
@@ -215,7 +237,6 @@ def encode_pieces(
     result: str = "pieces",
     dropout: float = DROPOUT,
     seed: int = SEED,
-    variants: int = VARIANTS,
     keep_text: bool = True,
 ) -> DataFrame:
     """``df`` with a struct column ``result`` holding the ``ids`` of each text.
@@ -226,9 +247,7 @@ def encode_pieces(
     data = Path(model).read_bytes()
 
     def compute(texts: list[str]) -> list[pa.Array]:
-        keys = [crc32(b"%d" % seed, crc32(b"%d" % v)) for v in range(variants)]
-        drawn = [keys[crc32(t.encode(), seed) % variants] for t in texts]
-        found = merge_model(data, dropout).encode(texts, drawn, dropout)
+        found = merge_model(data).encode(texts, [crc32(t.encode(), seed) for t in texts], dropout)
         ends = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
         return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))]
 
@@ -240,6 +259,6 @@ def decode_pieces(df: DataFrame, model: str, ids: str = "ids", result: str = "de
     data = Path(model).read_bytes()
 
     def compute(rows: pa.ListArray) -> list[list]:
-        return [merge_model(data, 0.0).decode(rows)]
+        return [merge_model(data).decode(rows)]
 
     return with_result(df, ids, result, "text string", compute, as_arrow=True)

@@ -67,6 +67,24 @@ def test_pieces_with_dropout_vary_and_decode_to_the_text(spark):
     assert {r.id: r.ids for r in again} == {r.id: r.ids for r in rows}
 
 
+def test_each_occurrence_of_a_word_is_cut_on_its_own():
+    with open(PIECES, "rb") as file:
+        model = MergeModel(file.read())
+    places = 4000
+    ids = np.frombuffer(model.encode(["meadow " * places], [5], 0.1)[0], "<i4").tolist()
+    words: list[list[int]] = []
+    for i in ids:
+        piece = model.spelt[model.starts[i] : model.starts[i] + model.sizes[i]].tobytes()
+        if piece.startswith(b" "):
+            words.append([])
+        words[-1].append(i)
+    ways = {tuple(w) for w in words[:places]}
+    assert len(ways) > 4
+    again = sum(a == b for a, b in zip(words, words[1:])) / places
+    shares = [sum(tuple(w) == way for w in words[:places]) / places for way in ways]
+    assert abs(again - sum(s * s for s in shares)) < 0.05  # neighbours are alike no more often than by chance
+
+
 def test_token_pieces_are_the_tokenizers_ids(spark):
     texts = [*TEXTS, "word, " * 50]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
