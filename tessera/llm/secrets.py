@@ -38,8 +38,10 @@ REACH = 48
 #: Characters before a candidate that it is compressed with.
 CONTEXT = 1024
 MIN_CANDIDATE = 16
+#: Characters from which a copy of a secret found elsewhere in the text is reported.
+MIN_COPY = 8
 #: An equals sign parts a name from its value, or pads the value's end.
-CANDIDATE_START = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_CANDIDATE}}}")
+CANDIDATE_START = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_COPY}}}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 #: Letters and digits mixed in one run; words and numbers joined by signs, as in a link, are no key.
 MIXED = re.compile(r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{8}")
@@ -106,16 +108,20 @@ def known_spans(text: str, lower: str) -> list[Span]:
 
 
 def novel_spans(text: str, known: list[Span], novelty: Novelty) -> list[Span]:
-    """Candidates near sensitive words, outside ``known``, that compression can't explain, and later copies of them."""
+    """Candidates near sensitive words, outside ``known``, that compression can't explain.
+
+    A copy of a secret costs little to compress, so copies of known and earlier ones are looked up.
+    """
     found: dict[int, Span] = {}
-    values: set[str] = set()
+    values = {m[0] for s in known for m in CANDIDATE.finditer(text, s.value, s.end)}
     for word in SENSITIVE.finditer(text):
-        for begin in CANDIDATE_START.finditer(text, word.end(), word.end() + REACH + MIN_CANDIDATE):
+        for begin in CANDIDATE_START.finditer(text, word.end(), word.end() + REACH + MIN_COPY):
             m = CANDIDATE.match(text, begin.start())
             start, end = m.span()
             if start in found or not MIXED.search(m[0]) or any(s.start < end and start < s.end for s in known):
                 continue
-            if m[0] in values or novelty.per_char(text, start, end) >= MIN_NOVELTY:
+            new = m[0] not in values and end - start >= MIN_CANDIDATE and novelty.per_char(text, start, end) >= MIN_NOVELTY
+            if new or m[0] in values:
                 values.add(m[0])
                 found[start] = Span(start, end, "novel", start)
     return list(found.values())
