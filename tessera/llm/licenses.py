@@ -18,6 +18,25 @@ from tessera.llm.rows import with_result
 #: Phrases whose places are counted, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+#: The parts of the BSD licenses; clauses may be numbered.
+BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met: <<any 2>> Redistributions of source code must retain the above copyright notice, this
+list of conditions and the following disclaimer. <<any 2>> Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+provided with the distribution."""
+BSD_ADVERTISING = """<<any 2>> All advertising materials mentioning features or use of this software must display the
+following <<opt>>acknowledgement<</opt>> <<opt>>acknowledgment<</opt>>: This product includes software developed by
+<<any 30>>"""
+BSD_NAMES = """<<any 2>> <<opt>>Neither the <<opt>>name<</opt>> <<opt>>names<</opt>> of <<any 20>> nor the names of <<any 20>> may be used<</opt>>
+<<opt>>The <<opt>>name<</opt>> <<opt>>names<</opt>> of <<any 20>> may not be used<</opt>> to endorse or promote products derived from this
+software without specific prior written permission."""
+BSD_END = """THIS SOFTWARE IS PROVIDED BY <<any 20>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED
+TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
+<<any 20>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT
+LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 TEMPLATES = {
     "apache-2.0": "Licensed under the Apache License <<opt>>Version<</opt>> 2.0",
     "cc-by-nc": "<<opt>>Creative Commons<</opt>> CC BY NC <<any 2>>",
@@ -31,15 +50,21 @@ documentation files (the "Software"), to deal in the Software without restrictio
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
 persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice <<opt>>(including the next paragraph)<</opt>> shall be included in all copies or substantial
-portions of the Software.""",
+portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND <<opt>>NONINFRINGEMENT<</opt>>
+<<opt>>NON-INFRINGEMENT<</opt>>. IN NO EVENT SHALL <<any 20>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER
+IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+DEALINGS IN THE SOFTWARE.""",
     "isc": """Permission to use, copy, modify, and<<opt>>/or<</opt>> distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all
-copies.""",
-    "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
-the following conditions are met: <<any 2>> Redistributions of source code must retain the above copyright notice, this
-list of conditions and the following disclaimer. <<any 2>> Redistributions in binary form must reproduce the above
-copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
-provided with the distribution.""",
+copies. THE SOFTWARE IS PROVIDED "AS IS" AND <<any 20>> <<opt>>DISCLAIMS<</opt>> <<opt>>DISCLAIM<</opt>> ALL WARRANTIES
+WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
+<<any 20>> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM
+LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
+CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "bsd-2-clause": f"{BSD_START} {BSD_END}",
+    "bsd-3-clause": f"{BSD_START} {BSD_NAMES} {BSD_END}",
+    "bsd-4-clause": f"{BSD_START} {BSD_ADVERTISING} {BSD_NAMES} {BSD_END}",
 }
 
 #: Bytes of a word become themselves, lower-cased; all others become spaces.
