@@ -48,6 +48,13 @@ FURNITURE_WORDS = set(
 
 #: Class names that start so tell what a page has beside the element, as in ``no-sidebar``.
 ABOUT_OTHERS = ("no-", "has-", "with-", "without-")
+#: Class names of whole layouts, which hold the content together with a sidebar.
+LAYOUTS = set(
+    """content-sidebar content-sidebar-wrap sidebar-content sidebar-content-wrap content-sidebar-sidebar
+    sidebar-content-sidebar sidebar-sidebar-content""".split()
+)
+#: Class names of what is itself made of articles beside the main one: comments and related pages.
+BESIDE = re.compile(r"(?:div-)?(?:comments?|disqus|related|repl(?:y|ies)|respond)(?![a-z]|-(?:open|closed|on|off)\b)")
 
 #: Frequent words of running text in English, French, German and Spanish.
 STOP_WORDS = set(
@@ -66,16 +73,29 @@ MIN_STOP_WORDS = 0.2
 MAX_LINKS = 0.5
 
 
+@dataclass
+class Mark:
+    """An element that is page furniture by its class, id or role, unless it turns out to hold the main text."""
+
+    beside: bool  # comments or related pages, which may be articles
+    holds: bool = True
+
+
 @dataclass
 class Block:
     """A run of text between block tags."""
 
     main: bool
-    furniture: bool
+    fixed: bool
+    marks: tuple[Mark, ...]
     parts: list[str] = field(default_factory=list)
     linked: int = 0  # characters inside links
     text: str = ""
 
+    @property
+    def furniture(self) -> bool:
+        return self.fixed or any(m.holds for m in self.marks)
+
 
 @dataclass
 class Element:
@@ -83,24 +103,46 @@ class Element:
 
     name: str
     main: bool
-    furniture: bool
+    fixed: bool  # page furniture by the name of an element
+    marks: tuple[Mark, ...]
 
 
-def is_furniture(name: str, attributes: str, main: bool) -> bool:
-    """Whether an element is page furniture by its name or its class, id or role."""
-    if name in FURNITURE or name == "header" and not main:
-        return True
-    if name in ("html", "body") or name in MAIN and not attributes:
-        return False
+def furniture_mark(name: str, attributes: str) -> Mark | None:
+    """A mark when an element's class, id or role has a word for page furniture."""
+    if name in ("html", "body"):
+        return None
     names = [n for m in HINTS.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()]
-    own = " ".join(n for n in names if not n.startswith(ABOUT_OTHERS))
-    return not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", own))
+    own = [n for n in names if not n.startswith(ABOUT_OTHERS) and n not in LAYOUTS]
+    if FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", " ".join(own))):
+        return None
+    return Mark(any(BESIDE.match(n) for n in own))
+
+
+def opened(name: str, attributes: str, open_: list[Element]) -> Element:
+    """The new element inside those of ``open_``.
+
+    Class words alone don't discard ``main`` or an article, nor what holds them. Articles
+    in an article, and those among comments or related pages, are not the page's own.
+    """
+    above = open_[-1]
+    main = above.main or name in MAIN
+    fixed = above.fixed or name in FURNITURE or name == "header" and not main
+    mark = furniture_mark(name, attributes)
+    marks = (*above.marks, mark) if mark else above.marks
+    if name == "main" and not fixed:
+        for m in marks:
+            m.holds = False
+    elif name == "article" and not fixed and not any(m.beside and m.holds for m in marks):
+        if not any(e.name == "article" for e in open_):
+            for m in marks:
+                m.holds = False
+    return Element(name, main, fixed, marks)
 
 
 def split_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, character references decoded, white space squeezed; none empty."""
-    blocks = [Block(False, False)]
-    open_ = [Element("", False, False)]
+    blocks = [Block(False, False, ())]
+    open_ = [Element("", False, False, ())]
     links = breaks = at = 0
 
     def add(text: str) -> None:
@@ -109,7 +151,7 @@ def split_blocks(html: str) -> list[Block]:
             blocks[-1].linked += len(text) if links else 0
 
     def fresh() -> None:
-        blocks.append(Block(open_[-1].main, open_[-1].furniture))
+        blocks.append(Block(open_[-1].main, open_[-1].fixed, open_[-1].marks))
 
     while m := MARKUP.search(html, at):
         add(html[at : m.start()])
@@ -138,9 +180,7 @@ def split_blocks(html: str) -> list[Block]:
         elif name in BLOCKS or HINTS.search(m[3]):
             if open_[-1].name in CLOSES.get(name, ()):
                 open_.pop()
-            above = open_[-1]
-            main = above.main or name in MAIN
-            open_.append(Element(name, main, above.furniture or is_furniture(name, m[3], main)))
+            open_.append(opened(name, m[3], open_))
             fresh()
     add(html[at:])
     for block in blocks:
