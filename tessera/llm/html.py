@@ -2,7 +2,8 @@
 
 The first pass labels what is clear: blocks in menus, notices or other page
 furniture and blocks made of links are out; blocks in the article, and long ones
-with the stop words of running text, are in. The second pass gives each
+with the stop words of running text, are in. In languages whose stop words aren't
+listed every long block without many links is in. The second pass gives each
 short, undecided block the label of the nearest decided one.
 """
 
@@ -56,6 +57,9 @@ LAYOUTS = set(
 #: Class names of what is itself made of articles beside the main one: comments and related pages.
 BESIDE = re.compile(r"(?:div-)?(?:comments?|disqus|related|repl(?:y|ies)|respond)(?![a-z]|-(?:open|closed|on|off)\b)")
 
+#: The language that a page declares, and those whose stop words are listed.
+LANGUAGE = re.compile(r"""<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", re.I)
+LISTED = {"en", "fr", "de", "es"}
 #: Frequent words of running text in English, French, German and Spanish.
 STOP_WORDS = set(
     """a all also an and are as at be been but by can for from had has have he her his if in is it its more not of on or
@@ -67,7 +71,7 @@ STOP_WORDS = set(
     al como con del el ella ellos era esta este fue ha han las lo los más mi muy no o para pero por sin sobre su sus también
     una y ya""".split()
 )
-#: Characters from which a block can be decided by its stop words alone.
+#: Characters from which a block can be decided by itself.
 LONG = 140
 MIN_STOP_WORDS = 0.2
 MAX_LINKS = 0.5
@@ -188,8 +192,29 @@ def split_blocks(html: str) -> list[Block]:
     return [b for b in blocks if b.text]
 
 
-def first_pass(block: Block, has_main: bool) -> bool | None:
-    """True for main text, False for the rest, None when undecided."""
+def stop_share(text: str) -> float:
+    """The share of stop words among the words of ``text``."""
+    words = re.findall(r"\w+", text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def in_listed_language(html: str, blocks: list[Block]) -> bool:
+    """Whether stop words can tell running text on this page.
+
+    Its text decides, since many pages declare the language of their template; but a
+    page that declares another language may share some stop words with the listed ones.
+    """
+    declared = LANGUAGE.search(html)
+    if declared and declared[1].lower() not in LISTED:
+        return False
+    texts = [b.text for b in blocks if not b.furniture and b.linked <= MAX_LINKS * len(b.text)]
+    if any(len(t) >= LONG and stop_share(t) >= MIN_STOP_WORDS for t in texts):
+        return True
+    return stop_share(" ".join(texts)) >= (MIN_STOP_WORDS / 2 if declared else MIN_STOP_WORDS)
+
+
+def first_pass(block: Block, has_main: bool, listed: bool) -> bool | None:
+    """True for main text, False for the rest, None when undecided. ``listed``: the page's stop words are known."""
     if block.furniture or has_main and not block.main:
         return False
     many_links = block.linked > MAX_LINKS * len(block.text)
@@ -199,8 +224,7 @@ def first_pass(block: Block, has_main: bool) -> bool | None:
         return False
     if len(block.text) < LONG:
         return None
-    words = re.findall(r"\w+", block.text.lower())
-    return sum(w in STOP_WORDS for w in words) >= MIN_STOP_WORDS * len(words)
+    return not listed or stop_share(block.text) >= MIN_STOP_WORDS
 
 
 def second_pass(labels: list[bool | None]) -> list[bool]:
@@ -219,7 +243,8 @@ def main_text(html: str) -> str:
     """The main text of a page, blocks parted by an empty line; empty when there is none."""
     blocks = split_blocks(html)
     has_main = any(b.main and not b.furniture for b in blocks)
-    labels = second_pass([first_pass(b, has_main) for b in blocks])
+    listed = not has_main and in_listed_language(html, blocks)
+    labels = second_pass([first_pass(b, has_main, listed) for b in blocks])
     return "\n\n".join(b.text for b, good in zip(blocks, labels) if good)
 
 
