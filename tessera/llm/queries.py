@@ -19,8 +19,10 @@ from tessera.llm.pieces import decode_pieces, encode_pieces
 from tessera.llm.quality import judge_quality
 from tessera.llm.secrets import scan_secrets
 from tessera.llm.simhash import simhash_groups
+from tessera.llm.token_files import read_tokens, write_tokens
 from tessera.llm.urls import judge_urls
 from tessera.llm.vectors import vector_groups
+from tessera.session import output_dir
 from tessera.sources.tables import read_table
 
 #: Listed prefixes of the URL filter, with their verdicts.
@@ -107,3 +109,10 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_text(pages, keep_html=False).select("page_id", "url", "main.*")
+
+
+def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids written to binary files and read back: place, number and checksum."""
+    path = output_dir(spark, "tokens")
+    write_tokens(texts(spark, data_dir), path, tokenizer_file("byte_bpe_50k.json"))
+    return read_tokens(spark, path, keep_ids=False)
