@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.llm.html import extract_text
 from tessera.llm.importance import resample
 from tessera.llm.licenses import scan_licenses
+from tessera.llm.manifest import leaf_hash, prove_rows
 from tessera.llm.packing import pack_documents
 from tessera.llm.pieces import decode_pieces, encode_pieces
 from tessera.llm.quality import judge_quality
@@ -116,3 +117,13 @@ def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_dir(spark, "tokens")
     write_tokens(texts(spark, data_dir), path, tokenizer_file("byte_bpe_50k.json"))
     return read_tokens(spark, path, keep_ids=False)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents by language, checked against documents of which every seventh or so has changed."""
+    docs = read_table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changes = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    n_chars = F.when(changes, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaf, changed = (leaf_hash(*(n if f == "n_chars" else F.col(f) for f in fields)) for n in (F.col("n_chars"), n_chars))
+    return prove_rows(docs, leaf, F.when(changes, changed).otherwise(leaf))
