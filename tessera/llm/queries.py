@@ -17,6 +17,7 @@ from tessera.llm.licenses import scan_licenses
 from tessera.llm.manifest import leaf_hash, prove_rows
 from tessera.llm.packing import pack_documents
 from tessera.llm.pieces import decode_pieces, encode_pieces
+from tessera.llm.prefixes import prefix_tree
 from tessera.llm.quality import judge_quality
 from tessera.llm.secrets import scan_secrets
 from tessera.llm.simhash import simhash_groups
@@ -127,3 +128,10 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     n_chars = F.when(changes, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
     leaf, changed = (leaf_hash(*(n if f == "n_chars" else F.col(f) for f in fields)) for n in (F.col("n_chars"), n_chars))
     return prove_rows(docs, leaf, F.when(changes, changed).otherwise(leaf))
+
+
+def shared_beginnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefix tree of all conversations, each begun with up to three turns of the first of its twenty."""
+    conv = F.col("conv_id")
+    head = F.crc32(conv.cast("string").cast("binary")) % 4
+    return prefix_tree(read_table(spark, data_dir, "conversations"), conv - F.pmod(conv, F.lit(20)), head, longest_head=3)
