@@ -55,8 +55,8 @@ def test_shared_beginnings(spark):
 
 
 def test_conversations_of_missing_ids_and_none_at_all(spark):
-    df = spark.createDataFrame([(None, 1, "user", "lost", None), (12, 0, "user", "gone", None)], FIELDS)
-    (root,) = tree(df)  # 12 takes two turns from 10, which is not there
-    assert (root.conv_id, root.depth, root.parent_conv_id, root.n_convs, root.n_leaves) == (12, 0, None, 1, 1)
-    assert root.ends_sha256 == sha256(b"12").hexdigest()
+    df = spark.createDataFrame([(None, 1, "user", "lost", None), (11, 0, "user", "gone", None)], FIELDS)
+    (root,) = tree(df)  # 11 takes two turns from 10, which is not there
+    assert (root.conv_id, root.depth, root.parent_conv_id, root.n_convs, root.n_leaves) == (11, 0, None, 1, 1)
+    assert root.ends_sha256 == sha256(b"11").hexdigest()
     assert tree(df.where("false")) == []
