@@ -25,6 +25,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from pathlib import Path
+from struct import pack
 from typing import NamedTuple
 
 import numpy as np
@@ -45,8 +46,8 @@ FITTING = 90
 #: Ids from which a file is closed; it holds more only when its last document is longer.
 FILE_IDS = 1 << 22
 END_ID = 0
-#: Chunks of text in each of the two generations whose ids a worker remembers; about 400 MB in all.
-REMEMBERED = 1_300_000
+#: Chunks of text in each of the two generations whose ids a worker remembers; about 300 MB in all.
+REMEMBERED = 900_000
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: The tokenizer always cuts between a letter and a sign or digit, and around a single line feed.
 CUT = re.compile(rf"(?<=[{LATIN}])(?=[!-@\[-`{{-~])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
@@ -67,13 +68,13 @@ class WordIds:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, encoded whole."""
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
     def learn(self, chunks: set[str]) -> None:
         """Remembers the ids of ``chunks``; None where white space beside a space changes the tokenizer's cuts."""
         self.known.update([(c, self.older[c]) for c in chunks if c in self.older])
         chunks = chunks.difference(self.known)
-        cuts = {c: CUT.split(c) for c in chunks if c and not c[1:2].isspace() and not c[-1].isspace()}
+        cuts = {c: [c] if c[1:].isalpha() else CUT.split(c) for c in chunks if c and not c[1:2].isspace() and not c[-1].isspace()}
         if len(cuts) < len(chunks):
             self.known.update(dict.fromkeys(chunks))
         new = list({p for cut in cuts.values() for p in cut}.difference(self.known))
@@ -100,17 +101,25 @@ def word_ids(model: str) -> WordIds:
     return WordIds(model)
 
 
+def cell(width: int) -> np.dtype:
+    """The smallest type that holds ``width`` bits; half of them make half the work."""
+    return np.dtype("u1" if width <= 8 else "<u2" if width <= 16 else "<u4")
+
+
 def pack_bits(values: np.ndarray, width: int) -> np.ndarray:
-    """The low ``width`` bits of each 32-bit value, row by row without gaps."""
-    bits = np.unpackbits(values.astype("<u4").view(np.uint8).reshape(*values.shape, 4), axis=2, bitorder="little")
-    return np.packbits(bits[:, :, :width].reshape(len(values), -1), axis=1, bitorder="little")
+    """The low ``width`` bits of each value, row by row without gaps."""
+    kind = cell(width)
+    bits = np.unpackbits(values.astype(kind).reshape(-1).view(np.uint8), bitorder="little")
+    kept = bits.reshape(-1, 8 * kind.itemsize)[:, :width]
+    return np.packbits(kept.reshape(-1), bitorder="little").reshape(len(values), -1)
 
 
 def unpack_bits(packed: np.ndarray, width: int) -> np.ndarray:
     """The rows of ``BLOCK`` values that :func:`pack_bits` packed at ``width``."""
-    bits = np.zeros((len(packed), BLOCK, 32), np.uint8)
-    bits[:, :, :width] = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(packed), BLOCK, width)
-    return np.packbits(bits, axis=2, bitorder="little").view("<u4")[:, :, 0]
+    kind = cell(width)
+    bits = np.zeros((len(packed) * BLOCK, 8 * kind.itemsize), np.uint8)
+    bits[:, :width] = np.unpackbits(packed.reshape(-1), bitorder="little").reshape(-1, width) if width else 0
+    return np.packbits(bits.reshape(-1), bitorder="little").view(kind).reshape(-1, BLOCK)
 
 
 def pack_blocks(ids: np.ndarray) -> list[bytes]:
