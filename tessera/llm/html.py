@@ -1,17 +1,19 @@
 """Main text of web pages by two passes over their blocks.
 
 The first pass labels what is clear: blocks in menus, notices or other page
-furniture and blocks made of links are out; blocks in the article, and long ones
-with the stop words of running text, are in. In languages whose stop words aren't
-listed every long block without many links is in. The second pass gives each
-short, undecided block the label of the nearest decided one.
+furniture and long blocks made of links are out; long ones with the stop words of
+running text are in. In languages whose stop words aren't listed every long block
+without many links is in. The second pass gives each short, undecided block the label
+of the nearest decided one. Where a page marks its article, both look at the article's blocks only.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -25,7 +27,7 @@ MARKUP = re.compile(
 HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements whose content is not text of the page.
-UNSEEN = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "textarea", "title"}
+UNSEEN = {"script", "style", "noscript", "template", "svg", "annotation", "annotation-xml", "iframe", "object", "canvas", "textarea", "title"}
 #: Elements that are page furniture, with all they hold.
 FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "head", "menu", "datalist", "fieldset"}
 MAIN = {"article", "main"}
@@ -79,11 +81,23 @@ MAX_LINKS = 0.5
 
 @dataclass
 class Mark:
-    """An element that is page furniture by its class, id or role, unless it turns out to hold the main text."""
+    """An element that is page furniture by its class, id or role, unless it turns out to hold the main text.
 
-    beside: bool  # comments or related pages, which may be articles
+    What it holds has its mark or an inner one. An element around the main text is around all that lies
+    outside of it too, so the innermost mark decides.
+    """
+
+    beside: bool  # in comments or related pages, which may be articles
+    outer: Mark | None
     holds: bool = True
 
+    def release(self) -> None:
+        """The main text is in here: neither this nor what lies around it is furniture."""
+        mark: Mark | None = self
+        while mark and mark.holds:  # outside a released mark all are
+            mark.holds = False
+            mark = mark.outer
+
 
 @dataclass
 class Block:
@@ -91,62 +105,65 @@ class Block:
 
     main: bool
     fixed: bool
-    marks: tuple[Mark, ...]
+    mark: Mark | None
     parts: list[str] = field(default_factory=list)
     linked: int = 0  # characters inside links
     text: str = ""
 
     @property
     def furniture(self) -> bool:
-        return self.fixed or any(m.holds for m in self.marks)
+        return self.fixed or self.mark is not None and self.mark.holds
 
+    @property
+    def many_links(self) -> bool:
+        return self.linked > MAX_LINKS * len(self.text)
 
-@dataclass
-class Element:
-    """An open element and what it passes on to the text it holds."""
+
+class Element(NamedTuple):
+    """An open block element and what it passes on to the text it holds."""
 
     name: str
     main: bool
     fixed: bool  # page furniture by the name of an element
-    marks: tuple[Mark, ...]
+    mark: Mark | None
 
 
-def furniture_mark(name: str, attributes: str) -> Mark | None:
-    """A mark when an element's class, id or role has a word for page furniture."""
+def furniture_mark(name: str, attributes: str, outer: Mark | None) -> Mark | None:
+    """A new mark when an element's class, id or role has a word for page furniture, else the one around it."""
     if name in ("html", "body"):
-        return None
+        return outer
     names = [n for m in HINTS.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()]
     own = [n for n in names if not n.startswith(ABOUT_OTHERS) and n not in LAYOUTS]
     if FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", " ".join(own))):
-        return None
-    return Mark(any(BESIDE.match(n) for n in own))
+        return outer
+    inside = outer is not None and outer.holds and outer.beside
+    return Mark(inside or any(BESIDE.match(n) for n in own), outer)
 
 
-def opened(name: str, attributes: str, open_: list[Element]) -> Element:
-    """The new element inside those of ``open_``.
+def opened(name: str, attributes: str, above: Element, in_article: bool) -> Element:
+    """The new element inside ``above``.
 
     Class words alone don't discard ``main`` or an article, nor what holds them. Articles
     in an article, and those among comments or related pages, are not the page's own.
     """
-    above = open_[-1]
     main = above.main or name in MAIN
     fixed = above.fixed or name in FURNITURE or name == "header" and not main
-    mark = furniture_mark(name, attributes)
-    marks = (*above.marks, mark) if mark else above.marks
-    if name == "main" and not fixed:
-        for m in marks:
-            m.holds = False
-    elif name == "article" and not fixed and not any(m.beside and m.holds for m in marks):
-        if not any(e.name == "article" for e in open_):
-            for m in marks:
-                m.holds = False
-    return Element(name, main, fixed, marks)
+    mark = furniture_mark(name, attributes, above.mark)
+    if mark and not fixed:
+        own_article = name == "article" and not in_article and not (mark.beside and mark.holds)
+        if name == "main" or own_article:
+            mark.release()
+    return Element(name, main, fixed, mark)
 
 
 def split_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order, character references decoded, white space squeezed; none empty."""
-    blocks = [Block(False, False, ())]
-    open_ = [Element("", False, False, ())]
+    """The blocks of a page in order, character references decoded, white space squeezed; none empty.
+
+    Only block elements part blocks and can be furniture; what is marked up within a sentence stays in it.
+    """
+    blocks = [Block(False, False, None)]
+    open_ = [Element("", False, False, None)]
+    names: Counter[str] = Counter()  # open elements by name
     links = breaks = at = 0
 
     def add(text: str) -> None:
@@ -155,7 +172,7 @@ def split_blocks(html: str) -> list[Block]:
             blocks[-1].linked += len(text) if links else 0
 
     def fresh() -> None:
-        blocks.append(Block(open_[-1].main, open_[-1].fixed, open_[-1].marks))
+        blocks.append(Block(*open_[-1][1:]))
 
     while m := MARKUP.search(html, at):
         add(html[at : m.start()])
@@ -169,22 +186,25 @@ def split_blocks(html: str) -> list[Block]:
                 fresh()
         elif name == "a":
             links = 0 if m[1] else 1
-        elif m[1]:
-            if any(e.name == name for e in open_):
-                while open_.pop().name != name:
-                    pass
-            if name in BLOCKS:
-                fresh()
-        elif name in UNSEEN:
+        elif name in UNSEEN and not m[1]:
             end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
+        elif name not in BLOCKS:
+            continue
+        elif m[1]:
+            while names[name]:
+                closed = open_.pop().name
+                names[closed] -= 1
+                if closed == name:
+                    break
+            fresh()
         elif name in VOID:
-            if name in BLOCKS:
-                fresh()
-        elif name in BLOCKS or HINTS.search(m[3]):
+            fresh()
+        else:
             if open_[-1].name in CLOSES.get(name, ()):
-                open_.pop()
-            open_.append(opened(name, m[3], open_))
+                names[open_.pop().name] -= 1
+            open_.append(opened(name, m[3], open_[-1], names["article"] > 0))
+            names[name] += 1
             fresh()
     add(html[at:])
     for block in blocks:
@@ -207,24 +227,26 @@ def in_listed_language(html: str, blocks: list[Block]) -> bool:
     declared = LANGUAGE.search(html)
     if declared and declared[1].lower() not in LISTED:
         return False
-    texts = [b.text for b in blocks if not b.furniture and b.linked <= MAX_LINKS * len(b.text)]
+    texts = [b.text for b in blocks if not b.furniture and not b.many_links]
     if any(len(t) >= LONG and stop_share(t) >= MIN_STOP_WORDS for t in texts):
         return True
     return stop_share(" ".join(texts)) >= (MIN_STOP_WORDS / 2 if declared else MIN_STOP_WORDS)
 
 
-def first_pass(block: Block, has_main: bool, listed: bool) -> bool | None:
-    """True for main text, False for the rest, None when undecided. ``listed``: the page's stop words are known."""
-    if block.furniture or has_main and not block.main:
-        return False
-    many_links = block.linked > MAX_LINKS * len(block.text)
-    if block.main:
-        return None if many_links else True
-    if many_links:
+def first_pass(block: Block, listed: bool) -> bool | None:
+    """True for main text, False for the rest, None when undecided. ``listed``: the page's stop words are known.
+
+    Long blocks decide: running text has stop words, lists of links have many links. In an
+    article only lists without running text are out; other long blocks follow their neighbours.
+    """
+    if block.furniture:
         return False
     if len(block.text) < LONG:
-        return None
-    return not listed or stop_share(block.text) >= MIN_STOP_WORDS
+        return False if block.many_links and not block.main else None
+    running = stop_share(block.text) >= MIN_STOP_WORDS if listed else not block.many_links
+    if block.many_links:
+        return None if block.main and running else False
+    return True if running else None if block.main else False
 
 
 def second_pass(labels: list[bool | None]) -> list[bool]:
@@ -240,12 +262,15 @@ def second_pass(labels: list[bool | None]) -> list[bool]:
 
 
 def main_text(html: str) -> str:
-    """The main text of a page, blocks parted by an empty line; empty when there is none."""
+    """The main text of a page, blocks parted by an empty line; empty when there is none.
+
+    With an article or ``main`` on the page only its blocks count, and decide about each other.
+    """
     blocks = split_blocks(html)
-    has_main = any(b.main and not b.furniture for b in blocks)
-    listed = not has_main and in_listed_language(html, blocks)
-    labels = second_pass([first_pass(b, has_main, listed) for b in blocks])
-    return "\n\n".join(b.text for b, good in zip(blocks, labels) if good)
+    listed = in_listed_language(html, blocks)
+    own = [b for b in blocks if b.main and not b.furniture]
+    labels = second_pass([first_pass(b, listed) for b in own or blocks])
+    return "\n\n".join(b.text for b, good in zip(own or blocks, labels) if good)
 
 
 def extract_text(df: DataFrame, html: str = "html", result: str = "main", keep_html: bool = True) -> DataFrame:
