@@ -1,7 +1,7 @@
 """Secrets in text: known forms, and strings near sensitive words that nothing around them explains.
 
 A candidate beside a word such as ``key`` or ``auth`` is compressed together with
-the text before it, by zstandard primed with a dictionary of common identifiers.
+the text around it, by zstandard primed with a dictionary of common identifiers.
 The bytes it adds measure how new it is: an identifier or a word used before
 costs little, a random key costs nearly its length.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from typing import NamedTuple
 
 import zstandard
@@ -35,16 +36,24 @@ SENSITIVE = re.compile(
 SENSITIVE_PARTS = ("pass", "pwd", "secret", "token", "key", "bearer", "authoriz", "credential", "client", "signature", "session")
 #: Characters after a sensitive word in which a candidate may start.
 REACH = 48
-#: Characters before a candidate that it is compressed with.
-CONTEXT = 1024
+#: Characters on each side of a candidate that it is compressed with.
+CONTEXT = 512
 MIN_CANDIDATE = 16
 #: Characters from which a copy of a secret found elsewhere in the text is reported.
 MIN_COPY = 8
-#: An equals sign parts a name from its value, or pads the value's end.
+#: An equals sign parts a name from its value, or pads the value's end. Dots join the parts of a token.
 CANDIDATE_START = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_COPY}}}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]+(?:\.[A-Za-z0-9+/_-]+)*={0,2}")
 #: Letters and digits mixed in one run; words and numbers joined by signs, as in a link, are no key.
 MIXED = re.compile(r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{8}")
+#: Where the kind of character changes within a run. A random key with signs in it changes often, names seldom.
+CHANGE = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])")
+CHARS_PER_CHANGE = 6
+#: A private key's lines up to the closing mark, or as far as they go.
+KEY_BLOCK = re.compile(
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----\s*+"
+    r"(?:((?>(?:[^-]|-(?!----))*))-----END|([A-Za-z0-9+/=]+(?:[ \t\r]*\n[ \t]*[A-Za-z0-9+/=]+)*))"
+)
 #: Added bytes per character from which a candidate is reported. Base64 text of a
 #: random key needs 0.75, hexadecimal 0.5; names made of known parts need less.
 MIN_NOVELTY = 0.7
@@ -85,17 +94,38 @@ class Span(NamedTuple):
 
 
 class Novelty:
-    """Marginal compressed bytes of a string after its context."""
+    """Marginal compressed bytes of a string in its surroundings."""
 
     def __init__(self, identifiers: str = IDENTIFIERS) -> None:
         primed = zstandard.ZstdCompressionDict(identifiers.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.squeeze = zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False).compress
 
     def per_char(self, text: str, start: int, end: int) -> float:
-        """Bytes that ``text[start:end]`` adds to the compressed context, per character."""
-        before = text[max(0, start - CONTEXT) : start].encode()
-        added = len(self.squeeze(before + text[start:end].encode())) - len(self.squeeze(before))
-        return added / (end - start)
+        """Bytes that ``text[start:end]`` adds to the text on both sides, compressed, per character.
+
+        Later copies explain nothing: they may be the same secret.
+        """
+        own = text[start:end]
+        around = text[end : end + CONTEXT].replace(own, "") + text[max(0, start - CONTEXT) : start]
+        return (len(self.squeeze((around + own).encode())) - len(self.squeeze(around.encode()))) / len(own)
+
+
+class Covered:
+    """Places that spans already cover, for quick tests of overlap."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for s in sorted(spans):
+            if self.ends and s.start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], s.end)
+            else:
+                self.starts.append(s.start)
+                self.ends.append(s.end)
+
+    def meets(self, start: int, end: int) -> bool:
+        at = bisect_left(self.starts, end)  # the last that begins before ``end`` reaches furthest
+        return at > 0 and self.ends[at - 1] > start
 
 
 def known_spans(text: str, lower: str) -> list[Span]:
@@ -107,24 +137,37 @@ def known_spans(text: str, lower: str) -> list[Span]:
     return spans
 
 
+def looks_random(word: str) -> bool:
+    return bool(MIXED.search(word)) or len(CHANGE.findall(word)) * CHARS_PER_CHANGE >= len(word)
+
+
 def novel_spans(text: str, known: list[Span], novelty: Novelty) -> list[Span]:
     """Candidates near sensitive words, outside ``known``, that compression can't explain.
 
     A copy of a secret costs little to compress, so copies of known and earlier ones are looked up.
     """
-    found: dict[int, Span] = {}
+    found: list[Span] = []
+    for m in KEY_BLOCK.finditer(text):
+        body = m[1] or m[2] or ""
+        start = m.start(1 if m[1] is not None else 2)
+        end = start + len(body.rstrip())
+        if end - start >= MIN_CANDIDATE and novelty.per_char(text, start, end) >= MIN_NOVELTY:
+            found.append(Span(start, end, "novel", start))
+    covered = Covered(known + found)
     values = {m[0] for s in known for m in CANDIDATE.finditer(text, s.value, s.end)}
+    seen = 0  # up to here candidates have been looked at
     for word in SENSITIVE.finditer(text):
-        for begin in CANDIDATE_START.finditer(text, word.end(), word.end() + REACH + MIN_COPY):
+        for begin in CANDIDATE_START.finditer(text, max(seen, word.end()), word.end() + REACH + MIN_COPY):
+            if begin.start() < seen:
+                continue
             m = CANDIDATE.match(text, begin.start())
-            start, end = m.span()
-            if start in found or not MIXED.search(m[0]) or any(s.start < end and start < s.end for s in known):
+            start, seen = m.span()
+            if covered.meets(start, seen) or not looks_random(m[0]):
                 continue
-            new = m[0] not in values and end - start >= MIN_CANDIDATE and novelty.per_char(text, start, end) >= MIN_NOVELTY
-            if new or m[0] in values:
+            if m[0] in values or seen - start >= MIN_CANDIDATE and novelty.per_char(text, start, seen) >= MIN_NOVELTY:
                 values.add(m[0])
-                found[start] = Span(start, end, "novel", start)
-    return list(found.values())
+                found.append(Span(start, seen, "novel", start))
+    return found
 
 
 def find_spans(text: str, novelty: Novelty) -> list[Span]:
