@@ -81,19 +81,9 @@ def quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_check(pages: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Verdict on every page's URL: by ``URL_RULES``, else ``block`` when one of the URLs in ``blocked`` (``entry``) fits."""
-    rules = pages.sparkSession.createDataFrame(list(URL_RULES.items()), "entry string, verdict string")
-    blocked = blocked.select("entry", F.lit("block").alias("verdict"), F.lit(0).alias("rank"))
-    judged = judge_urls(pages.select("page_id", "url"), rules.withColumn("rank", F.lit(1)).union(blocked))
-    ruled = F.col("rule").isin(*URL_RULES)
-    return judged.select(
-        "page_id",
-        "host",
-        "path",
-        F.when(ruled, F.col("rule")).alias("rule"),
-        F.coalesce("verdict", F.lit("allow")).alias("verdict"),
-        F.when(~ruled, F.col("rule")).alias("blocked_url"),
-    )
+    """Verdict on every page's URL: by ``URL_RULES``, else ``block`` when it is one of the URLs in ``blocked``."""
+    judged = judge_urls(pages.select("page_id", "url"), URL_RULES, blocked)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
 
 
 def token_packing(spark: SparkSession, data_dir: str) -> DataFrame:

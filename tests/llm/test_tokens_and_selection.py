@@ -143,27 +143,41 @@ def test_packed_sequences_hold_the_tokens(spark):
     assert got == {i: own.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
 
 
-def test_the_longest_listed_entry_decides(spark):
-    entries = [("org/", "allow", 1), ("a.org/es/", "block", 1), ("a.org/es/x", "allow", 1), ("b.com/p", "block", 0), ("com/p", "allow", 1)]
-    listed = spark.createDataFrame([*entries, entries[0], (None, "block", 1)], "entry string, verdict string, rank int")
+def test_the_longest_rule_decides(spark):
+    rules = {"org/": "allow", "a.org/es/": "block", "a.org/es/x": "allow", "com/p": "allow"}
     want = {
         "https://A.org/es/page?x=/es/x": ("a.org", "/es/page", "a.org/es/", "block"),
         "http://sub.a.org/es/xy#f": ("sub.a.org", "/es/xy", "a.org/es/x", "allow"),
         "http://ba.org/es/x": ("ba.org", "/es/x", "org/", "allow"),
         "http://org/": ("org", "/", "org/", "allow"),
-        "http://a.org": ("a.org", "", None, None),
+        "http://a.org": ("a.org", "", None, "allow"),
         "http://b.com/page": ("b.com", "/page", "com/p", "allow"),
-        "http://b.com/q://c.org/": ("b.com", "/q://c.org/", None, None),
-        "no scheme.org/": ("", "", None, None),
-        "": ("", "", None, None),
-        None: ("", "", None, None),
+        "http://b.com/q://c.org/": ("b.com", "/q://c.org/", None, "block"),
+        "no scheme.org/": ("", "", None, "allow"),
+        "": ("", "", None, "allow"),
+        None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(u, 1) for u in want] + [("http://org/", 2)], "url string, hit int")
-    rows = judge_urls(pages, listed).collect()
+    blocked = spark.createDataFrame([("http://b.com/page",), ("b.com/q://c.org",), (None,), ("",)], "url string")
+    rows = judge_urls(pages, rules, blocked).collect()
     assert len(rows) == len(want) + 1
     for r in rows:
         assert (r.host, r.path, r.rule, r.verdict) == want[r.url]
-    assert judge_urls(pages, listed.where("false")).where("rule is not null").count() == 0
+    assert judge_urls(pages, {}, blocked.where("false")).where("rule is not null or listed").count() == 0
+    assert judge_urls(pages.where("false"), rules, blocked).collect() == []
+
+
+def test_a_blocked_url_is_found_whole_and_in_any_spelling(spark):
+    blocked = ["http://a.com/en/907", "b.com/x%7ey?q=1#top", "https://c.com/%C3%A9%2f/", "d.com"]
+    same = """https://A.com:443/en/907 http://me@a.com./en/907/#x http://a.com:80/%65n/907 https://b.com/x~y?q=1
+    http://c.com/%c3%a9%2F http://d.com/ http://d.com:""".split()
+    other = """http://a.com/en/9071 http://a.com/en/90 http://a.com:8080/en/907 http://sub.a.com/en/907 http://a.com/en/907?x=1
+    http://b.com/x~y http://c.com/%C3%A9/ http://d.com/? http://d.com/%zz a.com/en/907""".split()
+    many = [f"http://e{i}.com/{i}" for i in range(500)]
+    pages = spark.createDataFrame([(u,) for u in [*same, *other, *many[:50], *(m + "0" for m in many)]], "url string")
+    listed = spark.createDataFrame([(u,) for u in [*blocked, *many]], "entry string")
+    got = {r.url for r in judge_urls(pages, {}, listed).where("listed and verdict = 'block'").collect()}
+    assert got == {*same, *many[:50]} | {m + "0" for m in many}.intersection(many) | {"http://d.com/?"}
 
 
 def made_up_documents(n: int) -> list:
