@@ -37,8 +37,8 @@ REMEMBERED = 1_000_000
 SINGLE_SIGN = re.compile(r"(?<=[a-z])(?=[,.](?:[ \n]|$))")
 #: Beyond these characters letters may combine, and lower case may depend on what is around.
 COMBINING = re.compile("[^\0-\u02ff]")
-#: Pieces of one length are ranked in this many groups, so that a very common length is shared out.
-RANK_GROUPS = 256
+#: Tokens of equally long pieces that one task ranks; a common length is shared out over as many groups as it fills.
+GROUP_TOKENS = 1 << 22
 
 
 class ChunkIds:
@@ -207,15 +207,23 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset")
     order = [F.col(f"row.{c}") for c in pieces.columns if c in ("doc_id", "piece", "ids_crc32", "start")] or [F.lit(0)]
     rows = pieces.select(F.struct("*").alias("row"), "length")
-    grouped = rows.withColumn("rank_group", F.pmod(F.xxhash64(*order), F.lit(RANK_GROUPS)).cast("int"))
-    sizes = grouped.groupBy("length", "rank_group").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("length").orderBy("rank_group")  # at most RANK_GROUPS rows a length
+    shared = pieces.where(F.col("length") < capacity)
+    counts = {r["length"]: r["count"] for r in shared.groupBy("length").count().collect()}  # at most `capacity` rows
+    plan = plan_packing(counts, capacity)
+
+    full = rows.where(F.col("length") == capacity)  # fills a sequence alone, after those of the plan
+    alone = F.monotonically_increasing_id() + F.lit(int(plan.sequence.max(initial=-1)) + 1 + max(counts.values(), default=0))
+    full = full.select("row.*", alone.alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+
+    groups = [(length, -(-n * length // GROUP_TOKENS)) for length, n in counts.items()]
+    groups = pieces.sparkSession.createDataFrame(groups, "length long, groups long")
+    dealt = rows.join(F.broadcast(groups), "length")
+    dealt = dealt.withColumn("rank_group", F.pmod(F.xxhash64(*order), F.col("groups"))).drop("groups")
+    sizes = dealt.groupBy("length", "rank_group").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("length").orderBy("rank_group")  # a row for each group
     sizes = written(sizes.withColumn("before", F.sum("n").over(before) - F.col("n")), "sizes")
-    totals = sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()  # at most `capacity` rows
-    plan = plan_packing({r["length"]: r["n"] for r in totals}, capacity)
-
     own = Window.partitionBy("length", "rank_group").orderBy(*order)
-    ranked = grouped.join(sizes.drop("n"), ["length", "rank_group"])
+    ranked = dealt.join(sizes.drop("n"), ["length", "rank_group"])
     ranked = ranked.select("row", "length", (F.col("before") + F.row_number().over(own) - 1).alias("rank"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +233,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["row", "sequence_id", "offset"])
 
     schema = ranked.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    return ranked.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
+    return ranked.mapInArrow(place, schema).select("row.*", "sequence_id", "offset").union(full)
 
 
 def pack_documents(

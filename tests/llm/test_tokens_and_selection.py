@@ -228,3 +228,14 @@ def test_empty_tables_and_clashing_columns(spark):
         assert scan(df.where("false")).count() == 0
     pieces = spark.createDataFrame([(1, 4, "x", 9), (2, 3, "y", 9)], "rank int, length long, row string, offset int")
     assert sorted((r.rank, r.row, r.offset) for r in pack(pieces, 8).collect()) == [(1, "x", 0), (2, "y", 4)]
+
+
+def test_common_lengths_are_shared_out_by_their_count(spark, monkeypatch):
+    monkeypatch.setattr("tessera.llm.packing.GROUP_TOKENS", 1000)
+    df = spark.range(9000).selectExpr("id doc_id", "0 piece", "if(id % 3 = 0, 10, 4L) length")
+    packed = pack(df, 10)
+    assert check_packed(packed.collect(), 10) == 3000 + 3000  # the full ones, and the others by twos
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    parts = packed.where("length = 4").select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(r["count"] for r in parts) < 6000  # no task ranks all pieces of the most common length
