@@ -24,6 +24,8 @@ from tessera.llm.rows import free_name, with_result, written
 SEED = 42
 #: Fingerprints of one bucket that are compared in one go; larger buckets are cut into pieces.
 PIECE = 4096
+#: Pieces of a bucket that a task compares with those after them.
+BAND = 4
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 ONE = np.uint64(1)
 
@@ -184,7 +186,7 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     ``prints`` has one column of distinct 64-bit fingerprints. Of the links inside
     a bucket only a spanning forest is returned, so a dense group of n
     fingerprints gives about n links, not n². A bucket of more than ``PIECE``
-    fingerprints is cut into pieces, whose pairs are compared in tasks of their own.
+    fingerprints is cut into pieces, whose pairs are shared out by bands of ``BAND`` pieces.
     """
     (name,) = prints.columns
     cuts = [round(64 * i / (radius + 2)) for i in range(radius + 3)]
@@ -227,8 +229,11 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
 
     found = written(sorted_.mapInArrow(compare, FOUND), "near")
     pieces = found.where("piece is not null").select("key", "piece", "prints")
-    others = pieces.select("key", F.col("piece").alias("other"), F.col("prints").alias("others"))
-    pairs = pieces.join(others, "key").where("piece < other").select("prints", "others")
+    # Each band of pieces meets those from its own on under a key of its own, so a large bucket is shared out.
+    band = F.floor(F.col("piece") / F.lit(BAND)).cast("int")
+    others = pieces.select("key", F.col("piece").alias("other"), F.col("prints").alias("others"), band.alias("last"))
+    others = others.withColumn("band", F.explode(F.sequence(F.lit(0), "last")))
+    pairs = pieces.withColumn("band", band).join(others, ["key", "band"]).where("piece < other").select("prints", "others")
     across = pairs.mapInArrow(compare_pieces, FOUND)
     return found.where("a is not null").select("a", "b").union(across.select("a", "b"))
 
