@@ -37,14 +37,51 @@ LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR P
 CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
 ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+#: The six Creative Commons licenses: parts of the short name and of the one written out.
+CREATIVE_COMMONS = {
+    "cc-by": ("", ""),
+    "cc-by-sa": ("SA", "ShareAlike"),
+    "cc-by-nc": ("NC", "NonCommercial"),
+    "cc-by-nc-sa": ("NC SA", "NonCommercial ShareAlike"),
+    "cc-by-nd": ("ND", "NoDerivatives"),
+    "cc-by-nc-nd": ("NC ND", "NonCommercial NoDerivatives"),
+}
+#: A version may be named or not; only versions of one or two numbers follow.
+CC_VERSION = "".join(f"<<opt>>{version}<</opt>>" for version in ("1.0", "2.0", "2.5", "3.0", "4.0"))
+
+
+def gnu_forms(name: str, short: str, version: str) -> tuple[str, ...]:
+    """Notices of a version of a GNU license, and the short names."""
+    notice = f"""under the <<opt>>terms of the<</opt>> {name} <<opt>>as published by the Free Software Foundation<</opt>>
+    <<opt>>either<</opt>> version {version}"""
+    return notice, f"{name} <<opt>>version<</opt>> <<opt>>v<</opt>> {version}", f"{short} <<opt>>v<</opt>> {version}", f"{short}v{version}"
+
+
+#: By label one or more forms of its wording.
 TEMPLATES = {
-    "apache-2.0": "Licensed under the Apache License <<opt>>Version<</opt>> 2.0",
-    "cc-by-nc": "<<opt>>Creative Commons<</opt>> CC BY NC <<any 2>>",
-    "cc-by-sa": "<<opt>>Creative Commons<</opt>> CC BY SA <<any 2>>",
-    "gpl-notice": "under the <<opt>>terms of the<</opt>> GNU General Public License <<opt>>as published by the Free "
-    "Software Foundation<</opt>> <<opt>>either<</opt>> version",
+    "apache-2.0": "Apache License <<opt>>Version<</opt>> 2.0",
+    "mpl-2.0": "Mozilla Public License <<opt>>version<</opt>> <<opt>>v<</opt>> 2.0",
+    "gpl-2.0": gnu_forms("GNU General Public License", "GPL", "2"),
+    "gpl-3.0": gnu_forms("GNU General Public License", "GPL", "3"),
+    "lgpl-2.1": gnu_forms("GNU Lesser General Public License", "LGPL", "2.1"),
+    "lgpl-3.0": gnu_forms("GNU Lesser General Public License", "LGPL", "3"),
+    "gpl-notice": "under the <<opt>>terms of the<</opt>> GNU General Public License",
     "lgpl-notice": "under the <<opt>>terms of the<</opt>> GNU Lesser General Public License",
     "mit-notice": "under the <<opt>>terms of the<</opt>> MIT License",
+    **{
+        label: (f"CC BY {short} {CC_VERSION}", f"Creative Commons Attribution {written} {CC_VERSION}")
+        for label, (short, written) in CREATIVE_COMMONS.items()
+    },
+    "unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+purpose, commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author or
+authors of this software dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this software under
+copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
     "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -67,6 +104,9 @@ CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
     "bsd-4-clause": f"{BSD_START} {BSD_ADVERTISING} {BSD_NAMES} {BSD_END}",
 }
 
+#: A line that names the license by its identifier, or several joined by AND, OR and WITH.
+IDENTIFIER_LINE = re.compile(r"SPDX-License-Identifier:[ \t]*\(?([A-Za-z0-9.+-]+(?:[ \t()]+(?:AND|OR|WITH)[ \t(]+[A-Za-z0-9.+-]+)*)")
+
 #: Bytes of a word become themselves, lower-cased; all others become spaces.
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -156,40 +196,53 @@ def places(joined: bytes, phrase: bytes) -> list[int]:
     return found
 
 
+def longest(matches: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Of the matches that start at one word the longest: ``CC BY-NC-SA`` is another license than ``CC BY-NC``."""
+    ends: dict[int, int] = {}
+    for _, at, end in matches:
+        ends[at] = max(end, ends.get(at, 0))
+    return sorted({m for m in matches if m[2] == ends[m[1]]}, key=lambda m: (m[1], m[0]))
+
+
 def scan_licenses(
     df: DataFrame,
     text: str = "text",
     result: str = "license",
     phrases: dict[str, str] = PHRASES,
-    templates: dict[str, str] = TEMPLATES,
+    templates: dict[str, str | tuple[str, ...]] = TEMPLATES,
     keep_text: bool = True,
 ) -> DataFrame:
     """``df`` with a struct column ``result``: phrase places, labels and score of each text.
 
     ``labels`` joins the labels of phrases and of templates whose wording matches.
-    ``score`` is 1 when a template matches, 0.5 when only a phrase does, else 0.
-    ``matches`` lists each template match as ``label:first_word:end_word``.
+    Identifiers in a line for them are labels too, in lower case. ``score`` is 1 when a template matches or a
+    license is identified, 0.5 when only a phrase is found, else 0. ``matches`` lists each template match as
+    ``label:first_word:end_word``; of those that start together the longest counts.
     A null or empty text has no words, no labels and score 0.
     """
     plain = {p.encode(): label for p, label in phrases.items()}
 
     def compute(texts: list[str]) -> list[list]:
-        automata = {label: compile_template(t) for label, t in templates.items()}
+        forms = [(label, f) for label, own in templates.items() for f in ((own,) if isinstance(own, str) else own)]
+        automata = [(label, compile_template(f)) for label, f in forms]
         out: list[list] = [[] for _ in range(8)]
         for t in texts:
             words = split_words(t)
             joined = b" " + b" ".join(words) + b" "
             base = {p: places(joined, p) for p in plain if p in joined}
             starts = [at for found in base.values() for at in found]
+            named = IDENTIFIER_LINE.findall(t) if "SPDX-" in t else []
             matches = [
                 (label, at, end)
-                for label, automaton in automata.items()
+                for label, automaton in automata
                 if automaton.opening in joined
                 for at in places(joined, automaton.opening)
                 if (end := automaton.match(words, at)) is not None
             ]
+            matches = longest(matches)
             base_labels = {plain[p] for p, found in base.items() if found}
             labels = base_labels | {label for label, *_ in matches}
+            labels |= {n.lower() for line in named for n in re.split(r"[ \t()]+(?:AND|OR|WITH)[ \t(]+", line)}
             row = (
                 len(words),
                 len(starts),
@@ -197,7 +250,7 @@ def scan_licenses(
                 max(starts, default=None),
                 ",".join(sorted(base_labels)),
                 ",".join(sorted(labels)),
-                1.0 if matches else 0.5 if starts else 0.0,
+                1.0 if matches or named else 0.5 if starts else 0.0,
                 [f"{label}:{at}:{end}" for label, at, end in matches],
             )
             for column, value in zip(out, row):
