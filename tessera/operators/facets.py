@@ -358,8 +358,12 @@ def theme_reach(
     rid = F.struct(*_record_key_cols(records, keys)).alias("_rid")
     mentions = records.select(rid, F.explode(pairs).alias("p")).select("_rid", "p.facet", "p.label")
     themes = _groups(label_groups, "theme").select("facet", "label", F.col("group_name").alias("theme"))
-    matched = mentions.join(themes, ["facet", "label"], "left").select("_rid", "theme").distinct()
-    counts = matched.groupBy("theme").agg(F.count(F.lit(1)).alias("n"))
+    joined = mentions.join(themes, ["facet", "label"], "left").where("label is null or theme is not null")
+    # The marker rows (null label) only count records: without the record's key they add up before the shuffle.
+    matched = joined.groupBy(F.when(F.col("label").isNotNull(), F.col("_rid")).alias("_rid"), "theme")
+    matched = matched.agg(F.count(F.lit(1)).alias("rows"))
+    n = F.when(F.col("theme").isNull(), F.col("rows")).otherwise(1)  # a record counts once per theme
+    counts = matched.groupBy("theme").agg(F.sum(n).alias("n"))
     every = themes.select("theme").distinct()
     joined = counts.join(every.withColumn("_known", F.lit(True)), "theme", "full")
     joined = joined.withColumn("_records", _marker_total(F.col("theme").isNull()))

@@ -25,7 +25,7 @@ from tessera.operators import history as H
 from tessera.operators import listing as L
 from tessera.operators import reconcile as CR
 from tessera.operators import records as R
-from tessera.plans.exports import run_catalogue_report
+from tessera.plans.exports import FACET_FIELDS, run_catalogue_report
 from tessera.rules import Rules
 from tessera.session import output_dir
 from tessera.sources.tables import read_rules, read_spread, read_table
@@ -52,37 +52,38 @@ def details(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.detail_captures(responses(spark, data_dir))
 
 
-def run_parse_responses(responses_df: DataFrame, out: str) -> dict[str, str]:
-    """Write the responses that parsing sets aside (failed status, no body, not
-    JSON) with their status and reason to ``out/set_aside``.
+PARSED_SCHEMA = (
+    "crawl_id string, url string, page_offset bigint, status int, fetched_at timestamp, kind string, doc string,"
+    " reason string, usable boolean"
+)
+
 
-    The usable responses are not copied: :func:`parse_responses` returns them
-    as a view over ``responses``.
+def run_parse_responses(responses_df: DataFrame, out: str) -> str:
+    """Parse every response once and write the usable ones apart from those set aside
+    (failed status, no body, not JSON), with status and reason, to ``out/responses``, which is returned.
     """
-    path = f"{out}/set_aside"
-    L.failed_responses(responses_df).write.mode("errorifexists").parquet(path)
-    return {"set_aside": path}
+    path = f"{out}/responses"
+    labelled = L.label_responses(responses_df).withColumn("usable", F.col("reason").isNull())
+    labelled.write.mode("errorifexists").partitionBy("usable").parquet(path)
+    return path
 
 
-SET_ASIDE_SCHEMA = (
-    "crawl_id string, url string, page_offset bigint, status int, fetched_at timestamp, reason string"
-)
+def read_parsed(spark: SparkSession, path: str) -> DataFrame:
+    """The usable responses that :func:`run_parse_responses` wrote, decoded."""
+    return spark.read.schema(PARSED_SCHEMA).parquet(path).where("usable").select(*L.PARSED_COLUMNS)
 
 
-def read_set_aside(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+def read_set_aside(spark: SparkSession, path: str) -> DataFrame:
     """The responses set aside by :func:`run_parse_responses`, with status and reason."""
-    return spark.read.schema(SET_ASIDE_SCHEMA).parquet(paths["set_aside"])
+    return spark.read.schema(PARSED_SCHEMA).parquet(path).where("not usable").select(*L.SET_ASIDE_COLUMNS)
 
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """``crawl_id, url, page_offset, fetched_at, kind, doc``: usable responses, decoded.
 
-    The responses set aside (failed status, no body, not JSON) are written
-    first, with their status.
+    The responses set aside (failed status, no body, not JSON) are written beside them, with their status.
     """
-    resp = responses(spark, data_dir)
-    run_parse_responses(resp, output_dir(spark, "parse_responses"))
-    return L.parse_responses(resp)
+    return read_parsed(spark, run_parse_responses(responses(spark, data_dir), output_dir(spark, "parse_responses")))
 
 
 def listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,7 +413,7 @@ def label_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     resp = responses(spark, data_dir).join(chosen, "crawl_id", "left_semi")
     selected = all_crawls.join(chosen, "crawl_id", "left_semi")
     rules = read_rules(spark, data_dir)
-    labelled = R.label_rejects(pruned_records(resp, selected, rules), rules, doc="record").select(
+    labelled = R.label_rejects(pruned_records(resp, selected, rules), rules, doc="record", read=FACET_FIELDS).select(
         "crawl_id", "seq", "id", F.col("reason").alias("reject_reason"), "record"
     )
     paths = {"cleaned": f"{output_dir(spark, 'label_trend')}/cleaned", "run": new_run()}

@@ -161,9 +161,9 @@ def test_parse_responses_sets_aside_the_rest(spark, world):
     data_dir, _, _ = world
     from tessera.session import output_dir
 
-    paths = C.run_parse_responses(C.responses(spark, data_dir), output_dir(spark, "parse_test"))
-    parsed = C.parse_responses(spark, data_dir).count()
-    aside = C.read_set_aside(spark, paths)
+    path = C.run_parse_responses(C.responses(spark, data_dir), output_dir(spark, "parse_test"))
+    parsed = C.read_parsed(spark, path).count()
+    aside = C.read_set_aside(spark, path)
     raw = duck_rows(
         "select count(*) filter (where status >= 400) as failed, count(*) as total from responses", data_dir
     ).iloc[0]
