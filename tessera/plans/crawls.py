@@ -20,9 +20,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.functions import json as J
 from tessera.operators import changes as CH
+from tessera.operators import companies as CO
+from tessera.operators import drift as D
 from tessera.operators import facets as FA
 from tessera.operators import history as H
 from tessera.operators import listing as L
+from tessera.operators import pacing as PA
 from tessera.operators import reconcile as CR
 from tessera.operators import records as R
 from tessera.plans.exports import FACET_FIELDS, run_catalogue_report
@@ -531,6 +534,21 @@ def institution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return FA.institution_report(latest_catalogue(spark, data_dir))
 
 
+def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id, company, ids, matched_on``: startups of the current catalogue that are one company."""
+    return CO.company_groups(latest_catalogue(spark, data_dir))
+
+
+def crawl_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``load, requests, throttled, pct, recovered``: how often requests were throttled at each rate."""
+    return PA.crawl_pacing(responses(spark, data_dir))
+
+
+def field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, type, captures, first_seen, last_seen, handling``: every field of the captured details."""
+    return D.field_drift(L.answered_details(responses(spark, data_dir)), read_rules(spark, data_dir))
+
+
 def captured_details(responses_df: DataFrame, rules: Rules) -> DataFrame:
     """``id, crawl_id, fetched_at, body, record``: every usable detail capture, cleaned for its tracked values."""
     cleaned = R.label_rejects(catalogue_candidates(responses_df), rules, doc="body", read=H.TRACKED_FIELDS)
