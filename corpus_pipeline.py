@@ -13,10 +13,9 @@ from tessera.llm.importance import keep_selected
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality import keep_good
 from tessera.llm.queries import tokenizer_file
-from tessera.llm.rows import written
 from tessera.llm.secrets import redact_secrets
 from tessera.llm.simhash import drop_near_copies
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, written
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
