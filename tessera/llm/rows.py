@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from tessera.session import output_dir
-
 #: Rows that are held as Python objects at a time.
 ROWS = 256
 
@@ -65,14 +63,3 @@ def with_result(
 
     schema = StructType([*kept, StructField(result, kind)])
     return df.mapInArrow(run, schema)
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    Cuts the lineage: later steps read the files, so a lost executor costs only
-    the step it was running.
-    """
-    path = output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -34,7 +34,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.rows import ROWS, written
+from tessera.llm.rows import ROWS
+from tessera.sources.tables import written
 
 MAGIC = b"tkn1"
 HEADER = np.dtype([("magic", "S4"), ("docs", "<u4"), ("part", "<u4"), ("blocks", "<u4"), ("start", "<u8"), ("ids", "<u8")])

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tessera.llm.rows import free_name, written
+from tessera.llm.rows import free_name
+from tessera.sources.tables import written
 
 #: Listed URLs for each block of 256 bits: about one false hit in a hundred.
 URLS_PER_BLOCK = 21
