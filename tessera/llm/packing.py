@@ -20,6 +20,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
+from struct import pack as pack_numbers
 from typing import NamedTuple
 
 import numpy as np
@@ -42,22 +43,49 @@ COMBINING = re.compile("[^\0-\u02ff]")
 GROUP_TOKENS = 1 << 22
 
 
+class WordEncoder:
+    """Ids of many words from one call, about half the work of one call for each.
+
+    ``mark`` is how the tokens begin, or with ``at_end`` end, that begin or end a word.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, glue: str, mark: str, at_end: bool) -> None:
+        self.tokenizer, self.glue, self.at_end = tokenizer, glue, at_end
+        tokens = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
+        self.edge = np.array([t.endswith(mark) if at_end else t.startswith(mark) for t in tokens])
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Little-endian 32-bit ids of each text, encoded by itself."""
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [pack_numbers(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
+
+    def encode_words(self, texts: list[str]) -> dict[str, bytes]:
+        """The same by text; those of letters only are encoded together."""
+        lead = 0 if self.glue else 1  # words bring the space before them
+        words = [t for t in texts if t[lead:].isalpha() and (self.glue or t[0] == " ")]
+        ids = np.array(self.tokenizer.encode_batch_fast([self.glue.join(words)], add_special_tokens=False)[0].ids, "<u4")
+        edges = np.flatnonzero(self.edge[ids]) if len(ids) else ids
+        if len(edges) != len(words):  # letters that the tokenizer takes for signs
+            return dict(zip(texts, self.encode(texts)))
+        cuts = [0, *(4 * edges + 4).tolist()] if self.at_end else [*(4 * edges).tolist(), 4 * len(ids)]
+        data = ids.tobytes()
+        known = {w: data[a:b] for w, a, b in zip(words, cuts, cuts[1:])}
+        others = [t for t in texts if t not in known]
+        return known | dict(zip(others, self.encode(others)))
+
+
 class ChunkIds:
     """Token ids by chunk between spaces, for tokenizers that drop white space; each chunk is tokenized once."""
 
     def __init__(self, model: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
-        self.tokenizer = Tokenizer.from_str(model)
+        self.encoder = WordEncoder(Tokenizer.from_str(model), " ", "</w>", at_end=True)
+        self.encode = self.encoder.encode
         self.known: dict[str, bytes] = {}
         a, b, both, large, sign, signed = self.encode(["it's", "3rd", "it's 3rd\n it's", "IT'S", ",", "it's,"])
         self.by_chunk = both == a + b + a
         self.folds_case = large == a and signed == a + sign
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text, encoded whole."""
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
     def ids(self, text: str) -> bytes:
         """Little-endian 32-bit ids of ``text``."""
         if not self.by_chunk:
@@ -69,7 +97,7 @@ class ChunkIds:
         if new:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known = {c: self.known[c] for c in set(chunks).intersection(self.known)}
-            self.known.update(zip(new, self.encode(new)))
+            self.known.update(self.encoder.encode_words(new))
         return b"".join(map(self.known.__getitem__, chunks))
 
 

@@ -25,7 +25,6 @@ import zlib
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from pathlib import Path
-from struct import pack
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
+from tessera.llm.packing import WordEncoder
 from tessera.llm.rows import ROWS
 from tessera.sources.tables import written
 
@@ -59,18 +59,15 @@ class WordIds:
 
     def __init__(self, model: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are text
+        tokenizer = Tokenizer.from_str(model)
+        tokenizer.encode_special_tokens = True  # their names in a text are text
+        self.encoder = WordEncoder(tokenizer, "", "Ġ", at_end=False)
+        self.encode = self.encoder.encode
         self.known: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
         *parts, whole = self.encode(["it", "'s", " 3rd", " a", ",", "\n", "B", "2,", "it's 3rd a,\nB2,"])
         self.by_chunk = whole == b"".join(parts)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text, encoded whole."""
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
-
     def learn(self, chunks: set[str]) -> None:
         """Remembers the ids of ``chunks``; None where white space beside a space changes the tokenizer's cuts."""
         self.known.update([(c, self.older[c]) for c in chunks if c in self.older])
@@ -79,7 +76,7 @@ class WordIds:
         if len(cuts) < len(chunks):
             self.known.update(dict.fromkeys(chunks))
         new = list({p for cut in cuts.values() for p in cut}.difference(self.known))
-        self.known.update(zip(new, self.encode(new)))
+        self.known.update(self.encoder.encode_words(new))
         self.known.update((c, b"".join([self.known[p] for p in cut])) for c, cut in cuts.items() if len(cut) > 1)
 
     def ids(self, text: str) -> bytes:
