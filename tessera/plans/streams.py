@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import output_dir
-from tessera.sources.tables import read_rules
+from tessera.sources.tables import read_rules, table_path
 from tessera.streaming.responses import (
     detail_table,
     fetch_count_table,
@@ -21,11 +21,16 @@ from tessera.streaming.responses import (
 )
 
 
+def _arriving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``responses`` table as a stream, whether it is one file or a folder of files."""
+    return response_stream(spark, table_path(data_dir, "{responses}"))  # a pattern: Spark streams no path of a single file
+
+
 def stream_detail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """``crawl_id, url, id, fetched_at, record``: details ingested from the response stream."""
     out = output_dir(spark, "stream_detail_ingest")
     query = start_detail_ingest(
-        response_stream(spark, data_dir, "responses.parquet"),
+        _arriving(spark, data_dir),
         read_rules(spark, data_dir),
         f"{out}/table",
         f"{out}/checkpoint",

@@ -221,6 +221,18 @@ def test_label_trend(spark, world):
     assert got == want
 
 
+@pytest.mark.parametrize("job", [S.stream_detail_ingest])
+def test_streams_read_a_table_of_several_files(spark, world, job):
+    from tessera.session import output_dir
+
+    data_dir, _, _ = world
+    several = output_dir(spark, "several_files")
+    for name, files in (("responses", 3), ("rule_keys", 1)):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").repartition(files).write.parquet(f"{several}/{name}.parquet")
+    once, again = (sorted(map(str, job(spark, folder).collect())) for folder in (data_dir, several))
+    assert once and again == once
+
+
 def test_stream_detail_ingest_restarts_and_takes_late_earlier_captures(spark, world):
     """Later captures arrive first; the earlier ones arrive after a stop and must win."""
     from tessera.session import output_dir
