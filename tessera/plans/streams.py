@@ -42,8 +42,6 @@ def stream_detail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``crawl_id, requests, ok, throttled, failed, last_fetched_at`` over the response stream."""
     out = output_dir(spark, "stream_fetch_counts")
-    query = start_fetch_counts(
-        response_stream(spark, data_dir, "responses.parquet"), f"{out}/table", f"{out}/checkpoint"
-    )
+    query = start_fetch_counts(_arriving(spark, data_dir), f"{out}/table", f"{out}/checkpoint")
     query.awaitTermination()
     return fetch_count_table(spark, f"{out}/table")

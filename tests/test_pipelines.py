@@ -221,7 +221,7 @@ def test_label_trend(spark, world):
     assert got == want
 
 
-@pytest.mark.parametrize("job", [S.stream_detail_ingest])
+@pytest.mark.parametrize("job", [S.stream_detail_ingest, S.stream_fetch_counts])
 def test_streams_read_a_table_of_several_files(spark, world, job):
     from tessera.session import output_dir
 
