@@ -18,7 +18,6 @@ import os
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
 from pathlib import Path
 from struct import pack as pack_numbers
 from typing import NamedTuple
@@ -255,14 +254,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ranked = dealt.join(sizes.drop("n"), ["length", "rank_group"])
     ranked = ranked.select("row", "length", (F.col("before") + F.row_number().over(own) - 1).alias("rank"))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sequence, offset = plan.place(batch.column("length").to_numpy(), batch.column("rank").to_numpy())
-            columns = [batch.column("row"), pa.array(sequence), pa.array(offset)]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "sequence_id", "offset"])
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(list(map(pa.array, plan.place(length.to_numpy(), rank.to_numpy()))), ["sequence_id", "offset"])
 
-    schema = ranked.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    return ranked.mapInArrow(place, schema).select("row.*", "sequence_id", "offset").union(full)
+    placed = ranked.select("row", place("length", "rank").alias("at"))  # the rows themselves stay out of Python
+    return placed.select("row.*", "at.sequence_id", "at.offset").union(full)
 
 
 def pack_documents(

@@ -118,6 +118,8 @@ def test_packing_places_every_piece_once(spark):
     least = max(math.ceil(sum(lengths) / 64), sum(n > 32 for n in lengths))
     assert check_packed(rows, 64) <= 1.02 * least
     assert pack(df.where("false"), 64).count() == 0
+    plan = pack(df, 64)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan  # pieces carry their token ids, which Python doesn't need to place them
 
 
 def test_exact_fills_come_first():
