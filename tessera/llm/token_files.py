@@ -75,7 +75,8 @@ class WordIds:
         cuts = {c: [c] if c[1:].isalpha() else CUT.split(c) for c in chunks if c and not c[1:2].isspace() and not c[-1].isspace()}
         if len(cuts) < len(chunks):
             self.known.update(dict.fromkeys(chunks))
-        new = list({p for cut in cuts.values() for p in cut}.difference(self.known))
+        parts = {p for cut in cuts.values() for p in cut}  # one may have been None as a chunk, such as a line feed
+        new = [p for p in parts if self.known.get(p) is None]
         self.known.update(self.encoder.encode_words(new))
         self.known.update((c, b"".join([self.known[p] for p in cut])) for c, cut in cuts.items() if len(cut) > 1)
 

@@ -44,6 +44,12 @@ def test_remembered_chunks_give_the_tokenizers_ids(text):
     assert np.frombuffer(ids.ids(text), "<u4").tolist() == want
 
 
+def test_a_chunk_is_encoded_as_part_of_a_later_one():
+    ids, model = word_ids(open(MODEL).read()), Tokenizer.from_file(MODEL)
+    for text in ("\n b", "a\tb\n", "00\n0", "x\na\tb"):
+        assert np.frombuffer(ids.ids(text), "<u4").tolist() == model.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_are_read_back_in_order(spark):
     texts = {9: "It's a test.\n\nTwo  spaces, 3rd line!", 2: None, 5: "", 7: "word " * 30_000, None: "No key", -4: "é\nB"}
     rows = [(k, t, "x") for k, t in texts.items()] + [(9, "again", "y")]
