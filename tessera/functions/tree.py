@@ -40,6 +40,9 @@ cloudpickle.register_pickle_by_value(_text)
 # Nested levels that a record may have. A deeper one fails the task instead of being dropped.
 MAX_DEPTH = 9000
 
+# Records that a task holds as Python objects at a time.
+RECORDS = 64
+
 # Reasons why a record has no rewritten value.
 NOT_OBJECT = "not_object"
 MEDIA_ROOT = "media_root"
@@ -208,10 +211,17 @@ def rewrite_record(text: str | None, rule: TreeRule) -> tuple[str | None, str |
     return dump(out), None
 
 
+def few_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most ``RECORDS`` at a time, so a worker's memory doesn't follow the size of a batch."""
+    for batch in batches:
+        for start in range(0, len(batch), RECORDS):
+            yield batch.slice(start, RECORDS)
+
+
 def rewrite_batches(batches: Iterator[pa.RecordBatch], doc: str, rule: TreeRule) -> Iterator[pa.RecordBatch]:
     """Rewrite the ``doc`` column of Arrow batches; other columns pass through untouched."""
     sys.setrecursionlimit(max(sys.getrecursionlimit(), MAX_DEPTH))
-    for batch in batches:
+    for batch in few_records(batches):
         records: list[str | None] = []
         reasons: list[str | None] = []
         for text in batch.column(doc).to_pylist():

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.tree import few_records
+
 RESULT = "crawl_id string, id bigint, status string, changed_fields array<string>"
 
 
@@ -29,7 +31,7 @@ def changed_fields(captured: str, saved: str) -> list[str]:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_records(batches):
         status, changed = [], []
         for captured, saved in zip(batch.column("captured").to_pylist(), batch.column("saved").to_pylist()):
             fields = None if captured is None or saved is None else changed_fields(captured, saved)

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 import pytest
 
 from tessera.functions.text import clean_string
-from tessera.functions.tree import TreeRule, rewrite_record
+from tessera.functions.tree import RECORDS, TreeRule, rewrite_batches, rewrite_record
 from tessera.operators import records as R
 from tessera.plans import crawls as C
 from tessera.plans import exports as E
@@ -314,3 +315,11 @@ def test_tree_rule_is_declarative():
 def test_drop_keys_takes_any_rule_set(spark, sf001, docs, rules):
     got = {(r["export_id"], r["seq"]): json.loads(r["record"]) for r in E.drop_keys(spark, sf001, "prune_deny").collect()}
     assert got == {key: brute_drop_keys(doc, rules.prune_deny) for key, doc in docs.items()}
+
+
+def test_large_batches_are_rewritten_a_few_records_at_a_time():
+    docs = [f'{{"id":{i}}}' for i in range(3 * RECORDS + 1)]
+    batch = pa.RecordBatch.from_pydict({"doc": docs})
+    out = list(rewrite_batches(iter([batch]), "doc", TreeRule()))
+    assert [len(b) for b in out] == [RECORDS] * 3 + [1]
+    assert [r for b in out for r in b.column("record").to_pylist()] == docs
