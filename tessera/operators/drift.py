@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.tree import Number, parse_object
+from tessera.functions.tree import Number, few_records, parse_object
 from tessera.rules import Rules
 
 TYPES = {dict: "dict", list: "list", bool: "bool", int: "int", float: "float", Number: "float", str: "str", type(None): "NoneType"}
@@ -29,24 +29,25 @@ def fields_of(record: dict) -> set[tuple[tuple[str, ...], str]]:
     return found
 
 
+def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``path, type, at`` for every field of each ``body``."""
+    for batch in few_records(batches):
+        paths, types, times = [], [], []
+        for body, at in zip(batch.column("body"), batch.column("at").to_pylist()):
+            for path, kind in fields_of(parse_object(body.as_py()) or {}):
+                paths.append([key.encode("utf-8", "replace").decode() for key in path])  # half a surrogate pair has no UTF-8 form
+                types.append(kind)
+                times.append(at)
+        columns = [pa.array(paths, pa.list_(pa.string())), pa.array(types, pa.string()), pa.array(times, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["path", "type", "at"])
+
+
 def field_drift(details: DataFrame, rules: Rules) -> DataFrame:
     """``path, type, captures, first_seen, last_seen, handling`` for every field of the captures ``details``.
 
     Repeated rows count once; bodies that are no JSON object are left out. ``handling`` tells what the
     cleaning rules do with a field: ``denied`` by a key on its path, ``unlisted`` at the top, or ``allowed``.
     """
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            paths, types, times = [], [], []
-            for body, at in zip(batch.column("body"), batch.column("at").to_pylist()):
-                for path, kind in fields_of(parse_object(body.as_py()) or {}):
-                    paths.append([key.encode("utf-8", "replace").decode() for key in path])  # half a surrogate pair has no UTF-8 form
-                    types.append(kind)
-                    times.append(at)
-            columns = [pa.array(paths, pa.list_(pa.string())), pa.array(types, pa.string()), pa.array(times, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["path", "type", "at"])
-
     rows = details.distinct().select("body", F.unix_micros("fetched_at").alias("at"))
     fields = rows.mapInArrow(listed, "path array<string>, type string, at long")
     seen = fields.groupBy("path", "type").agg(F.count("*").alias("captures"), F.min("at").alias("a"), F.max("at").alias("b"))

@@ -11,6 +11,7 @@ import pytest
 from tessera.functions.text import clean_string
 from tessera.functions.tree import RECORDS, TreeRule, rewrite_batches, rewrite_record
 from tessera.operators import records as R
+from tessera.operators.drift import listed
 from tessera.plans import crawls as C
 from tessera.plans import exports as E
 from tessera.rules import Rules
@@ -323,3 +324,10 @@ def test_large_batches_are_rewritten_a_few_records_at_a_time():
     out = list(rewrite_batches(iter([batch]), "doc", TreeRule()))
     assert [len(b) for b in out] == [RECORDS] * 3 + [1]
     assert [r for b in out for r in b.column("record").to_pylist()] == docs
+
+
+def test_fields_of_large_batches_are_listed_a_few_records_at_a_time():
+    n = 2 * RECORDS
+    batch = pa.RecordBatch.from_pydict({"body": ['{"id":1}'] * n, "at": list(range(n))})
+    out = list(listed(iter([batch])))
+    assert [b.column("at").to_pylist() for b in out] == [list(range(RECORDS)), list(range(RECORDS, n))]
