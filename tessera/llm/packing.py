@@ -18,12 +18,14 @@ import os
 import re
 import zlib
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 from struct import pack as pack_numbers
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
@@ -34,8 +36,10 @@ CAPACITY = 4096
 END_ID = 1
 #: Chunks of text whose ids a worker remembers; about 200 MB.
 REMEMBERED = 1_000_000
-#: Before this place a closing comma or full stop is a token of its own.
-SINGLE_SIGN = re.compile(r"(?<=[a-z])(?=[,.](?:[ \n]|$))")
+#: Texts that are encoded together; a chunk that several of them hold is looked up once.
+TEXTS = 1024
+#: A comma or full stop that closes a word is a token of its own. A pattern that begins with its sign is found fast.
+SINGLE_SIGNS = [(re.compile(rf"{re.escape(s)}(?<=[a-z].)(?=[ \n]|$)"), f" {s}") for s in ",."]
 #: Beyond these characters letters may combine, and lower case may depend on what is around.
 COMBINING = re.compile("[^\0-\u02ff]")
 #: Tokens of equally long pieces that one task ranks; a common length is shared out over as many groups as it fills.
@@ -73,6 +77,22 @@ class WordEncoder:
         return known | dict(zip(others, self.encode(others)))
 
 
+def join_chunks(texts: list[str], cut: str, find: Callable[[list[str]], list[bytes | None]]) -> list[bytes | None]:
+    """What ``find`` gives for the chunks of each text between ``cut``, joined; None where it gives None for one of them.
+
+    ``find`` gets each different chunk of the texts once.
+    """
+    chunks = pc.split_pattern(pa.array(texts, pa.large_string()), cut)
+    words = chunks.values.dictionary_encode()
+    found = pa.array(find(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(words.indices)
+    at = chunks.offsets.to_numpy()
+    gone = np.concatenate(([0], np.cumsum(found.is_null().to_numpy(zero_copy_only=False))))[at]
+    _, places, data = found.buffers()
+    ends = np.frombuffer(places, np.int64)[at].tolist()
+    held = memoryview(data or b"")
+    return [None if lost else bytes(held[a:b]) for a, b, lost in zip(ends, ends[1:], np.diff(gone).tolist())]
+
+
 class ChunkIds:
     """Token ids by chunk between spaces, for tokenizers that drop white space; each chunk is tokenized once."""
 
@@ -85,19 +105,28 @@ class ChunkIds:
         self.by_chunk = both == a + b + a
         self.folds_case = large == a and signed == a + sign
 
-    def ids(self, text: str) -> bytes:
-        """Little-endian 32-bit ids of ``text``."""
-        if not self.by_chunk:
-            return self.encode([text])[0]
+    def find(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk."""
+        found = list(map(self.known.get, chunks))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known = {c: ids for c, ids in zip(chunks, found) if ids is not None}
+        self.known.update(self.encoder.encode_words([chunks[i] for i in new]))
+        for i in new:
+            found[i] = self.known[chunks[i]]
+        return found
+
+    def spaced(self, text: str) -> str:
+        """``text`` with a space wherever it may be cut."""
         if self.folds_case and not COMBINING.search(text):
-            text = SINGLE_SIGN.sub(" ", text.lower())  # the same tokens from fewer different chunks
-        chunks = text.replace("\n", " ").split(" ")
-        new = list(set(chunks).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known = {c: self.known[c] for c in set(chunks).intersection(self.known)}
-            self.known.update(self.encoder.encode_words(new))
-        return b"".join(map(self.known.__getitem__, chunks))
+            text = text.lower()  # the same tokens from fewer different chunks
+            for sign, apart in SINGLE_SIGNS:
+                text = sign.sub(apart, text)
+        return text.replace("\n", " ")
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Little-endian 32-bit ids of each text."""
+        return join_chunks([self.spaced(t) for t in texts], " ", self.find) if self.by_chunk else self.encode(texts)
 
 
 @functools.lru_cache(1)
@@ -119,10 +148,9 @@ def token_pieces(
     end, size = np.array([END_ID], "<u4").tobytes(), 4 * capacity
 
     def compute(texts: list[str]) -> list[list]:
-        ids = chunk_ids(model).ids
         out = []
-        for t in texts:
-            data = ids(t) + end
+        for ids in chunk_ids(model).ids(texts):
+            data = ids + end
             cuts = [data[at : at + size] for at in range(0, len(data), size)]
             out.append(
                 [
@@ -135,7 +163,7 @@ def token_pieces(
 
     piece = "piece: int, start: long, length: long, ids_crc32: long" + ", ids: array<int>" * keep_ids
     texts = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    cut = with_result(texts, "text", "r", f"pieces array<struct<{piece}>>", compute, keep_column=False)
+    cut = with_result(texts, "text", "r", f"pieces array<struct<{piece}>>", compute, keep_column=False, rows=TEXTS)
     return cut.select(F.col("key").alias(key), F.inline("r.pieces"))
 
 

@@ -31,12 +31,13 @@ def with_result(
     compute: Callable[[list[str]], Columns] | Callable[[pa.Array], Columns],
     keep_column: bool = True,
     as_arrow: bool = False,
+    rows: int = ROWS,
 ) -> DataFrame:
     """``df`` with a struct column ``result`` computed from the texts of ``column``.
 
     ``fields`` is the struct's DDL. ``compute`` gets the texts of one Arrow batch
     (null read as empty), or with ``as_arrow`` the column's Arrow array as it is, and
-    returns the values field by field. The step is
+    returns the values field by field; it gets up to ``rows`` at a time. The step is
     narrow: no shuffle, and each text is seen once, whole. ``keep_column=False``
     leaves the text out of the output. A column that is called ``result`` already is replaced.
     """
@@ -49,7 +50,7 @@ def with_result(
     at = df.columns.index(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, len(b), ROWS)):
+        for batch in (b.slice(i, rows) for b in batches for i in range(0, len(b), rows)):
             texts = batch.column(at) if as_arrow else ["" if t is None else t for t in batch.column(at).to_pylist()]
             values = [
                 v if isinstance(v, pa.Array) else pa.array(v, t)

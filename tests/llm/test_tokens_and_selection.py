@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tessera.llm.html import extract_text
 from tessera.llm.importance import keep_selected, kth_largest, resample
 from tessera.llm.licenses import scan_licenses
-from tessera.llm.packing import pack, pack_documents, plan_packing, token_pieces
+from tessera.llm.packing import join_chunks, pack, pack_documents, plan_packing, token_pieces
 from tessera.llm.pieces import MergeModel, decode_pieces, encode_pieces
 from tessera.llm.quality import judge_quality
 from tessera.llm.secrets import scan_secrets
@@ -85,6 +85,18 @@ def test_each_occurrence_of_a_word_is_cut_on_its_own():
     assert abs(again - sum(s * s for s in shares)) < 0.05  # neighbours are alike no more often than by chance
 
 
+def test_each_different_chunk_is_looked_up_once():
+    asked = []
+
+    def find(chunks):
+        asked.extend(chunks)
+        return [None if c == "?" else c.upper().encode() for c in chunks]
+
+    assert join_chunks(["a b a", "", "b ?", "é"], " ", find) == [b"ABA", b"", None, "É".encode()]
+    assert sorted(asked) == ["", "?", "a", "b", "é"]
+    assert join_chunks([], " ", find) == []
+
+
 def test_token_pieces_are_the_tokenizers_ids(spark):
     texts = [*TEXTS, "word, " * 50]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
