@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.packing import WordEncoder
+from tessera.llm.packing import TEXTS, WordEncoder, join_chunks
 from tessera.llm.rows import ROWS
 from tessera.sources.tables import written
 
@@ -50,12 +50,12 @@ END_ID = 0
 #: Chunks of text in each of the two generations whose ids a worker remembers; about 300 MB in all.
 REMEMBERED = 900_000
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
-#: The tokenizer always cuts between a letter and a sign or digit, and around a single line feed.
-CUT = re.compile(rf"(?<=[{LATIN}])(?=[!-@\[-`{{-~])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+#: The tokenizer always cuts between a letter and a sign or digit.
+CUT = re.compile(rf"(?<=[{LATIN}])(?=[!-@\[-`{{-~])")
 
 
 class WordIds:
-    """Token ids by chunk, for tokenizers that cut before every single space; a chunk is tokenized once."""
+    """Token ids by chunk, for tokenizers that cut before every single space and around every single line feed; a chunk is tokenized once."""
 
     def __init__(self, model: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
@@ -63,35 +63,45 @@ class WordIds:
         tokenizer.encode_special_tokens = True  # their names in a text are text
         self.encoder = WordEncoder(tokenizer, "", "Ġ", at_end=False)
         self.encode = self.encoder.encode
-        self.known: dict[str, bytes | None] = {}
-        self.older: dict[str, bytes | None] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         *parts, whole = self.encode(["it", "'s", " 3rd", " a", ",", "\n", "B", "2,", "it's 3rd a,\nB2,"])
         self.by_chunk = whole == b"".join(parts)
 
-    def learn(self, chunks: set[str]) -> None:
-        """Remembers the ids of ``chunks``; None where white space beside a space changes the tokenizer's cuts."""
-        self.known.update([(c, self.older[c]) for c in chunks if c in self.older])
-        chunks = chunks.difference(self.known)
-        cuts = {c: [c] if c[1:].isalpha() else CUT.split(c) for c in chunks if c and not c[1:2].isspace() and not c[-1].isspace()}
-        if len(cuts) < len(chunks):
-            self.known.update(dict.fromkeys(chunks))
-        parts = {p for cut in cuts.values() for p in cut}  # one may have been None as a chunk, such as a line feed
-        new = [p for p in parts if self.known.get(p) is None]
-        self.known.update(self.encoder.encode_words(new))
-        self.known.update((c, b"".join([self.known[p] for p in cut])) for c, cut in cuts.items() if len(cut) > 1)
+    def learn(self, chunks: list[str]) -> None:
+        """Remembers the ids of ``chunks``, but for those where white space beside another changes the tokenizer's cuts."""
+        if self.older:
+            self.known.update([(c, self.older[c]) for c in chunks if c in self.older])
+            chunks = [c for c in chunks if c not in self.known]
+        words = [c for c in chunks if c[1:].isalpha() and (c[0] == " " or c[0].isalpha())]
+        others = set(chunks).difference(words)
+        cuts = {c: CUT.split(c) for c in others if c == "\n" or c.lstrip(" ")[:1].strip() and c[:2] != "  " and c[-1].strip()}
+        parts = {p for cut in cuts.values() for p in cut}.difference(words)
+        self.known.update(self.encoder.encode_words(words + [p for p in parts if p not in self.known]))
+        self.known.update([(c, b"".join([self.known[p] for p in cut])) for c, cut in cuts.items() if len(cut) > 1])
+
+    def find(self, chunks: list[str]) -> list[bytes | None]:
+        """The ids of each chunk, or None where they depend on the chunks beside it."""
+        found = list(map(self.known.get, chunks))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.older, self.known = self.known, {}
+        self.learn([chunks[i] for i in new])
+        for i in new:
+            found[i] = self.known.get(chunks[i])
+        return found
+
+    def all_ids(self, texts: list[str]) -> list[bytes]:
+        """Little-endian 32-bit ids of each text."""
+        if not self.by_chunk:
+            return self.encode(texts)
+        cut = ["" if "\0" in t else t.replace("\n", "\0\n\0").replace(" ", "\0 ") for t in texts]
+        found = join_chunks(cut, "\0", self.find)
+        return [self.encode([t])[0] if f is None else f for t, f in zip(texts, found)]
 
     def ids(self, text: str) -> bytes:
-        """Little-endian 32-bit ids of ``text``."""
-        if not text or not self.by_chunk or "\0" in text:
-            return self.encode([text])[0]
-        chunks = text.replace(" ", "\0 ").split("\0")
-        new = set(chunks).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.older, self.known, new = self.known, {}, set(chunks)
-            self.learn(new)
-        found = [self.known[c] for c in chunks]
-        return self.encode([text])[0] if None in found else b"".join(found)
+        """The same of one text."""
+        return self.all_ids([text])[0]
 
 
 @functools.lru_cache(1)
@@ -232,10 +242,11 @@ def write_tokens(
     ordered = rows.repartitionByRange("key", "hash").sortWithinPartitions("key", "hash")
 
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
-        ids = word_ids(model).ids
-        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, len(b), ROWS)):
-            for k, t in zip(batch.column("key").to_pylist(), batch.column("text")):
-                yield k, ids(t.as_py() or "") + end
+        ids = word_ids(model).all_ids
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, len(b), TEXTS)):
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            for k, found in zip(batch.column("key").to_pylist(), ids(texts)):
+                yield k, found + end
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()

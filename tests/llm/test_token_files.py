@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
-from tessera.llm.token_files import BLOCK, TokenFile, file_bytes, read_tokens, word_ids, write_tokens
+from tessera.llm.token_files import BLOCK, TokenFile, WordIds, file_bytes, read_tokens, word_ids, write_tokens
 from tessera.session import output_dir
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -50,6 +50,16 @@ def test_a_chunk_is_encoded_as_part_of_a_later_one():
         assert np.frombuffer(ids.ids(text), "<u4").tolist() == model.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_are_encoded_together_as_alone_and_each_chunk_is_looked_up_once(monkeypatch):
+    texts = ["It's one, two.\nThree", "", "two. \n\tone,  two", "a\0b", "\n", "one, two.\n", "é,\n%, 3rd"] * 2
+    ids, model, asked = WordIds(open(MODEL).read()), Tokenizer.from_file(MODEL), []
+    find = ids.find
+    monkeypatch.setattr(ids, "find", lambda chunks: asked.extend(chunks) or find(chunks))
+    got = [np.frombuffer(found, "<u4").tolist() for found in ids.all_ids(texts)]
+    assert got == [model.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(asked) == len(set(asked))
+
+
 def test_documents_are_read_back_in_order(spark):
     texts = {9: "It's a test.\n\nTwo  spaces, 3rd line!", 2: None, 5: "", 7: "word " * 30_000, None: "No key", -4: "é\nB"}
     rows = [(k, t, "x") for k, t in texts.items()] + [(9, "again", "y")]
