@@ -48,7 +48,7 @@ FITTING = 90
 FILE_IDS = 1 << 22
 END_ID = 0
 #: Chunks of text in each of the two generations whose ids a worker remembers; about 300 MB in all.
-REMEMBERED = 900_000
+REMEMBERED = 800_000
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: The tokenizer always cuts between a letter and a sign or digit.
 CUT = re.compile(rf"(?<=[{LATIN}])(?=[!-@\[-`{{-~])")
