@@ -19,6 +19,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Callable
+from itertools import compress
 from pathlib import Path
 from struct import pack as pack_numbers
 from typing import NamedTuple
@@ -34,10 +35,14 @@ from tessera.sources.tables import written
 
 CAPACITY = 4096
 END_ID = 1
-#: Chunks of text whose ids a worker remembers; about 200 MB.
-REMEMBERED = 1_000_000
+#: Chunks of text whose ids a worker remembers; about 100 MB.
+REMEMBERED = 500_000
+#: Marks by a chunk's hash for those met before, a byte each.
+MARKS = 1 << 23
 #: Texts that are encoded together; a chunk that several of them hold is looked up once.
 TEXTS = 1024
+#: Words that go to the tokenizer in one call, which takes about a kilobyte for each while it runs.
+CALL_WORDS = 8192
 #: A comma or full stop that closes a word is a token of its own. A pattern that begins with its sign is found fast.
 SINGLE_SIGNS = [(re.compile(rf"{re.escape(s)}(?<=[a-z].)(?=[ \n]|$)"), f" {s}") for s in ",."]
 #: Beyond these characters letters may combine, and lower case may depend on what is around.
@@ -63,7 +68,14 @@ class WordEncoder:
         return [pack_numbers(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
     def encode_words(self, texts: list[str]) -> dict[str, bytes]:
-        """The same by text; those of letters only are encoded together."""
+        """The same by text; those of letters only are encoded together, up to ``CALL_WORDS`` of them."""
+        known: dict[str, bytes] = {}
+        for at in range(0, len(texts), CALL_WORDS):
+            known.update(self.encode_some(texts[at : at + CALL_WORDS]))
+        return known
+
+    def encode_some(self, texts: list[str]) -> dict[str, bytes]:
+        """:meth:`encode_words` in one call."""
         lead = 0 if self.glue else 1  # words bring the space before them
         words = [t for t in texts if t[lead:].isalpha() and (self.glue or t[0] == " ")]
         ids = np.array(self.tokenizer.encode_batch_fast([self.glue.join(words)], add_special_tokens=False)[0].ids, "<u4")
@@ -94,13 +106,17 @@ def join_chunks(texts: list[str], cut: str, find: Callable[[list[str]], list[byt
 
 
 class ChunkIds:
-    """Token ids by chunk between spaces, for tokenizers that drop white space; each chunk is tokenized once."""
+    """Token ids by chunk between spaces, for tokenizers that drop white space.
+
+    A chunk is remembered when it is met again; many of a corpus never are.
+    """
 
     def __init__(self, model: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
         self.encoder = WordEncoder(Tokenizer.from_str(model), " ", "</w>", at_end=True)
         self.encode = self.encoder.encode
         self.known: dict[str, bytes] = {}
+        self.met = np.zeros(MARKS, bool)
         a, b, both, large, sign, signed = self.encode(["it's", "3rd", "it's 3rd\n it's", "IT'S", ",", "it's,"])
         self.by_chunk = both == a + b + a
         self.folds_case = large == a and signed == a + sign
@@ -111,9 +127,13 @@ class ChunkIds:
         new = [i for i, ids in enumerate(found) if ids is None]
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {c: ids for c, ids in zip(chunks, found) if ids is not None}
-        self.known.update(self.encoder.encode_words([chunks[i] for i in new]))
+            self.met[:] = False
+        fresh = self.encoder.encode_words([chunks[i] for i in new])
         for i in new:
-            found[i] = self.known[chunks[i]]
+            found[i] = fresh[chunks[i]]
+        marks = np.fromiter(map(hash, fresh), np.int64, len(fresh)) % MARKS
+        self.known.update(compress(fresh.items(), self.met[marks].tolist()))
+        self.met[marks] = True
         return found
 
     def spaced(self, text: str) -> str:

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tessera.llm.html import extract_text
 from tessera.llm.importance import keep_selected, kth_largest, resample
 from tessera.llm.licenses import scan_licenses
-from tessera.llm.packing import join_chunks, pack, pack_documents, plan_packing, token_pieces
+from tessera.llm.packing import CALL_WORDS, ChunkIds, join_chunks, pack, pack_documents, plan_packing, token_pieces
 from tessera.llm.pieces import MergeModel, decode_pieces, encode_pieces
 from tessera.llm.quality import judge_quality
 from tessera.llm.secrets import scan_secrets
@@ -253,3 +253,20 @@ def test_common_lengths_are_shared_out_by_their_count(spark, monkeypatch):
     parts = packed.where("length = 4").select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(r["count"] for r in parts) < 6000  # no task ranks all pieces of the most common length
+
+
+def test_an_encoder_remembers_only_chunks_met_again_and_asks_for_few_words_at_a_time(monkeypatch):
+    ids, model, sizes = ChunkIds(open(WORDS).read()), Tokenizer.from_file(WORDS), []
+    encode = ids.encoder.encode_some
+    monkeypatch.setattr(ids.encoder, "encode_some", lambda words: sizes.append(len(words)) or encode(words))
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rare = " ".join(a + b + c for a in letters for b in letters for c in letters)
+    texts = [rare, "It's the end, isn't it?", "", "the end"]
+    for _ in range(3):
+        for text in texts:
+            want = model.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(ids.ids([text])[0], "<u4").tolist() == want
+        texts = texts[1:]
+    assert {"the", "end"} <= ids.known.keys()
+    assert len(ids.known) < 100
+    assert max(sizes) <= CALL_WORDS < sum(sizes)
