@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import re
+import sys
 from array import array
 from heapq import heapify, heappop, heappush
 from itertools import chain, islice
@@ -47,6 +48,11 @@ def place_keys(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint32(16)
 
 
+def code_points(chunks: list[str]) -> np.ndarray:
+    """The code points of all ``chunks``, one after the other."""
+    return np.frombuffer("".join(chunks).encode("utf-32-le", "surrogatepass"), "<u4")
+
+
 class MergeModel:
     """The merges of a byte-pair SentencePiece model with byte fallback.
 
@@ -78,8 +84,11 @@ class MergeModel:
         plain = not any(re.search(rf"\n|{LETTER}[,.]", p) for p in self.piece)
         self.chunks = re.compile(rf" *(?:{LETTER}+(?=[,.])|[^ \n]+)| +|\n+" if plain else " *[^ ]+| +")
         # Every way to merge two pieces into one, with that one and its rank, by the pair's number.
-        self.single = {text for text in self.piece if len(text) == 1}
         self.none = size  # stands for no piece
+        self.letter = np.full(sys.maxunicode + 1, size, np.int32)  # the piece of each character
+        for text, i in self.piece.items():
+            if len(text) == 1:
+                self.letter[ord(text)] = i
         pairs = {}
         for text, i in self.piece.items():
             for cut in range(1, len(text)):
@@ -115,9 +124,8 @@ class MergeModel:
         width, size = max(map(len, chunks)), len(chunks)
         # Two more columns, for what comes after the last piece and before the first.
         ids = np.full((size, width + 2), self.none, np.int64)
-        letters = np.array([self.piece[c] for c in "".join(chunks)])
-        lengths = np.array([len(c) for c in chunks])
-        ids[:, :width][np.arange(width) < lengths[:, None]] = letters
+        lengths = np.fromiter(map(len, chunks), np.int64, size)
+        ids[:, :width][np.arange(width) < lengths[:, None]] = self.letter[code_points(chunks)]
         after = np.tile(np.arange(1, width + 3), (size, 1))
         before = np.tile(np.arange(-1, width + 1), (size, 1))
         before[:, 0] = width + 1
@@ -177,7 +185,9 @@ class MergeModel:
     def merge(self, chunks: list[str], keys: np.ndarray, limit: int) -> list[bytes]:
         """The ids of each chunk, with merges skipped under its own key."""
         out = [b""] * len(chunks)
-        sizes = np.array([len(c) if len(c) <= SHORT and self.single.issuperset(c) else SHORT + 1 for c in chunks])
+        sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        spelt = np.flatnonzero(self.letter[code_points(chunks)] == self.none)  # characters without a piece
+        sizes[np.searchsorted(np.cumsum(sizes), spelt, "right")] = SHORT + 1
         order = np.argsort(sizes, kind="stable")  # chunks of like length make narrow tables
         short = order[: np.searchsorted(sizes[order], SHORT, "right")]
         for some in (short[i : i + ROWS] for i in range(0, len(short), ROWS)):

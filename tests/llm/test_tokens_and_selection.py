@@ -270,3 +270,13 @@ def test_an_encoder_remembers_only_chunks_met_again_and_asks_for_few_words_at_a_
     assert {"the", "end"} <= ids.known.keys()
     assert len(ids.known) < 100
     assert max(sizes) <= CALL_WORDS < sum(sizes)
+
+
+def test_characters_without_a_piece_leave_the_chunks_beside_them_alone():
+    model = MergeModel(open(PIECES, "rb").read())
+    chunks = [" one", "", " a\U0001f600b", "\u2581", " two", "x" * 40, "\0"]
+    keys = np.arange(len(chunks), dtype=np.uint32)
+    for limit in (0, 1 << 30):
+        alone = [model.spell(model.merge_long(list(c), int(k), limit)) for c, k in zip(chunks, keys)]
+        assert model.merge(chunks, keys, limit) == alone
+    assert model.merge([], keys[:0], 0) == []
