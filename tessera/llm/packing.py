@@ -35,8 +35,8 @@ from tessera.sources.tables import written
 
 CAPACITY = 4096
 END_ID = 1
-#: Chunks of text whose ids a worker remembers; about 100 MB.
-REMEMBERED = 500_000
+#: Bytes of the chunks of text, and of their ids, that a worker remembers; about 800,000 chunks.
+REMEMBERED = 1 << 25
 #: Marks by a chunk's hash for those met before, a byte each.
 MARKS = 1 << 23
 #: Texts that are encoded together; a chunk that several of them hold is looked up once.
@@ -89,6 +89,74 @@ class WordEncoder:
         return known | dict(zip(others, self.encode(others)))
 
 
+class Remembered:
+    """Token ids by chunk of text, in Arrow arrays, which take a fifth of a dict's memory.
+
+    With ``again`` a chunk is remembered when it is met again; many of a corpus never are.
+    When chunks and ids take ``most`` bytes, those not used since the last time go.
+    """
+
+    def __init__(self, again: bool, most: int = REMEMBERED) -> None:
+        self.most = most
+        self.chunks, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self.used = np.zeros(0, bool)
+        self.met = np.zeros(MARKS, bool) if again else None
+
+    def __len__(self) -> int:
+        return len(self.chunks)
+
+    def keys(self) -> set[str]:
+        return set(self.chunks.to_pylist())
+
+    def find(self, chunks: list[str], encode: Callable[[list[str]], list[bytes | None]]) -> list[bytes | None]:
+        """The ids of each of ``chunks``, which differ from each other; ``encode`` gives those not remembered."""
+        places = pc.index_in(self.chunks, value_set=pa.array(chunks, pa.large_string()))  # a hash table of the few
+        now = places.is_valid()
+        held = np.full(len(chunks), None, object)
+        held[places.filter(now).to_numpy()] = self.ids.filter(now).to_numpy(zero_copy_only=False)
+        found = held.tolist()
+        new = [i for i, ids in enumerate(found) if ids is None]
+        fresh = [chunks[i] for i in new]
+        encoded = encode(fresh)
+        for i, ids in zip(new, encoded):
+            found[i] = ids
+        now = now.to_numpy(zero_copy_only=False)
+        self.used |= now
+        if self.size() > self.most:
+            self.keep(self.used)
+            if self.size() > self.most // 2:
+                self.keep(now[self.used])
+            self.used = np.zeros(len(self), bool)
+        self.add({c: ids for c, ids in zip(fresh, encoded) if ids is not None})
+        return found
+
+    def size(self) -> int:
+        return self.chunks.nbytes + self.ids.nbytes
+
+    def keep(self, kept: np.ndarray) -> None:
+        """Forgets the chunks that are not marked in ``kept``."""
+        self.chunks, self.ids = self.chunks.filter(pa.array(kept)), self.ids.filter(pa.array(kept))
+        if self.met is not None:
+            self.met[:] = False
+
+    def add(self, fresh: dict[str, bytes]) -> None:
+        """Remembers new chunks, with ``again`` those met before."""
+        if self.met is not None:
+            marks = np.fromiter(map(hash, fresh), np.int64, len(fresh)) % MARKS
+            before = self.met[marks].tolist()
+            self.met[marks] = True
+            fresh = dict(compress(fresh.items(), before))
+        self.chunks = pa.concat_arrays([self.chunks, pa.array(list(fresh), pa.large_string())])
+        self.ids = pa.concat_arrays([self.ids, pa.array(list(fresh.values()), pa.large_binary())])
+        self.used = np.concatenate((self.used, np.zeros(len(fresh), bool)))
+
+
+def free_unused() -> None:
+    """Gives memory that was freed back to the system; allocators would keep much of it while a worker lives."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def join_chunks(texts: list[str], cut: str, find: Callable[[list[str]], list[bytes | None]]) -> list[bytes | None]:
     """What ``find`` gives for the chunks of each text between ``cut``, joined; None where it gives None for one of them.
 
@@ -102,39 +170,31 @@ def join_chunks(texts: list[str], cut: str, find: Callable[[list[str]], list[byt
     _, places, data = found.buffers()
     ends = np.frombuffer(places, np.int64)[at].tolist()
     held = memoryview(data or b"")
-    return [None if lost else bytes(held[a:b]) for a, b, lost in zip(ends, ends[1:], np.diff(gone).tolist())]
+    joined = [None if lost else bytes(held[a:b]) for a, b, lost in zip(ends, ends[1:], np.diff(gone).tolist())]
+    del chunks, words, found, places, data, held
+    free_unused()
+    return joined
 
 
 class ChunkIds:
-    """Token ids by chunk between spaces, for tokenizers that drop white space.
-
-    A chunk is remembered when it is met again; many of a corpus never are.
-    """
+    """Token ids by chunk between spaces, for tokenizers that drop white space."""
 
     def __init__(self, model: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
         self.encoder = WordEncoder(Tokenizer.from_str(model), " ", "</w>", at_end=True)
         self.encode = self.encoder.encode
-        self.known: dict[str, bytes] = {}
-        self.met = np.zeros(MARKS, bool)
+        self.known = Remembered(again=True)
         a, b, both, large, sign, signed = self.encode(["it's", "3rd", "it's 3rd\n it's", "IT'S", ",", "it's,"])
         self.by_chunk = both == a + b + a
         self.folds_case = large == a and signed == a + sign
 
     def find(self, chunks: list[str]) -> list[bytes]:
         """The ids of each chunk."""
-        found = list(map(self.known.get, chunks))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {c: ids for c, ids in zip(chunks, found) if ids is not None}
-            self.met[:] = False
-        fresh = self.encoder.encode_words([chunks[i] for i in new])
-        for i in new:
-            found[i] = fresh[chunks[i]]
-        marks = np.fromiter(map(hash, fresh), np.int64, len(fresh)) % MARKS
-        self.known.update(compress(fresh.items(), self.met[marks].tolist()))
-        self.met[marks] = True
-        return found
+        return self.known.find(chunks, self.learn)
+
+    def learn(self, chunks: list[str]) -> list[bytes]:
+        found = self.encoder.encode_words(chunks)
+        return [found[c] for c in chunks]
 
     def spaced(self, text: str) -> str:
         """``text`` with a space wherever it may be cut."""

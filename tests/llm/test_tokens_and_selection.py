@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -272,6 +274,19 @@ def test_an_encoder_remembers_only_chunks_met_again_and_asks_for_few_words_at_a_
     assert max(sizes) <= CALL_WORDS < sum(sizes)
 
 
+def test_chunks_met_again_take_little_memory():
+    ids, letters = ChunkIds(open(WORDS).read()), "abcdefghijklmnopqrstuvwxyz"
+    text = " ".join(a + b + c + d for a in letters for b in letters for c in letters for d in "aeiou")
+    ids.ids([text])
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    ids.ids([text])
+    taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert len(ids.known) > 80_000
+    assert taken < 60 * len(ids.known)
+
+
 def test_characters_without_a_piece_leave_the_chunks_beside_them_alone():
     model = MergeModel(open(PIECES, "rb").read())
     chunks = [" one", "", " a\U0001f600b", "\u2581", " two", "x" * 40, "\0"]
