@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.packing import TEXTS, WordEncoder, join_chunks
+from tessera.llm.packing import TEXTS, Remembered, WordEncoder, join_chunks
 from tessera.llm.rows import ROWS
 from tessera.sources.tables import written
 
@@ -42,13 +42,13 @@ HEADER = np.dtype([("magic", "S4"), ("docs", "<u4"), ("part", "<u4"), ("blocks",
 BLOCK_HEAD = np.dtype([("low", "<u4"), ("exceptions", "<u2"), ("width", "u1")])
 #: Ids of one block.
 BLOCK = 1024
+#: Ids that are packed together; unpacked bits take 32 bytes for each.
+PACKED = 256 * BLOCK
 #: Share of a block's ids that its width must fit, in percent.
 FITTING = 90
 #: Ids from which a file is closed; it holds more only when its last document is longer.
 FILE_IDS = 1 << 22
 END_ID = 0
-#: Chunks of text in each of the two generations whose ids a worker remembers; about 300 MB in all.
-REMEMBERED = 800_000
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: The tokenizer always cuts between a letter and a sign or digit.
 CUT = re.compile(rf"(?<=[{LATIN}])(?=[!-@\[-`{{-~])")
@@ -63,33 +63,22 @@ class WordIds:
         tokenizer.encode_special_tokens = True  # their names in a text are text
         self.encoder = WordEncoder(tokenizer, "", "Ġ", at_end=False)
         self.encode = self.encoder.encode
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known = Remembered(again=False)
         *parts, whole = self.encode(["it", "'s", " 3rd", " a", ",", "\n", "B", "2,", "it's 3rd a,\nB2,"])
         self.by_chunk = whole == b"".join(parts)
 
-    def learn(self, chunks: list[str]) -> None:
-        """Remembers the ids of ``chunks``, but for those where white space beside another changes the tokenizer's cuts."""
-        if self.older:
-            self.known.update([(c, self.older[c]) for c in chunks if c in self.older])
-            chunks = [c for c in chunks if c not in self.known]
+    def find(self, chunks: list[str]) -> list[bytes | None]:
+        """The ids of each chunk, or None where they depend on the chunks beside it."""
+        return self.known.find(chunks, self.learn)
+
+    def learn(self, chunks: list[str]) -> list[bytes | None]:
+        """The ids of ``chunks``, but for those where white space beside another changes the tokenizer's cuts."""
         words = [c for c in chunks if c[1:].isalpha() and (c[0] == " " or c[0].isalpha())]
         others = set(chunks).difference(words)
         cuts = {c: CUT.split(c) for c in others if c == "\n" or c.lstrip(" ")[:1].strip() and c[:2] != "  " and c[-1].strip()}
-        parts = {p for cut in cuts.values() for p in cut}.difference(words)
-        self.known.update(self.encoder.encode_words(words + [p for p in parts if p not in self.known]))
-        self.known.update([(c, b"".join([self.known[p] for p in cut])) for c, cut in cuts.items() if len(cut) > 1])
-
-    def find(self, chunks: list[str]) -> list[bytes | None]:
-        """The ids of each chunk, or None where they depend on the chunks beside it."""
-        found = list(map(self.known.get, chunks))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.older, self.known = self.known, {}
-        self.learn([chunks[i] for i in new])
-        for i in new:
-            found[i] = self.known.get(chunks[i])
-        return found
+        found = self.encoder.encode_words([*words, *{p for cut in cuts.values() for p in cut}.difference(words)])
+        whole = {c: b"".join([found[p] for p in cut]) for c, cut in cuts.items()}
+        return [whole[c] if c in whole else found[c] if c not in others else None for c in chunks]
 
     def all_ids(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
@@ -133,8 +122,11 @@ def unpack_bits(packed: np.ndarray, width: int) -> np.ndarray:
 
 def pack_blocks(ids: np.ndarray) -> list[bytes]:
     """Blocks of ``BLOCK`` ids each; the last is filled up with its last id."""
-    if not len(ids):
-        return []
+    return [block for at in range(0, len(ids), PACKED) for block in pack_some(ids[at : at + PACKED])]
+
+
+def pack_some(ids: np.ndarray) -> list[bytes]:
+    """:func:`pack_blocks` for ids that are packed together."""
     rows = np.pad(ids, (0, -len(ids) % BLOCK), "edge").reshape(-1, BLOCK)
     low = rows.min(1)
     far = rows - low[:, None]
@@ -142,15 +134,15 @@ def pack_blocks(ids: np.ndarray) -> list[bytes]:
     widths = np.frexp(np.partition(far, at, axis=1)[:, at])[1]  # bits of the value at the percentile
     blocks: list[bytes] = [b""] * len(rows)
     for width in np.unique(widths).tolist():
-        for some in np.array_split(same := np.flatnonzero(widths == width), -(-len(same) // 256)):
-            packed = pack_bits(far[some], width)
-            beyond = far[some] >> np.uint32(width) if width < 32 else np.zeros_like(far[some])
-            for i, block in enumerate(some.tolist()):
-                places = np.flatnonzero(beyond[i])
-                head = np.array((low[block], len(places), width), BLOCK_HEAD).tobytes()
-                blocks[block] = b"".join(
-                    (head, packed[i].tobytes(), places.astype("<u2").tobytes(), beyond[i, places].astype("<u4").tobytes())
-                )
+        some = np.flatnonzero(widths == width)
+        packed = pack_bits(far[some], width)
+        beyond = far[some] >> np.uint32(width) if width < 32 else np.zeros_like(far[some])
+        for i, block in enumerate(some.tolist()):
+            places = np.flatnonzero(beyond[i])
+            head = np.array((low[block], len(places), width), BLOCK_HEAD).tobytes()
+            blocks[block] = b"".join(
+                (head, packed[i].tobytes(), places.astype("<u2").tobytes(), beyond[i, places].astype("<u4").tobytes())
+            )
     return blocks
 
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
+from tessera.llm.packing import Remembered
 from tessera.llm.token_files import BLOCK, TokenFile, WordIds, file_bytes, read_tokens, word_ids, write_tokens
 from tessera.session import output_dir
 
@@ -60,6 +63,31 @@ def test_texts_are_encoded_together_as_alone_and_each_chunk_is_looked_up_once(mo
     assert len(asked) == len(set(asked))
 
 
+def test_remembered_chunks_take_little_memory():
+    ids, letters = WordIds(open(MODEL).read()), "abcdefghijklmnopqrstuvwxyz"
+    text = "".join(f" {a}{b}{c}{d}" for a in letters for b in letters for c in letters for d in "aeiou")
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    ids.ids(text)
+    taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert taken < 60 * len(ids.known)
+
+
+def test_chunks_are_forgotten_when_they_take_too_many_bytes():
+    known, asked = Remembered(again=False, most=4000), []
+
+    def encode(chunks):
+        asked.extend(chunks)
+        return [None if c == "?" else c.upper().encode() for c in chunks]
+
+    for i in range(300):
+        chunks = ["often", "?", f"once {i}", "x" * i]
+        assert known.find(chunks, encode) == [b"OFTEN", None, f"ONCE {i}".encode(), b"X" * i]
+        assert known.size() < 5000
+    assert asked.count("often") == 1
+
+
 def test_documents_are_read_back_in_order(spark):
     texts = {9: "It's a test.\n\nTwo  spaces, 3rd line!", 2: None, 5: "", 7: "word " * 30_000, None: "No key", -4: "é\nB"}
     rows = [(k, t, "x") for k, t in texts.items()] + [(9, "again", "y")]
